@@ -108,7 +108,10 @@ def leaf_index(tree: pmml.Tree, x: dict[str, Column]) -> Column:
 
 
 def _pick(values: list, index: Column, dtype: str) -> Column:
-    return F.element_at(F.array(*[F.lit(v).cast(dtype) for v in values]), index + 1)
+    # The explicit null guard matters: element_at over a nullable CASE index
+    # has been seen to return a non-null element for a null index.
+    arr = F.array(*[F.lit(v).cast(dtype) for v in values])
+    return F.when(index.isNull(), F.lit(None).cast(dtype)).otherwise(F.element_at(arr, index + 1))
 
 
 def leaf_probabilities(tree: pmml.Tree) -> list[list[float | None]]:

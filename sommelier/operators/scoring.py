@@ -19,6 +19,7 @@ Two ways, chosen by what the plan can hold:
 from __future__ import annotations
 
 import functools
+import time
 
 import numpy as np
 import pandas as pd
@@ -219,35 +220,48 @@ def _load(version: int, model_type: int, content: bytes):
 
 
 def _score_batch(frame: pd.DataFrame, versions: np.ndarray, lookup, field_map):
-    """family, label, prediction arrays for a batch holding several versions."""
+    """family, label, prediction, null mask and duration for a batch of several versions.
+
+    The duration of a row is the wall-clock time spent scoring its version's
+    rows in this batch divided by their number, in milliseconds. Loading the
+    model and decoding are outside the timed span.
+    """
     n = len(frame)
     fam = np.full(n, None, dtype=object)
     lab = np.full(n, None, dtype=object)
     pred = np.full(n, np.nan)
     null = np.ones(n, dtype=bool)
+    dur = np.zeros(n)
     for v in pd.unique(versions):
         rows = np.flatnonzero(versions == v)
         model_type, content = lookup(int(v))
         family, scorer = _load(int(v), model_type, content)
         sub = frame.iloc[rows].reset_index(drop=True)
         fam[rows] = family
-        if family == "graph":
-            tensor = sub[list(FEATURES)].to_numpy(dtype=np.float32)
-            out = scorer(tensor)
-            if out is not None:
-                idx = batch.argmax_index(list(out))
-                pred[rows] = idx
-                null[rows] = np.isnan(idx)
-            continue
-        s = batch.score(scorer, sub, field_map)
-        lab[rows] = s.labels
-        pred[rows] = s.prediction
-        null[rows] = s.null
-    return fam, lab, pred, null
+        started = time.perf_counter()
+        _score_rows(family, scorer, sub, rows, field_map, lab, pred, null)
+        dur[rows] = (time.perf_counter() - started) * 1000.0 / len(rows)
+    return fam, lab, pred, null, dur
+
+
+def _score_rows(family, scorer, sub, rows, field_map, lab, pred, null):
+    """Score one version's rows into the output arrays at ``rows``."""
+    if family == "graph":
+        out = scorer(sub[list(FEATURES)].to_numpy(dtype=np.float32))
+        if out is not None:
+            idx = batch.argmax_index(list(out))
+            pred[rows] = idx
+            null[rows] = np.isnan(idx)
+        return
+    s = batch.score(scorer, sub, field_map)
+    lab[rows] = s.labels
+    pred[rows] = s.prediction
+    null[rows] = s.null
 
 
 SCORED_FIELDS = [T.StructField("family", T.StringType()), T.StructField("label", T.StringType()),
-                 T.StructField("prediction", T.DoubleType())]
+                 T.StructField("prediction", T.DoubleType()),
+                 T.StructField("duration_ms", T.DoubleType())]
 
 
 def score_versions(served: DataFrame, model_log: DataFrame, field_map: dict[str, str],
@@ -282,16 +296,18 @@ def _score_broadcast(spark: SparkSession, served: DataFrame, models: DataFrame,
             lab = np.full(n, None, dtype=object)
             pred = np.full(n, np.nan)
             null = np.ones(n, dtype=bool)
+            dur = np.zeros(n)
             if has.any():
                 rows = np.flatnonzero(has)
                 sub = b.take(pa.array(rows))
-                f, lb, p, nl = _score_batch(_frame(sub),
-                                            sub.column("version").to_numpy(zero_copy_only=False),
-                                            lookup, field_map)
-                fam[rows], lab[rows], pred[rows], null[rows] = f, lb, p, nl
+                f, lb, p, nl, du = _score_batch(
+                    _frame(sub), sub.column("version").to_numpy(zero_copy_only=False), lookup,
+                    field_map)
+                fam[rows], lab[rows], pred[rows], null[rows], dur[rows] = f, lb, p, nl, du
             yield pa.RecordBatch.from_arrays(
                 list(b.columns) + [pa.array(list(fam), pa.string()), pa.array(list(lab), pa.string()),
-                                   pa.array(pred, pa.float64(), mask=null)], schema=arrow_schema)
+                                   pa.array(pred, pa.float64(), mask=null),
+                                   pa.array(dur, pa.float64(), mask=~has)], schema=arrow_schema)
 
     return served.mapInArrow(run, schema)
 
@@ -319,18 +335,20 @@ def _score_cogroup(served: DataFrame, models: DataFrame, field_map):
         has = ~pd.isna(recs["version"]).to_numpy()
         fam = np.full(len(recs), None, dtype=object)
         lab = np.full(len(recs), None, dtype=object)
-        pred = pd.array(np.full(len(recs), np.nan), dtype="Float64")
+        pred = pd.array([None] * len(recs), dtype="Float64")
+        dur = pd.array([None] * len(recs), dtype="Float64")
         if has.any() and table:
             rows = np.flatnonzero(has)
             feats = recs.iloc[rows][list(FEATURES)].astype(float).reset_index(drop=True)
-            f, lb, p, nl = _score_batch(feats, versions[rows].astype(np.int64), table.__getitem__,
-                                        field_map)
+            f, lb, p, nl, du = _score_batch(feats, versions[rows].astype(np.int64),
+                                            table.__getitem__, field_map)
             fam[rows], lab[rows] = f, lb
             vals = pd.array(p, dtype="Float64")
             vals[nl] = pd.NA
             pred[rows] = vals
+            dur[rows] = pd.array(du, dtype="Float64")
         out = recs.copy()
-        out["family"], out["label"], out["prediction"] = fam, lab, pred
+        out["family"], out["label"], out["prediction"], out["duration_ms"] = fam, lab, pred, dur
         return out
 
     return (keyed.groupBy("version", "_salt")
