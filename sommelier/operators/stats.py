@@ -4,7 +4,7 @@ Statistics belong to a version: a republished model starts again at zero. They
 are plain aggregates over served rows, so Spark computes them with partial
 (map-side) aggregation and a shuffle of one row per version and partition.
 Measured durations are not reproducible, so every function takes the duration
-as a column; ``STAND_IN_DURATION`` is the fixed one used for reports and checks.
+as a column; ``stand_in_duration`` is the fixed one used for reports and checks.
 """
 
 from __future__ import annotations
@@ -14,14 +14,18 @@ from pyspark.sql import functions as F
 
 from . import admission, asof
 
-# A reproducible stand-in for measured scoring time, in milliseconds.
-STAND_IN_DURATION = (F.col("record_id") % 17).cast("double")
 
 
-def served_rows(records: DataFrame, model_log: DataFrame, duration: Column = STAND_IN_DURATION,
+def stand_in_duration() -> Column:
+    """A reproducible stand-in for measured scoring time, in milliseconds."""
+    return (F.col("record_id") % 17).cast("double")
+
+
+def served_rows(records: DataFrame, model_log: DataFrame, duration: Column | None = None,
                 admitted: DataFrame | None = None) -> DataFrame:
     """record_id, data_type, ts, version, duration_ms of every served record."""
     adm = admitted if admitted is not None else admission.admitted(model_log)
+    duration = stand_in_duration() if duration is None else duration
     r = records.select("record_id", "data_type", "ts", duration.alias("duration_ms"))
     return asof.join_intervals(r, asof.intervals(adm))
 
@@ -34,7 +38,7 @@ def aggregate(served: DataFrame) -> DataFrame:
 
 
 def serving_stats(records: DataFrame, model_log: DataFrame,
-                  duration: Column = STAND_IN_DURATION) -> DataFrame:
+                  duration: Column | None = None) -> DataFrame:
     """Per served version: name, description, kind, since (received), usage and timings."""
     adm = admission.admitted(model_log)
     agg = aggregate(served_rows(records, model_log, duration, adm))
@@ -45,7 +49,7 @@ def serving_stats(records: DataFrame, model_log: DataFrame,
 
 
 def running_stats(records: DataFrame, model_log: DataFrame,
-                  duration: Column = STAND_IN_DURATION) -> DataFrame:
+                  duration: Column | None = None) -> DataFrame:
     """The per-version figures as they stand after each served record.
 
     A hot version must not be sorted in one task, so the running aggregate is
@@ -128,7 +132,7 @@ def state_snapshot(records: DataFrame, model_log: DataFrame, cutoff=None) -> Dat
 
 
 def stats_report(records: DataFrame, model_log: DataFrame, keys: list[str] | None = None,
-                 duration: Column = STAND_IN_DURATION) -> DataFrame:
+                 duration: Column | None = None) -> DataFrame:
     """For listed keys with a current version: its name, description, since and timings."""
     stats = serving_stats(records, model_log, duration)
     current = (lifecycle(records, model_log).filter(F.col("status") == "current")

@@ -229,7 +229,7 @@ def stream_serving_stats(spark: SparkSession, records_path: str, model_log_path:
                      .dropDuplicates(["version"]).drop("batch"))
             recs = b.filter(F.col("kind") == keyed.RECORD).select(
                 F.col("id_a").alias("record_id"), "data_type", "ts",
-                stats.STAND_IN_DURATION.alias("duration_ms"))
+                stats.stand_in_duration().alias("duration_ms"))
             fresh = stats.aggregate(asof.join_intervals(recs, asof.intervals(known)))
             prev = _latest(spark, table, batch_id)
             if prev is not None:
