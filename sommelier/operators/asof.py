@@ -13,14 +13,17 @@ intervals needs a window over the model log only, which is small next to the
 records, so records are never sorted per key and a hot key never lands in one
 window task.
 
-- ``keyed``: a shuffled sort-merge join of records and intervals on the key,
-  with the time range as a residual condition. Adaptive execution splits the
-  partitions of hot keys (skew join), so a key holding a third of all records
-  is spread over many tasks.
-- ``broadcast``: the intervals are copied to every executor and records stay
-  where they are (no record shuffle). Used only when the interval table is
-  below a row limit that is checked before planning; above it the keyed form
-  is used.
+Intervals are cut into time buckets (a day by default) and the join key is
+(key, bucket), with the exact time range as a residual condition:
+
+- ``keyed``: a shuffled sort-merge join of records and bucketed intervals.
+  A hot key's records spread over its buckets, and adaptive execution splits
+  any remaining hot (key, bucket) partition (skew join), so a key holding a
+  third of all records is spread over many tasks.
+- ``broadcast``: the bucketed intervals are copied to every executor and
+  records stay where they are (no record shuffle). Used only when the
+  interval table is below a row limit that is checked before planning; above
+  it the keyed form is used.
 """
 
 from __future__ import annotations
@@ -44,24 +47,67 @@ def intervals(admitted_models: DataFrame, key: str = "data_type", ts: str = "ts"
             .withColumn("_to", F.lead("_from").over(w)))
 
 
-def _condition(records: DataFrame, iv: DataFrame, key: str, ts: str) -> Column:
-    return ((records[key] == iv["_key"])
-            & (records[ts] >= iv["_from"])
-            & (iv["_to"].isNull() | (records[ts] < iv["_to"])))
+# Width of the time buckets that intervals are cut into for the join.
+BUCKET_SECONDS = 86_400
+
+
+def _micros(c: Column) -> Column:
+    return F.unix_micros(c.cast("timestamp"))
+
+
+def _bucket(micros: Column, width_us: int) -> Column:
+    """Floor division in whole numbers, also for times before 1970."""
+    return ((micros - F.pmod(micros, F.lit(width_us))) / F.lit(width_us)).cast("long")
+
+
+def bucketed(iv: DataFrame, width_us: int, tail: int) -> DataFrame:
+    """Intervals repeated once per time bucket they overlap.
+
+    A closed interval [from, to) covers the buckets of ``from`` to ``to`` less
+    one microsecond; the open (latest) interval of a key covers its start
+    bucket up to ``tail``, the bucket that every later record is clamped to.
+    Empty intervals (two versions at one instant) cover nothing.
+    """
+    start = _bucket(_micros(F.col("_from")), width_us)
+    end = F.when(F.col("_to").isNull(), F.lit(tail)).otherwise(
+        _bucket(_micros(F.col("_to")) - F.lit(1), width_us))
+    return (iv.filter(F.col("_to").isNull() | (F.col("_to") > F.col("_from")))
+            .withColumn("_b", F.explode(F.sequence(start, F.greatest(start, end)))))
 
 
 def join_intervals(records: DataFrame, iv: DataFrame, key: str = "data_type", ts: str = "ts",
-                   strategy: str = "keyed", how: str = "inner") -> DataFrame:
-    """Records with the ``version`` in force; ``how='left'`` keeps unserved records."""
+                   strategy: str = "keyed", how: str = "inner",
+                   bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Records with the ``version`` in force; ``how='left'`` keeps unserved records.
+
+    Both sides are joined on (key, time bucket) with the exact time range as a
+    residual condition, so a record is compared only with the intervals that
+    overlap its bucket however long the key's history is, and a hot key's
+    records spread over many join keys. Records after the newest interval
+    start share the last (tail) bucket, which only open intervals reach. One
+    small aggregate over the intervals fixes the tail and the interval count.
+    """
+    width = int(bucket_seconds) * 1_000_000
+    stats = iv.agg(F.count(F.lit(1)).alias("n"), F.max(_micros(F.col("_from"))).alias("hi")).first()
+    if not stats["n"]:
+        empty = iv.select(F.col("_key"), F.col("_version"), F.col("_from"), F.col("_to")).limit(0)
+        joined = records.join(empty, records[key] == empty["_key"], how)
+        return joined.drop("_key", "_from", "_to").withColumnRenamed("_version", "version")
+    tail = stats["hi"] // width + 1  # Python's // is a floor division
+    ivb = bucketed(iv, width, tail)
+    rb = records.withColumn("_rb", F.least(_bucket(_micros(F.col(ts)), width), F.lit(tail)))
     if strategy == "broadcast":
-        if iv.count() <= BROADCAST_INTERVAL_LIMIT:
-            iv = F.broadcast(iv)
+        if stats["n"] * 4 <= BROADCAST_INTERVAL_LIMIT and ivb.count() <= BROADCAST_INTERVAL_LIMIT:
+            ivb = F.broadcast(ivb)
         else:
             strategy = "keyed"
     if strategy == "keyed":
-        iv = iv.hint("shuffle_merge")
-    joined = records.join(iv, _condition(records, iv, key, ts), how)
-    return joined.drop("_key", "_from", "_to").withColumnRenamed("_version", "version")
+        ivb = ivb.hint("shuffle_merge")
+    cond = ((rb[key] == ivb["_key"]) & (rb["_rb"] == ivb["_b"])
+            & (rb[ts] >= ivb["_from"]) & (ivb["_to"].isNull() | (rb[ts] < ivb["_to"])))
+    joined = rb.join(ivb, cond, how)
+    return (joined.drop("_key", "_from", "_to", "_b", "_rb")
+            .withColumnRenamed("_version", "version"))
 
 
 def asof_join(records: DataFrame, model_log: DataFrame, strategy: str = "keyed",
