@@ -78,13 +78,48 @@ def _build_pool():
     graph.field.add(name="node", number=1, type=_F.TYPE_MESSAGE, label=_F.LABEL_REPEATED,
                     type_name=".sommelier.NodeDef")
 
+    # The parts of a SavedModel that list tags and signatures: meta-graph tags
+    # and, per signature, the inputs and outputs as (tensor name, dtype, shape).
+    tinfo = fd.message_type.add(name="TensorInfo")
+    tinfo.field.add(name="name", number=1, type=_F.TYPE_STRING, label=_F.LABEL_OPTIONAL)
+    tinfo.field.add(name="dtype", number=2, type=_F.TYPE_INT32, label=_F.LABEL_OPTIONAL)
+    tinfo.field.add(name="tensor_shape", number=3, type=_F.TYPE_MESSAGE, label=_F.LABEL_OPTIONAL,
+                    type_name=".sommelier.TensorShape")
+    sig = fd.message_type.add(name="SignatureDef")
+    for number, name in ((1, "inputs"), (2, "outputs")):
+        e = sig.nested_type.add(name=f"{name.capitalize()}Entry")
+        e.options.map_entry = True
+        e.field.add(name="key", number=1, type=_F.TYPE_STRING, label=_F.LABEL_OPTIONAL)
+        e.field.add(name="value", number=2, type=_F.TYPE_MESSAGE, label=_F.LABEL_OPTIONAL,
+                    type_name=".sommelier.TensorInfo")
+        sig.field.add(name=name, number=number, type=_F.TYPE_MESSAGE, label=_F.LABEL_REPEATED,
+                      type_name=f".sommelier.SignatureDef.{name.capitalize()}Entry")
+    sig.field.add(name="method_name", number=3, type=_F.TYPE_STRING, label=_F.LABEL_OPTIONAL)
+    info = fd.message_type.add(name="MetaInfoDef")
+    info.field.add(name="tags", number=4, type=_F.TYPE_STRING, label=_F.LABEL_REPEATED)
+    meta = fd.message_type.add(name="MetaGraphDef")
+    se = meta.nested_type.add(name="SignatureDefEntry")
+    se.options.map_entry = True
+    se.field.add(name="key", number=1, type=_F.TYPE_STRING, label=_F.LABEL_OPTIONAL)
+    se.field.add(name="value", number=2, type=_F.TYPE_MESSAGE, label=_F.LABEL_OPTIONAL,
+                 type_name=".sommelier.SignatureDef")
+    meta.field.add(name="meta_info_def", number=1, type=_F.TYPE_MESSAGE, label=_F.LABEL_OPTIONAL,
+                   type_name=".sommelier.MetaInfoDef")
+    meta.field.add(name="signature_def", number=5, type=_F.TYPE_MESSAGE, label=_F.LABEL_REPEATED,
+                   type_name=".sommelier.MetaGraphDef.SignatureDefEntry")
+    saved = fd.message_type.add(name="SavedModel")
+    saved.field.add(name="saved_model_schema_version", number=1, type=_F.TYPE_INT64,
+                    label=_F.LABEL_OPTIONAL)
+    saved.field.add(name="meta_graphs", number=2, type=_F.TYPE_MESSAGE, label=_F.LABEL_REPEATED,
+                    type_name=".sommelier.MetaGraphDef")
+
     pool = descriptor_pool.DescriptorPool()
     pool.Add(fd)
     get = lambda n: message_factory.GetMessageClass(pool.FindMessageTypeByName(f"sommelier.{n}"))
-    return get("WineRecord"), get("ModelDescriptor"), get("GraphDef")
+    return (get("WineRecord"), get("ModelDescriptor"), get("GraphDef"), get("SavedModel"))
 
 
-WineRecord, ModelDescriptor, GraphDef = _build_pool()
+WineRecord, ModelDescriptor, GraphDef, SavedModel = _build_pool()
 _FIELDS = tuple(name.lower() for name in FEATURES)
 
 
@@ -211,3 +246,10 @@ def graph_nodes(content: bytes):
     g = GraphDef()
     g.ParseFromString(bytes(content))
     return list(g.node)
+
+
+def saved_model(content: bytes):
+    """A parsed SavedModel; raises ``DecodeError`` when the bytes are not one."""
+    m = SavedModel()
+    m.ParseFromString(bytes(content))
+    return m

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import tables
-from ..operators import admission, asof, catalog, messages, scoring, stats
+from ..operators import admission, asof, bundles, catalog, kinds, messages, scoring, stats
 from ..session import scratch_path
 from ..sources import csv_lines, model_files, topics
 from . import ingest, jobs, serving
@@ -333,3 +333,22 @@ def record_publisher_job(spark: SparkSession, folder: str) -> DataFrame:
 def model_publisher_job(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.model_publisher_job(spark, _t(spark, folder, "model_files"),
                                       scratch_path(spark, "model-publisher"))
+
+
+def bundle_tags(spark: SparkSession, folder: str) -> DataFrame:
+    return bundles.bundle_tags(_t(spark, folder, "model_log"), _t(spark, folder, "model_files"))
+
+
+def bundle_signatures(spark: SparkSession, folder: str) -> DataFrame:
+    return bundles.bundle_signatures(_t(spark, folder, "model_log"), _t(spark, folder, "model_files"))
+
+
+def score_custom_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Serve the wine records through the hook interface with the library's own kinds."""
+    fmap = tables.field_map(spark, folder)
+    return kinds.score_custom_model(_t(spark, folder, "wine_records"), _t(spark, folder, "model_log"),
+                                    kinds.default_kinds(fmap))
+
+
+def score_tensor_graph(spark: SparkSession, folder: str) -> DataFrame:
+    return kinds.score_tensor_graph(_t(spark, folder, "wine_records"), _t(spark, folder, "model_log"))
