@@ -57,8 +57,12 @@ STATE = T.StructType([
     T.StructField("pend_content", T.BinaryType()), T.StructField("pend_since_us", T.LongType()),
     T.StructField("usage", T.LongType()), T.StructField("total_ms", T.DoubleType()),
     T.StructField("min_ms", T.DoubleType()), T.StructField("max_ms", T.DoubleType()),
+    T.StructField("seen", T.ArrayType(T.LongType())),
 ])
 
+# Versions a key remembers, so that a model message delivered again is not staged twice.
+SEEN_VERSIONS = 64
+
 OUTPUT = T.StructType([
     T.StructField("id_a", T.LongType()), T.StructField("id_b", T.LongType()),
     T.StructField("data_type", T.StringType()), T.StructField("ts", T.TimestampType()),
@@ -105,7 +109,7 @@ def seed_rows(snapshot: DataFrame, model_log: DataFrame, cutoff) -> DataFrame:
                 seq=F.lit(0).cast("long"), id_a=F.col("current_version"),
                 model_type=F.col("model_type"), content=F.col("content"), valid=F.lit(True),
                 seed_pending=F.col("pending_version"), seed_usage=F.col("usage"),
-                id_b=F.col("ts").cast("long"))
+                id_b=F.unix_micros(F.col("ts")))
     seeds = cur.select(*[cols[f.name].alias(f.name) for f in UNION_FIELDS])
     pend = (snapshot.filter(F.col("pending_version").isNotNull())
             .join(admission.distinct_versions(model_log).withColumnRenamed("version", "pending_version")
@@ -197,10 +201,12 @@ def make_processor(field_map: dict[str, str]):
                               usage=int(r["seed_usage"] or 0), total_ms=0.0)
             elif bool(r["valid"]):
                 v = int(r["id_a"])
-                if v != st["cur_version"] and v != st["pend_version"]:
+                seen = list(st["seen"] if st["seen"] is not None else [])
+                if v not in seen and v != st["cur_version"] and v != st["pend_version"]:
                     st.update(pend_version=v, pend_type=int(r["model_type"]),
                               pend_content=bytes(r["content"]),
-                              pend_since_us=int(pd.Timestamp(r["ts"]).value // 1000))
+                              pend_since_us=int(pd.Timestamp(r["ts"]).value // 1000),
+                              seen=(seen + [v])[-SEEN_VERSIONS:])
             i += 1
         state.update(tuple(st[n_] for n_ in STATE.names))
         if out:

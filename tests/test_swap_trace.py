@@ -82,3 +82,20 @@ def test_keyed_stream_with_restart_while_pending(spark, trace):
     live = {r["data_type"]: (r["version"], r["usage"])
             for r in jobs.query_live_state(spark, f"{work}/job").collect()}
     assert live == {"a": (6, 1)}
+
+
+def test_redelivered_model_in_a_later_batch_is_not_staged_again(spark, trace):
+    rec, log = trace
+    work = scratch_path(spark, "redelivery")
+    fmap = {"alcohol": "alcohol"}
+    rec.write.parquet(f"{work}/records/part=1")
+    log.write.parquet(f"{work}/models/part=1")
+    jobs.serve_keyed(spark, f"{work}/records/*", f"{work}/models/*", fmap, f"{work}/job")
+    # The same v4 message again, then a record of key a: v7 (pending) must serve it.
+    log.filter("version = 4").write.parquet(f"{work}/models/part=2")
+    late = rec.filter("record_id = 1").withColumn("record_id", F.lit(40).cast("long")) \
+        .withColumn("ts", F.lit(at(15)))
+    late.write.parquet(f"{work}/records/part=2")
+    out = jobs.serve_keyed(spark, f"{work}/records/*", f"{work}/models/*", fmap, f"{work}/job")
+    got = {r["record_id"]: r["version"] for r in out.collect()}
+    assert got[40] == 7
