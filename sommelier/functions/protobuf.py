@@ -14,6 +14,7 @@ import struct
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
 from google.protobuf.message import DecodeError
 
@@ -179,6 +180,68 @@ def decode_model_values(values: pa.Array) -> dict[str, pa.Array]:
     return {name: pa.array(c, t) for (name, t), c in zip(_MODEL_COLUMNS, cols)}
 
 
+def encode_record_batch(features: list[pa.Array], keys: pa.Array) -> pa.Array:
+    """Canonical WineRecord bytes for a whole batch, built with NumPy.
+
+    The same bytes as ``encode_record`` row by row: each present feature (not
+    null, not +0.0) is its tag byte and eight little-endian bytes, in field
+    order, then the key as tag 0x62, a varint length and UTF-8 bytes when it is
+    neither null nor ''. Offsets and a single byte buffer are computed for the
+    whole batch and handed to Arrow without a per-row loop.
+    """
+    n = len(keys)
+    vals = np.column_stack([pc.fill_null(f.cast(pa.float64()), 0.0).to_numpy(zero_copy_only=False)
+                            for f in features]) if n else np.zeros((0, len(FEATURES)))
+    vals = np.ascontiguousarray(vals, dtype="<f8")
+    present = vals.view(np.uint64) != 0
+    keys = pc.fill_null(keys.cast(pa.string()), "")
+    key_bytes = pc.binary_length(keys.cast(pa.binary())).to_numpy(zero_copy_only=False).astype(np.int64)
+    varint_len = np.ones(n, dtype=np.int64)
+    for shift in (7, 14, 21, 28, 35):
+        varint_len += key_bytes >= (1 << shift)
+    key_total = np.where(key_bytes > 0, 1 + varint_len + key_bytes, 0)
+    feat_count = present.sum(axis=1)
+    lengths = 9 * feat_count + key_total
+    offsets = np.zeros(n + 1, dtype=np.int64)
+    np.cumsum(lengths, out=offsets[1:])
+    buf = np.zeros(int(offsets[-1]), dtype=np.uint8)
+    raw = vals.view(np.uint8).reshape(n, len(FEATURES), 8)
+    before = np.cumsum(present, axis=1) - present  # present features ahead of each one
+    for j in range(len(FEATURES)):
+        rows = np.flatnonzero(present[:, j])
+        if len(rows) == 0:
+            continue
+        pos = offsets[rows] + 9 * before[rows, j]
+        buf[pos] = (j + 1) << 3 | 1
+        buf[pos[:, None] + np.arange(1, 9)] = raw[rows, j, :]
+    rows = np.flatnonzero(key_bytes > 0)
+    if len(rows):
+        pos = offsets[rows] + 9 * feat_count[rows]
+        buf[pos] = 0x62
+        length = key_bytes[rows].copy()
+        for k in range(int(varint_len[rows].max())):
+            more = varint_len[rows] > k + 1
+            write = varint_len[rows] > k
+            byte = (length & 0x7F) | np.where(more, 0x80, 0)
+            buf[(pos + 1 + k)[write]] = byte[write]
+            length >>= 7
+        start = pos + 1 + varint_len[rows]
+        chunk = keys.cast(pa.binary()).take(pa.array(rows))
+        data = np.frombuffer(chunk.buffers()[2], dtype=np.uint8) if chunk.buffers()[2] else \
+            np.zeros(0, dtype=np.uint8)
+        src_off = np.frombuffer(chunk.buffers()[1], dtype=np.int32)[chunk.offset:chunk.offset + len(rows) + 1]
+        sizes = key_bytes[rows]
+        dst = np.repeat(start - np.concatenate([[0], np.cumsum(sizes)[:-1]]), sizes) + np.arange(sizes.sum())
+        src = np.repeat(src_off[:-1].astype(np.int64) - np.concatenate([[0], np.cumsum(sizes)[:-1]]),
+                        sizes) + np.arange(sizes.sum())
+        buf[dst] = data[src]
+    if offsets[-1] < 2 ** 31:
+        return pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(offsets.astype(np.int32)),
+                                                      pa.py_buffer(buf)])
+    return pa.Array.from_buffers(pa.large_binary(), n, [None, pa.py_buffer(offsets),
+                                                        pa.py_buffer(buf)]).cast(pa.binary())
+
+
 def encode_record(features, data_type) -> bytes:
     """Canonical proto3 bytes of one record: fields in ascending number, defaults omitted.
 

@@ -58,11 +58,9 @@ def encode_records(records: DataFrame, id_col: str = "record_id", keep: tuple[st
 
     def run(batches):
         for b in batches:
-            feats = [b.column(f).to_pylist() for f in FEATURES]
-            keys = b.column("data_type").to_pylist()
-            values = [protobuf.encode_record([c[i] for c in feats], keys[i])
-                      for i in range(b.num_rows)]
-            yield pa.RecordBatch.from_arrays([b.column(c) for c in ids] + [pa.array(values, pa.binary())],
+            values = protobuf.encode_record_batch([b.column(f) for f in FEATURES],
+                                                  b.column("data_type"))
+            yield pa.RecordBatch.from_arrays([b.column(c) for c in ids] + [values],
                                              names=ids + ["value"])
 
     return src.mapInArrow(run, schema)

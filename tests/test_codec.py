@@ -66,3 +66,12 @@ def test_encode_model_omits_defaults_and_keeps_empty_content():
     assert protobuf.encode_model_row("m", "", "", 0, None, "").hex() == "0a016d3200"
     negative = protobuf.encode_model_row("", "", "", -1, None, None)
     assert negative.hex() == "20" + "ff" * 9 + "01"
+
+
+def test_batch_encoder_equals_row_encoder():
+    rows = [([None, 0.0, -0.0, math.nan, 1.5] + [2.0 ** k for k in range(6)], "rosé"),
+            ([0.0] * 11, ""), ([1e9] * 11, None), ([math.inf, -1.0] + [0.0] * 9, "x" * 300)]
+    feats = [pa.array([r[0][j] for r in rows], pa.float64()) for j in range(11)]
+    keys = pa.array([r[1] for r in rows], pa.string())
+    assert protobuf.encode_record_batch(feats, keys).to_pylist() == \
+        [protobuf.encode_record(f, k) for f, k in rows]
