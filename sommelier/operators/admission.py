@@ -12,6 +12,7 @@ spread over the model log's partitions.
 from __future__ import annotations
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -88,11 +89,22 @@ def distinct_versions(model_log: DataFrame) -> DataFrame:
     return model_log.dropDuplicates(["version"])
 
 
+def verdicts(model_log: DataFrame) -> DataFrame:
+    """version, valid, reason, family, inputs: every distinct version parsed once.
+
+    The result holds no model bytes, one short row per version, and is kept
+    (memory, then disk) so that the several actions of one job (interval
+    bounds, the broadcast size check, the job itself) parse each document once.
+    """
+    d = distinct_versions(model_log.select("version", "model_type", "content", "location"))
+    info = inspect_models(F.col("model_type"), F.col("content"), F.col("location"))
+    return (d.select("version", info.alias("_i")).select("version", "_i.*")
+            .persist(StorageLevel.MEMORY_AND_DISK))
+
+
 def inspected(model_log: DataFrame) -> DataFrame:
     """Distinct versions with ``valid``, ``reason``, ``family`` and ``inputs``."""
-    d = distinct_versions(model_log)
-    info = inspect_models(F.col("model_type"), F.col("content"), F.col("location"))
-    return d.withColumn("_i", info).select("*", "_i.*").drop("_i")
+    return distinct_versions(model_log).join(verdicts(model_log), "version")
 
 
 def admit_models(model_log: DataFrame) -> DataFrame:

@@ -111,3 +111,13 @@ def test_republished_models_share_identity(spark, inputs):
     _, log, _ = inputs
     for r in catalog.republished_models(log).collect():
         assert r["versions"] >= 2 and r["first_version"] < r["last_version"]
+
+
+def test_cogrouped_scoring_equals_broadcast_scoring(spark, inputs, monkeypatch):
+    records, log, fmap = inputs
+    cols = ("record_id", "version", "family", "label", "prediction")
+    broadcast = rows(scoring.score_mixed_models(records, log, fmap), *cols)
+    monkeypatch.setattr(scoring, "BROADCAST_MODEL_BYTES", 0)
+    monkeypatch.setattr(scoring, "GROUP_ROWS", 500)
+    cogrouped = rows(scoring.score_mixed_models(records, log, fmap), *cols)
+    same_predictions(cogrouped, broadcast)
