@@ -153,13 +153,16 @@ def broadcast_serving_job(spark: SparkSession, record_topic: str, model_topic: s
     return _job_rows(broadcast.read_output(spark, f"{work}/out"))
 
 
-def stats_query(spark: SparkSession, model_topic: str, work: str, keys: list[str]) -> DataFrame:
-    """For listed keys, the keyed job's current model with its name, since and timings.
+def stats_query(spark: SparkSession, model_topic: str, work: str,
+                keys: list[str] | None = None) -> DataFrame:
+    """For listed keys (all when None), the keyed job's current model, since and timings.
 
     Reads the job's committed state; the model's name and description come from
     the decoded model topic, joined on the version.
     """
-    live = keyed.live_stats(spark, f"{work}/checkpoint").filter(F.col("data_type").isin(keys))
+    live = keyed.live_stats(spark, f"{work}/checkpoint")
+    if keys is not None:
+        live = live.filter(F.col("data_type").isin(list(keys)))
     names = messages.decoded_model_log(topics.batch_read(spark, model_topic)).select(
         "version", "name", "description")
     return (live.join(names, "version", "left")

@@ -293,13 +293,11 @@ def broadcast_serving_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stats_query_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the keyed job, then report the current models of every key it saw."""
+    """Run the keyed job, then report the current model of every key it served."""
     work = scratch_path(spark, "stats-query")
-    out = jobs.keyed_serving_job(spark, _path(folder, "record_messages"),
-                                 _path(folder, "model_messages"), tables.field_map(spark, folder),
-                                 work)
-    keys = [r["data_type"] for r in out.select("data_type").distinct().collect()]
-    return jobs.stats_query(spark, _path(folder, "model_messages"), work, keys)
+    jobs.keyed_serving_job(spark, _path(folder, "record_messages"),
+                           _path(folder, "model_messages"), tables.field_map(spark, folder), work)
+    return jobs.stats_query(spark, _path(folder, "model_messages"), work)
 
 
 def resume_keyed_serving(spark: SparkSession, folder: str) -> DataFrame:
