@@ -95,8 +95,14 @@ def seeded_serving(spark: SparkSession, records_path: str, model_log_path: str,
 
 def _topic_unions(spark: SparkSession, record_topic: str, model_topic: str,
                   files_per_batch=None):
-    rec = messages.decode_records(topics.folder_stream(spark, record_topic, files_per_batch))
-    mod = messages.decode_models(topics.folder_stream(spark, model_topic, files_per_batch))
+    counts = lambda: (F.count(F.when(F.col("ok"), 1)).alias("passed"),
+                      F.count(F.when(~F.col("ok"), 1)).alias("set_aside"))
+    # Each micro-batch reports how many messages passed decoding and how many were set
+    # aside, in the query progress (``observedMetrics``).
+    rec = messages.decode_records(topics.folder_stream(spark, record_topic, files_per_batch)) \
+        .observe("record_decoding", *counts())
+    mod = messages.decode_models(topics.folder_stream(spark, model_topic, files_per_batch)) \
+        .observe("model_decoding", *counts())
     seq = F.col("kafka_partition").cast("bigint") * F.lit(PACK) + F.col("kafka_offset")
     good_rec = (rec.filter("ok").withColumn("ts", F.col("msg_ts")).withColumn("_seq", seq))
     good_mod = mod.filter("ok").select(seq.alias("version"), "data_type",
