@@ -350,3 +350,8 @@ def score_custom_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_tensor_graph(spark: SparkSession, folder: str) -> DataFrame:
     return kinds.score_tensor_graph(_t(spark, folder, "wine_records"), _t(spark, folder, "model_log"))
+
+
+def version_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return serving.version_drift(_t(spark, folder, "wine_records"), _t(spark, folder, "model_log"),
+                                 tables.field_map(spark, folder))

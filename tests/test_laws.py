@@ -121,3 +121,22 @@ def test_cogrouped_scoring_equals_broadcast_scoring(spark, inputs, monkeypatch):
     monkeypatch.setattr(scoring, "GROUP_ROWS", 500)
     cogrouped = rows(scoring.score_mixed_models(records, log, fmap), *cols)
     same_predictions(cogrouped, broadcast)
+
+
+def test_version_drift_follows_the_serving_summary(spark, inputs):
+    records, log, fmap = inputs
+    summary = {(r["data_type"], r["version"]): r for r in
+               serving.serving_summary(records, log, fmap).collect()}
+    drift = serving.version_drift(records, log, fmap).collect()
+    assert len(drift) == len(summary)
+    by_key = {}
+    for r in drift:
+        s = summary[(r["data_type"], r["version"])]
+        assert r["records"] == s["records"]
+        assert (r["mean_prediction"] is None) == (s["mean_prediction"] is None)
+        by_key.setdefault(r["data_type"], []).append(r)
+    for rows_ in by_key.values():
+        rows_.sort(key=lambda r: (r["received"], r["version"]))
+        assert rows_[0]["previous_version"] is None
+        for a, b in zip(rows_, rows_[1:]):
+            assert b["previous_version"] == a["version"]
