@@ -44,29 +44,30 @@ def admit(model_type, content, location) -> tuple[bool, str | None]:
     return True, None
 
 
-def describe(model_type, content) -> tuple[str | None, int | None]:
-    """(family, input count) for the catalogue."""
+def describe(model_type, content) -> tuple[str | None, int | None, str | None]:
+    """(family, input count, functionName) for the catalogue."""
     if model_type == 0:
-        return "graph", None
+        return "graph", None, None
     if model_type == 1:
-        return "bundle", None
+        return "bundle", None, None
     if model_type != 2 or content is None:
-        return None, None
+        return None, None, None
     try:
         root = pmml.parse_xml(content)
     except pmml.PmmlError:
-        return None, None
+        return None, None, None
     model = pmml.top_model(root)
     if model is None:
-        return None, None
+        return None, None, None
     info = pmml.doc_info(root)
-    return info.family, len(info.inputs)
+    return info.family, len(info.inputs), info.function_name
 
 
 INSPECTION = T.StructType([T.StructField("valid", T.BooleanType()),
                            T.StructField("reason", T.StringType()),
                            T.StructField("family", T.StringType()),
-                           T.StructField("inputs", T.IntegerType())])
+                           T.StructField("inputs", T.IntegerType()),
+                           T.StructField("function", T.StringType())])
 
 
 @pandas_udf(INSPECTION)
@@ -77,9 +78,9 @@ def inspect_models(model_type: pd.Series, content: pd.Series, location: pd.Serie
         ct = None if ct is None else bytes(ct)
         loc = None if loc is None or (isinstance(loc, float) and pd.isna(loc)) else loc
         valid, reason = admit(mt, ct, loc)
-        family, inputs = describe(mt, ct)
-        rows.append((valid, reason, family, inputs))
-    out = pd.DataFrame(rows, columns=["valid", "reason", "family", "inputs"])
+        family, inputs, function = describe(mt, ct)
+        rows.append((valid, reason, family, inputs, function))
+    out = pd.DataFrame(rows, columns=["valid", "reason", "family", "inputs", "function"])
     out["inputs"] = out["inputs"].astype("Int32")
     return out
 
@@ -90,7 +91,7 @@ def distinct_versions(model_log: DataFrame) -> DataFrame:
 
 
 def verdicts(model_log: DataFrame) -> DataFrame:
-    """version, valid, reason, family, inputs: every distinct version parsed once.
+    """version, valid, reason, family, inputs, function: each distinct version parsed once.
 
     The result holds no model bytes, one short row per version, and is kept
     (memory, then disk) so that the several actions of one job (interval

@@ -61,6 +61,10 @@ def pick_model(model_log: DataFrame, kind: str | None = None,
     elif kind is not None:
         element = {"TreeRegression": "TreeModel", "TreeClassification": "TreeModel"}.get(kind, kind)
         cands = cands.filter(F.col("family") == element)
+        if kind == "TreeClassification":
+            cands = cands.filter(F.col("function") == "classification")
+        elif kind == "TreeRegression":
+            cands = cands.filter(~F.col("function").eqNullSafe("classification"))
     check = FAMILY_CHECKS.get(kind, lambda m: True) if kind else (lambda m: True)
     versions = [r["version"] for r in cands.select("version").orderBy("version").collect()]
     for v in versions:
