@@ -124,8 +124,8 @@ WineRecord, ModelDescriptor, GraphDef, SavedModel = _build_pool()
 _FIELDS = tuple(name.lower() for name in FEATURES)
 
 
-def decode_record_values(values: pa.Array) -> dict[str, pa.Array]:
-    """Parse a batch of WineRecord values into ``ok``, ``data_type`` and features.
+def decode_record_values_runtime(values: pa.Array) -> dict[str, pa.Array]:
+    """Parse WineRecord values one by one with the protobuf runtime.
 
     Values that fail to parse give ``ok`` false and nulls; a decoded NaN stays NaN.
     """
@@ -152,6 +152,97 @@ def decode_record_values(values: pa.Array) -> dict[str, pa.Array]:
     return out
 
 
+_DOUBLE_TAGS = np.zeros(256, dtype=np.int64)
+_DOUBLE_TAGS[[(f << 3) | 1 for f in range(1, len(FEATURES) + 1)]] = np.arange(1, len(FEATURES) + 1)
+_KEY_TAG = 0x62
+
+
+def decode_record_values(values: pa.Array) -> dict[str, pa.Array]:
+    """Parse a batch of WineRecord values into ``ok``, ``data_type`` and features.
+
+    Values that fail to parse give ``ok`` false and nulls; a decoded NaN stays
+    NaN. Messages made only of the record's own fields (doubles 1 to 11 and a
+    key shorter than 128 bytes, in any order, repeated or not) are read for
+    the whole batch at once with NumPy, walking all messages one field at a
+    time; any other message (unknown fields, other wire types, a cut field,
+    a long key) is read by the protobuf runtime, so both give the same result.
+    """
+    values = values.cast(pa.binary())
+    n = len(values)
+    if n == 0:
+        return decode_record_values_runtime(values)
+    bufs = values.buffers()
+    offs = np.frombuffer(bufs[1], dtype=np.int32)[values.offset:values.offset + n + 1].astype(np.int64)
+    data = np.frombuffer(bufs[2], dtype=np.uint8) if bufs[2] is not None else np.zeros(0, np.uint8)
+    null = ~pc.is_valid(values).to_numpy(zero_copy_only=False)
+    end = offs[1:]
+    cursor = offs[:-1].copy()
+    slow = np.zeros(n, dtype=bool)
+    active = ~null & (cursor < end)
+    feats = np.zeros((n, len(FEATURES)))
+    key_at = np.zeros(n, dtype=np.int64)
+    key_len = np.zeros(n, dtype=np.int64)
+    steps = 0
+    while active.any():
+        steps += 1
+        if steps > 4 * (len(FEATURES) + 1):
+            slow |= active
+            break
+        idx = np.flatnonzero(active)
+        c = cursor[idx]
+        tag = data[c]
+        field = _DOUBLE_TAGS[tag]
+        is_double = (field > 0) & (c + 9 <= end[idx])
+        lengths = np.where(c + 1 < end[idx], data[np.minimum(c + 1, len(data) - 1)], 255)
+        is_key = (tag == _KEY_TAG) & (lengths < 0x80) & (c + 2 + lengths <= end[idx])
+        other = ~(is_double | is_key)
+        slow[idx[other]] = True
+        active[idx[other]] = False
+        d = idx[is_double]
+        if len(d):
+            cd = cursor[d]
+            raw = data[cd[:, None] + np.arange(1, 9)]
+            feats[d, field[is_double] - 1] = np.ascontiguousarray(raw).view("<f8")[:, 0]
+            cursor[d] = cd + 9
+        k = idx[is_key]
+        if len(k):
+            ck = cursor[k]
+            key_len[k] = lengths[is_key]
+            key_at[k] = ck + 2
+            cursor[k] = ck + 2 + key_len[k]
+        active &= cursor < end
+    ok = ~null & ~slow
+    # Keys of the messages read here, gathered into one Arrow array and checked as UTF-8.
+    sizes = np.where(ok, key_len, 0)
+    key_offs = np.zeros(n + 1, dtype=np.int64)
+    np.cumsum(sizes, out=key_offs[1:])
+    total = int(key_offs[-1])
+    src = np.repeat(key_at - key_offs[:-1], sizes) + np.arange(total)
+    key_bytes = data[src] if total else np.zeros(0, np.uint8)
+    keys = pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(key_offs.astype(np.int32)),
+                                                  pa.py_buffer(key_bytes.tobytes())])
+    try:
+        keys = keys.cast(pa.string())
+    except pa.ArrowInvalid:
+        return decode_record_values_runtime(values)
+    keys = pc.if_else(pa.array(ok), keys, pa.scalar(None, pa.string()))
+    out = {"ok": pa.array(ok), "data_type": keys}
+    for j, name in enumerate(FEATURES):
+        out[name] = pa.array(feats[:, j], pa.float64(), mask=~ok)
+    if slow.any():
+        rows = np.flatnonzero(slow)
+        again = decode_record_values_runtime(values.take(pa.array(rows)))
+        ok = ok.copy()
+        ok[rows] = again["ok"].to_numpy(zero_copy_only=False)
+        out["ok"] = pa.array(ok)
+        out["data_type"] = pc.replace_with_mask(keys, pa.array(slow), again["data_type"])
+        for j, name in enumerate(FEATURES):
+            merged = feats[:, j].copy()
+            merged[rows] = pc.fill_null(again[name], 0.0).to_numpy(zero_copy_only=False)
+            out[name] = pa.array(merged, pa.float64(), mask=~ok)
+    return out
+
+
 _MODEL_COLUMNS = (("ok", pa.bool_()), ("name", pa.string()), ("description", pa.string()),
                   ("data_type", pa.string()), ("model_type", pa.int32()),
                   ("content", pa.binary()), ("location", pa.string()))

@@ -75,3 +75,38 @@ def test_batch_encoder_equals_row_encoder():
     keys = pa.array([r[1] for r in rows], pa.string())
     assert protobuf.encode_record_batch(feats, keys).to_pylist() == \
         [protobuf.encode_record(f, k) for f, k in rows]
+
+
+def test_batch_decoder_equals_protobuf_runtime():
+    import random
+    rng = random.Random(11)
+    keys = ["wine", "rosé", "", " wine", "x" * 130]
+
+    def message():
+        parts = []
+        for _ in range(rng.randint(0, 14)):
+            r = rng.random()
+            if r < 0.7:
+                value = rng.choice([0.0, -0.0, math.nan, 1.5, 1e9, -1.0, math.inf, rng.random()])
+                parts.append(bytes([(rng.randint(1, 11) << 3) | 1]) + struct.pack("<d", value))
+            elif r < 0.85:
+                raw = rng.choice(keys).encode()
+                parts.append(b"\x62" + protobuf._varint(len(raw)) + raw)
+            elif r < 0.9:
+                parts.append(b"\x68\x05")  # an unknown field 13
+            elif r < 0.93:
+                parts.append(b"\x62\x02\xff\xfe")  # made-up invalid UTF-8 in the key
+            else:
+                parts.append(bytes(rng.getrandbits(8) for _ in range(rng.randint(1, 5))))
+        raw = b"".join(parts)
+        return raw[:rng.randint(0, len(raw) - 1)] if raw and rng.random() < 0.1 else raw
+
+    values = pa.array([message() for _ in range(3000)] + [None, b""], pa.binary())
+    fast = protobuf.decode_record_values(values)
+    slow = protobuf.decode_record_values_runtime(values)
+    for name in fast:
+        for x, y in zip(fast[name].to_pylist(), slow[name].to_pylist()):
+            if isinstance(x, float) and isinstance(y, float):
+                assert (math.isnan(x) and math.isnan(y)) or struct.pack("<d", x) == struct.pack("<d", y)
+            else:
+                assert x == y
