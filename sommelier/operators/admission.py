@@ -118,6 +118,20 @@ def admitted(model_log: DataFrame) -> DataFrame:
     return inspected(model_log).filter(F.col("valid")).drop("valid", "reason")
 
 
+# DuckDB statement of resolve_locations over tables or views named model_log and model_files.
+RESOLVE_LOCATIONS_SQL = """
+WITH v AS (SELECT DISTINCT version, location FROM model_log WHERE location IS NOT NULL),
+f AS (SELECT path, content,
+             regexp_extract(regexp_replace(path, '^file:', ''), '^(.*)/([^/]+)$', 1) AS folder,
+             regexp_extract(regexp_replace(path, '^file:', ''), '^(.*)/([^/]+)$', 2) AS name
+      FROM model_files),
+c AS (SELECT folder, min(path) AS path, arg_min(content, path) AS content FROM f
+      WHERE name <> '' AND (suffix(name, 'pb') OR suffix(name, 'pbtxt')) GROUP BY folder)
+SELECT v.version, v.location, c.path, c.content
+FROM v LEFT JOIN c ON v.location = c.folder AND v.location <> ''
+"""
+
+
 def resolve_locations(model_log: DataFrame, model_files: DataFrame) -> DataFrame:
     """For models given by location, the model file chosen from that folder.
 

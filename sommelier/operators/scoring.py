@@ -193,6 +193,16 @@ def bind_features(records: DataFrame, model_log: DataFrame, field_map: dict[str,
             .select("record_id", "b.position", "b.field", "b.value"))
 
 
+# DuckDB statement of assemble_tensor over a table or view named wine_records.
+ASSEMBLE_TENSOR_SQL = """
+SELECT record_id, [fixed_acidity::FLOAT, volatile_acidity::FLOAT, citric_acid::FLOAT,
+       residual_sugar::FLOAT, chlorides::FLOAT, free_sulfur_dioxide::FLOAT,
+       total_sulfur_dioxide::FLOAT, density::FLOAT, pH::FLOAT, sulphates::FLOAT,
+       alcohol::FLOAT] AS tensor
+FROM wine_records
+"""
+
+
 def assemble_tensor(records: DataFrame) -> DataFrame:
     """record_id and the 11 features as a float32 vector, in field order."""
     return records.select("record_id", F.array(*[F.col(c).cast("float") for c in FEATURES])

@@ -18,6 +18,32 @@ NUMBER = r"^[+-]?([0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|NaN|Infinity)$"
 EDGES = r"^[\x00-\x20]+|[\x00-\x20]+$"
 
 
+# DuckDB statement of scan_records_csv (good lines) over a table or view named record_lines.
+SCAN_RECORDS_CSV_SQL = """
+WITH c AS (
+  SELECT path, line_no,
+         list_transform(string_split(line, ';'),
+                        lambda x: regexp_replace(x, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) AS cells
+  FROM record_lines)
+SELECT path, line_no, 'wine' AS data_type,
+       CAST(cells[1] AS DOUBLE) AS fixed_acidity,
+       CAST(cells[2] AS DOUBLE) AS volatile_acidity,
+       CAST(cells[3] AS DOUBLE) AS citric_acid,
+       CAST(cells[4] AS DOUBLE) AS residual_sugar,
+       CAST(cells[5] AS DOUBLE) AS chlorides,
+       CAST(cells[6] AS DOUBLE) AS free_sulfur_dioxide,
+       CAST(cells[7] AS DOUBLE) AS total_sulfur_dioxide,
+       CAST(cells[8] AS DOUBLE) AS density,
+       CAST(cells[9] AS DOUBLE) AS pH,
+       CAST(cells[10] AS DOUBLE) AS sulphates,
+       CAST(cells[11] AS DOUBLE) AS alcohol
+FROM c
+WHERE len(cells) >= 11
+  AND list_bool_and(list_transform(cells[1:11], lambda x: regexp_full_match(
+        x, '[+-]?([0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?|NaN|Infinity)')))
+"""
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """path, line_no, line of text files, numbered from 1 within each file."""
     from pyspark.sql import Window

@@ -12,6 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# DuckDB statement of scan_model_files (every folder) over a table or view named model_files.
+SCAN_MODEL_FILES_SQL = """
+WITH f AS (SELECT path, content, modification_time,
+                  regexp_extract(path, '^(.*)/([^/]+)$', 1) AS folder,
+                  regexp_extract(path, '^(.*)/([^/]+)$', 2) AS file
+           FROM model_files)
+SELECT path,
+       CASE WHEN suffix(file, '.pmml') THEN file[1:length(file) - 5]
+            ELSE file[1:length(file) - 3] END AS name,
+       'wine' AS data_type,
+       CASE WHEN suffix(file, '.pmml') THEN 2 ELSE 0 END AS model_type,
+       content, modification_time
+FROM f WHERE (suffix(file, '.pmml') OR suffix(file, '.pb')) AND folder <> ''
+"""
+
+
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files of ``folder`` (not recursive) as a listing."""
     return spark.read.format("binaryFile").option("recursiveFileLookup", "false").load(folder)
