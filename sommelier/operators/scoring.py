@@ -209,6 +209,16 @@ def assemble_tensor(records: DataFrame) -> DataFrame:
                           .alias("tensor"))
 
 
+# DuckDB statement of argmax_class over a table or view named embeddings.
+ARGMAX_CLASS_SQL = """
+SELECT vec_id,
+       CASE WHEN m IS NULL THEN NULL ELSE (list_position(embedding, m) - 1)::DOUBLE END AS class
+FROM (SELECT vec_id, embedding,
+             list_max(list_filter(embedding, lambda x: x IS NOT NULL AND NOT isnan(x))) AS m
+      FROM embeddings)
+"""
+
+
 def argmax_class(vectors: DataFrame, id_col: str = "vec_id", vec_col: str = "embedding") -> DataFrame:
     """Zero-based index of each vector's largest element as a double.
 
