@@ -140,3 +140,27 @@ def test_version_drift_follows_the_serving_summary(spark, inputs):
         assert rows_[0]["previous_version"] is None
         for a, b in zip(rows_, rows_[1:]):
             assert b["previous_version"] == a["version"]
+
+
+@pytest.mark.parametrize("cuts", [(0.5,), (0.1, 0.5, 0.9)])
+def test_any_cut_into_micro_batches_gives_the_batch_result(spark, data_dir, cuts):
+    folder = f"{data_dir}/sf0.001"
+    records = tables.table(spark, folder, "wine_records")
+    log = tables.table(spark, folder, "model_log")
+    fmap = tables.field_map(spark, folder)
+    lo, hi = records.agg(F.min("ts"), F.max("ts")).first()
+    bounds = [lo + (hi - lo) * c for c in cuts]
+    work = scratch_path(spark, "cuts")
+    edges = [None, *bounds, None]
+    for part, (a, b) in enumerate(zip(edges, edges[1:])):
+        cond = F.lit(True)
+        if a is not None:
+            cond = cond & (F.col("ts") > F.lit(a))
+        if b is not None:
+            cond = cond & (F.col("ts") <= F.lit(b))
+        records.filter(cond).write.parquet(f"{work}/records/part={part}")
+        log.filter(cond).write.parquet(f"{work}/models/part={part}")
+        out = jobs.serve_keyed(spark, f"{work}/records/*", f"{work}/models/*", fmap, f"{work}/job")
+    same_predictions(rows(out, "record_id", "version", "prediction"),
+                     rows(scoring.score_mixed_models(records, log, fmap),
+                          "record_id", "version", "prediction"))
