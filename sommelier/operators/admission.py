@@ -90,7 +90,7 @@ def distinct_versions(model_log: DataFrame) -> DataFrame:
     return model_log.dropDuplicates(["version"])
 
 
-def verdicts(model_log: DataFrame) -> DataFrame:
+def admission_table(model_log: DataFrame) -> DataFrame:
     """version, valid, reason, family, inputs, function: each distinct version parsed once.
 
     The result holds no model bytes, one short row per version, and is kept
@@ -105,7 +105,7 @@ def verdicts(model_log: DataFrame) -> DataFrame:
 
 def inspected(model_log: DataFrame) -> DataFrame:
     """Distinct versions with ``valid``, ``reason``, ``family`` and ``inputs``."""
-    return distinct_versions(model_log).join(verdicts(model_log), "version")
+    return distinct_versions(model_log).join(admission_table(model_log), "version")
 
 
 def admit_models(model_log: DataFrame) -> DataFrame:
