@@ -28,6 +28,7 @@ Intervals are cut into time buckets (a day by default) and the join key is
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,19 +86,31 @@ def join_intervals(records: DataFrame, iv: DataFrame, key: str = "data_type", ts
     overlap its bucket however long the key's history is, and a hot key's
     records spread over many join keys. Records after the newest interval
     start share the last (tail) bucket, which only open intervals reach. One
-    small aggregate over the intervals fixes the tail and the interval count.
+    small aggregate over the (kept) intervals fixes the tail and the size of the
+    bucketed table, which decides whether it may be broadcast.
     """
     width = int(bucket_seconds) * 1_000_000
-    stats = iv.agg(F.count(F.lit(1)).alias("n"), F.max(_micros(F.col("_from"))).alias("hi")).first()
+    iv = iv.persist(StorageLevel.MEMORY_AND_DISK)
+    start = _bucket(_micros(F.col("_from")), width)
+    closed = F.col("_to").isNotNull() & (F.col("_to") > F.col("_from"))
+    span = _bucket(_micros(F.col("_to")) - F.lit(1), width) - start + 1
+    # One pass over the small interval table gives the tail bucket and the size of the
+    # bucketed table (closed spans, plus open intervals reaching the tail).
+    stats = iv.agg(F.count(F.lit(1)).alias("n"), F.max(start).alias("last"),
+                   F.coalesce(F.sum(F.when(closed, span)), F.lit(0)).alias("closed_rows"),
+                   F.count(F.when(F.col("_to").isNull(), 1)).alias("open_n"),
+                   F.coalesce(F.sum(F.when(F.col("_to").isNull(), start)), F.lit(0))
+                   .alias("open_starts")).first()
     if not stats["n"]:
         empty = iv.select(F.col("_key"), F.col("_version"), F.col("_from"), F.col("_to")).limit(0)
         joined = records.join(empty, records[key] == empty["_key"], how)
         return joined.drop("_key", "_from", "_to").withColumnRenamed("_version", "version")
-    tail = stats["hi"] // width + 1  # Python's // is a floor division
+    tail = stats["last"] + 1
+    bucketed_rows = stats["closed_rows"] + stats["open_n"] * (tail + 1) - stats["open_starts"]
     ivb = bucketed(iv, width, tail)
     rb = records.withColumn("_rb", F.least(_bucket(_micros(F.col(ts)), width), F.lit(tail)))
     if strategy == "broadcast":
-        if stats["n"] * 4 <= BROADCAST_INTERVAL_LIMIT and ivb.count() <= BROADCAST_INTERVAL_LIMIT:
+        if bucketed_rows <= BROADCAST_INTERVAL_LIMIT:
             ivb = F.broadcast(ivb)
         else:
             strategy = "keyed"
