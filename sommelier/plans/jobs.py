@@ -94,14 +94,15 @@ def seeded_serving(spark: SparkSession, records_path: str, model_log_path: str,
 # --- jobs over the message topics ------------------------------------------
 
 def _topic_unions(spark: SparkSession, record_topic: str, model_topic: str,
-                  files_per_batch=None):
+                  files_per_batch=None, record_start: str = "earliest"):
     counts = lambda: (F.count(F.when(F.col("ok"), 1)).alias("passed"),
                       F.count(F.when(~F.col("ok"), 1)).alias("set_aside"))
     # Each micro-batch reports how many messages passed decoding and how many were set
     # aside, in the query progress (``observedMetrics``).
-    rec = messages.decode_records(topics.folder_stream(spark, record_topic, files_per_batch)) \
+    rec = messages.decode_records(
+        topics.topic_stream(spark, record_topic, files_per_batch, record_start)) \
         .observe("record_decoding", *counts())
-    mod = messages.decode_models(topics.folder_stream(spark, model_topic, files_per_batch)) \
+    mod = messages.decode_models(topics.topic_stream(spark, model_topic, files_per_batch)) \
         .observe("model_decoding", *counts())
     seq = F.col("kafka_partition").cast("bigint") * F.lit(PACK) + F.col("kafka_offset")
     good_rec = (rec.filter("ok").withColumn("ts", F.col("msg_ts")).withColumn("_seq", seq))
@@ -141,8 +142,14 @@ def _job_rows(out: DataFrame) -> DataFrame:
 def keyed_serving_job(spark: SparkSession, record_topic: str, model_topic: str,
                       field_map: dict[str, str], work: str,
                       files_per_batch: int | None = None) -> DataFrame:
-    """Decode both topics, quarantine bad messages, and serve per key with statistics."""
-    rec, mod, union = _topic_unions(spark, record_topic, model_topic, files_per_batch)
+    """Decode both topics, quarantine bad messages, and serve per key with statistics.
+
+    Topics are folders of message files or ``kafka://`` names; on Kafka, a job
+    without a checkpoint reads models from the earliest offset and records from
+    the latest.
+    """
+    rec, mod, union = _topic_unions(spark, record_topic, model_topic, files_per_batch,
+                                    record_start="latest")
     _quarantine(spark, rec, mod, work)
     keyed.run_to_end(keyed.serve_stream(union, field_map), f"{work}/out", f"{work}/checkpoint")
     return _job_rows(spark.read.parquet(f"{work}/out"))

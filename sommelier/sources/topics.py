@@ -48,6 +48,19 @@ def folder_stream(spark: SparkSession, path: str, files_per_batch: int | None =
     return reader.parquet(stream_glob(spark, path)).select(*COLUMNS)
 
 
+def topic_stream(spark: SparkSession, source: str, per_batch: int | None = None,
+                 starting: str = "earliest") -> DataFrame:
+    """A topic named as ``kafka://host:port[,host:port]/topic`` or as a folder of messages.
+
+    ``per_batch`` bounds a micro-batch (offsets for Kafka, files for a folder);
+    ``starting`` applies to Kafka when the query has no checkpoint yet.
+    """
+    if source.startswith("kafka://"):
+        bootstrap, _, topic = source[len("kafka://"):].partition("/")
+        return kafka_stream(spark, bootstrap, topic, starting, per_batch)
+    return folder_stream(spark, source, per_batch)
+
+
 def batch_read(spark: SparkSession, path: str) -> DataFrame:
     """The same messages read as a table, for replay and checks."""
     return spark.read.schema(MESSAGE_SCHEMA).parquet(path).select(*COLUMNS)
