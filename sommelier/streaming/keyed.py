@@ -16,10 +16,9 @@ with the same models, statistics and source positions. Statistics of the last
 committed batch can be read from outside with the ``statestore`` reader
 (``live_stats``) without touching the running query.
 
-Because every key's rows meet in one task, a key holding a large share of the
-records makes that task long; micro-batches are bounded by the sources'
-per-trigger limits, and ``streaming.broadcast`` serves hot keys without
-regrouping records.
+A key's records are spread over several salts (``SALTS``), each with its own
+state and the key's full model sequence, so a key holding a large share of
+the records is served by many tasks; the salts' statistics merge exactly.
 """
 
 from __future__ import annotations
@@ -215,9 +214,28 @@ def make_processor(field_map: dict[str, str]):
     return process
 
 
-def serve_stream(union: DataFrame, field_map: dict[str, str]) -> DataFrame:
-    """Scored rows of a tagged union stream: id_a, id_b, data_type, ts, version, prediction, duration_ms."""
-    return (union.groupBy("data_type")
+# Records of one key are spread over this many groups, so a hot key is served by many tasks.
+SALTS = 8
+
+
+def serve_stream(union: DataFrame, field_map: dict[str, str], salts: int = SALTS) -> DataFrame:
+    """Scored rows of a tagged union stream: id_a, id_b, data_type, ts, version, prediction, duration_ms.
+
+    State is kept per (key, salt). Records go to one salt by a hash of their
+    identity; model updates and seed rows are copied to every salt (a seed's
+    usage only to salt 0), so every salt sees the key's whole model sequence in
+    the same order and serves its records with the same versions. Statistics
+    are counts, sums, minima and maxima, so the salts' figures merge exactly
+    (``live_stats``).
+    """
+    is_record = F.col("kind") == F.lit(RECORD)
+    spread = F.pmod(F.xxhash64("id_a", "id_b", "seq"), F.lit(salts)).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
+    recs = union.filter(is_record).withColumn("_salt", spread)
+    rest = (union.filter(~is_record).withColumn("_salt", every)
+            .withColumn("seed_usage", F.when(F.col("_salt") == 0, F.col("seed_usage"))
+                        .otherwise(F.when(F.col("seed_usage").isNotNull(), F.lit(0).cast("long")))))
+    return (recs.unionByName(rest).groupBy("data_type", "_salt")
             .applyInPandasWithState(make_processor(field_map), OUTPUT, STATE, "append",
                                     GroupStateTimeout.NoTimeout))
 
@@ -240,16 +258,26 @@ def live_stats(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Each key's current-model statistics as last committed by a keyed serving query.
 
     Read with the ``statestore`` source, which reads the checkpoint's committed
-    state files and neither stops nor slows the query.
+    state files and neither stops nor slows the query. A key's current model is
+    the newest version any of its salts has promoted; its figures merge the
+    salts that serve it.
     """
     st = spark.read.format("statestore").load(checkpoint)
     value = st.schema["value"].dataType
     v = F.col("value.groupState") if "groupState" in value.names else F.col("value")
-    return (st.filter(v["cur_version"].isNotNull())
-            .select(F.col("key")["data_type"].alias("data_type"), v["cur_version"].alias("version"),
-                    F.timestamp_micros(v["cur_since_us"]).alias("since"), v["usage"].alias("usage"),
-                    v["total_ms"].alias("total_ms"), v["min_ms"].alias("min_ms"),
-                    v["max_ms"].alias("max_ms")))
+    per_salt = st.filter(v["cur_version"].isNotNull()).select(
+        F.col("key")["data_type"].alias("data_type"), v["cur_version"].alias("version"),
+        v["cur_since_us"].alias("since_us"), v["usage"].alias("usage"),
+        v["total_ms"].alias("total_ms"), v["min_ms"].alias("min_ms"), v["max_ms"].alias("max_ms"))
+    newest = (per_salt.groupBy("data_type")
+              .agg(F.max(F.struct("since_us", "version")).alias("_newest")))
+    return (per_salt.join(newest, "data_type")
+            .filter((F.col("since_us") == F.col("_newest.since_us"))
+                    & (F.col("version") == F.col("_newest.version")))
+            .groupBy("data_type", "version")
+            .agg(F.timestamp_micros(F.first("since_us")).alias("since"),
+                 F.sum("usage").alias("usage"), F.sum("total_ms").alias("total_ms"),
+                 F.min("min_ms").alias("min_ms"), F.max("max_ms").alias("max_ms")))
 
 
 def table_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
