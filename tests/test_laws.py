@@ -164,3 +164,15 @@ def test_any_cut_into_micro_batches_gives_the_batch_result(spark, data_dir, cuts
     same_predictions(rows(out, "record_id", "version", "prediction"),
                      rows(scoring.score_mixed_models(records, log, fmap),
                           "record_id", "version", "prediction"))
+
+
+def test_live_state_shows_each_key_current_model_and_usage(spark, folder, inputs):
+    records, log, _ = inputs
+    live = on_tables.query_live_state(spark, folder)
+    current = stats.model_lifecycle(records, log).filter("status = 'current'").select("version")
+    want = stats.serving_stats(records, log).join(current, "version")
+    assert rows(live, "data_type", "version", "since", "usage") == \
+        rows(want, "data_type", "version", "since", "usage")
+    for r in live.collect():
+        mean = r["total_ms"] / r["usage"]
+        assert r["min_ms"] - 1e-9 <= mean <= r["max_ms"] + 1e-9
