@@ -176,3 +176,18 @@ def test_live_state_shows_each_key_current_model_and_usage(spark, folder, inputs
     for r in live.collect():
         mean = r["total_ms"] / r["usage"]
         assert r["min_ms"] - 1e-9 <= mean <= r["max_ms"] + 1e-9
+
+
+def test_custom_records_ignore_column_names(spark, inputs):
+    records, log, fmap = inputs
+    base = serving.serve_custom_records(records, log, fmap, "data_type", "ts", "record_id")
+    renamed = records.select(
+        F.col("data_type").alias("route"), F.col("ts").alias("at"), F.col("record_id").alias("n"),
+        F.lit("unused").alias("extra"),
+        *[F.col(c).alias(f"in_{c}") for c in tables.FEATURES])
+    rmap = {name: f"in_{col}" for name, col in fmap.items()}
+    other = serving.serve_custom_records(renamed, log, rmap, "route", "at", "n")
+    same_predictions(rows(other, "key", "seq", "version", "prediction"),
+                     rows(base, "key", "seq", "version", "prediction"))
+    want = rows(scoring.score_mixed_models(records, log, fmap), "record_id", "version", "prediction")
+    same_predictions(rows(base, "seq", "version", "prediction"), want)
