@@ -133,14 +133,20 @@ def state_snapshot(records: DataFrame, model_log: DataFrame, cutoff=None) -> Dat
 
 def stats_report(records: DataFrame, model_log: DataFrame, keys: list[str] | None = None,
                  duration: Column | None = None) -> DataFrame:
-    """For listed keys with a current version: its name, description, since and timings."""
+    """For listed keys with a current version: its name, description, since and timings.
+
+    A key's current version is the newest (by received time, then version) of
+    the versions that served its records, so it is picked from the statistics
+    table itself with one aggregate per key; pending versions never appear.
+    """
     stats = serving_stats(records, model_log, duration)
-    current = (lifecycle(records, model_log).filter(F.col("status") == "current")
-               .select("version"))
-    out = stats.join(current, "version")
     if keys is not None:
-        out = out.filter(F.col("data_type").isin(list(keys)))
-    return out.select(
+        stats = stats.filter(F.col("data_type").isin(list(keys)))
+    cols = ["version", "name", "description", "since", "usage", "total_ms", "min_ms", "max_ms"]
+    current = (stats.groupBy("data_type")
+               .agg(F.max_by(F.struct(*cols), F.struct("since", "version")).alias("c"))
+               .select("data_type", "c.*"))
+    return current.select(
         "data_type", "version", "name", "description",
         F.date_format("since", "yyyy/MM/dd HH:mm:ss").alias("since"),
         F.expr("cast(total_ms as bigint) div usage").alias("avg_ms"), "min_ms", "max_ms")

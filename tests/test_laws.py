@@ -191,3 +191,10 @@ def test_custom_records_ignore_column_names(spark, inputs):
                      rows(base, "key", "seq", "version", "prediction"))
     want = rows(scoring.score_mixed_models(records, log, fmap), "record_id", "version", "prediction")
     same_predictions(rows(base, "seq", "version", "prediction"), want)
+
+
+def test_report_shows_the_lifecycle_current_version(spark, inputs):
+    records, log, _ = inputs
+    current = rows(stats.model_lifecycle(records, log).filter("status = 'current'"),
+                   "data_type", "version")
+    assert rows(stats.stats_report(records, log), "data_type", "version") == current
