@@ -121,3 +121,25 @@ def test_user_kind_serves_by_key_and_time(spark):
     out = kinds.score_custom_model(records, log, {5: ConstantKind()})
     got = sorted((r["record_id"], r["version"], r["prediction"]) for r in out.collect())
     assert got == [(2, 10, 1.5), (3, 12, 2.5)]
+
+
+def test_mixed_scoring_serves_an_admitted_graph(spark):
+    from sommelier.operators import scoring
+    rng = np.random.default_rng(3)
+    w1, b1 = rng.normal(size=(11, 4)).astype(np.float32), rng.normal(size=4).astype(np.float32)
+    w2, b2 = rng.normal(size=(4, 3)).astype(np.float32), rng.normal(size=3).astype(np.float32)
+    content = dense_graph(w1, b1, w2, b2)
+    cols = ", ".join(f"{f} double" for f in FEATURES)
+    feats = rng.normal(size=(6, 11))
+    records = spark.createDataFrame(
+        [(i, "g", dt.datetime(2026, 3, 1, 1), *map(float, feats[i])) for i in range(6)],
+        f"record_id long, data_type string, ts timestamp, {cols}")
+    log = spark.createDataFrame(
+        [(1, "g", dt.datetime(2026, 3, 1), "graph", "", 0, content, None)],
+        "version long, data_type string, ts timestamp, name string, description string, "
+        "model_type int, content binary, location string")
+    got = {r["record_id"]: (r["family"], r["prediction"]) for r in
+           scoring.score_mixed_models(records, log, {}).collect()}
+    x = feats.astype(np.float32)
+    want = np.argmax(1 / (1 + np.exp(-(np.maximum(x @ w1 + b1, 0) @ w2 + b2))), axis=1)
+    assert got == {i: ("graph", float(want[i])) for i in range(6)}
