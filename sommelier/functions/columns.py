@@ -184,9 +184,21 @@ def label_to_prediction(label: Column) -> Column:
     return F.trim(label).try_cast("double")
 
 
+# Trees with more nodes than this are scored in NumPy: their CASE expression would
+# outgrow the generated-code method size and run interpreted.
+MAX_TREE_NODES = 511
+
+
+def _nodes(node: pmml.Node) -> int:
+    return 1 + sum(_nodes(c) for c in node.children)
+
+
 def has_column_form(loaded: pmml.Loaded) -> bool:
-    """Linear models, GLMs and single trees compile to compact Column expressions."""
-    return isinstance(loaded.model, (pmml.Linear, pmml.Glm, pmml.Tree))
+    """Linear models, GLMs and single trees of bounded size compile to compact Columns."""
+    m = loaded.model
+    if isinstance(m, pmml.Tree):
+        return _nodes(m.root) <= MAX_TREE_NODES
+    return isinstance(m, (pmml.Linear, pmml.Glm))
 
 
 def score_frame(df: DataFrame, loaded: pmml.Loaded, field_map: dict[str, str],
