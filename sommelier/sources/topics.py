@@ -62,17 +62,12 @@ def topic_stream(spark: SparkSession, source: str, per_batch: int | None = None,
 
 
 def batch_read(spark: SparkSession, path: str) -> DataFrame:
-    """The same messages read as a table, for replay and checks."""
+    """A topic's messages read as a table: a ``kafka://`` name or a folder of message files."""
+    if path.startswith("kafka://"):
+        bootstrap, _, topic = path[len("kafka://"):].partition("/")
+        raw = (spark.read.format("kafka").option("kafka.bootstrap.servers", bootstrap)
+               .option("subscribe", topic).option("startingOffsets", "earliest").load())
+        return raw.select("topic", F.col("partition").alias("kafka_partition"),
+                          F.col("offset").alias("kafka_offset"), F.col("timestamp").alias("msg_ts"),
+                          F.col("key").alias("msg_key"), "value")
     return spark.read.schema(MESSAGE_SCHEMA).parquet(path).select(*COLUMNS)
-
-
-def stage_messages(messages: DataFrame, target: str, files: int = 8) -> str:
-    """Land messages as ``files`` parquet files ordered by time, so a stream reads them in turns.
-
-    Each file holds a contiguous time range (range partitioning on ``msg_ts``),
-    which keeps a file stream's micro-batches in arrival order.
-    """
-    (messages.repartitionByRange(files, "msg_ts", "kafka_partition", "kafka_offset")
-     .sortWithinPartitions("msg_ts", "kafka_partition", "kafka_offset")
-     .write.mode("errorifexists").parquet(target))
-    return target
