@@ -186,6 +186,23 @@ def stats_query(spark: SparkSession, model_topic: str, work: str,
                     "max_ms"))
 
 
+def watch_stats(spark: SparkSession, model_topic: str, work: str, keys: list[str] | None = None,
+                interval_s: float = 20.0, times: int | None = None):
+    """Report the keyed job's current-model statistics every ``interval_s`` seconds.
+
+    Yields one report DataFrame per round (``times`` rounds, or until stopped);
+    each round reads the state the job has committed so far, so the job is
+    neither stopped nor slowed.
+    """
+    import time as _time
+    done = 0
+    while times is None or done < times:
+        yield stats_query(spark, model_topic, work, keys)
+        done += 1
+        if times is None or done < times:
+            _time.sleep(interval_s)
+
+
 def resume_keyed_serving(spark: SparkSession, record_topic: str, model_topic: str,
                          field_map: dict[str, str], work: str, cut: float = 0.5) -> DataFrame:
     """Run the keyed job on both topics up to a cut time, stop, add the rest, restart.

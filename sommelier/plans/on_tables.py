@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from .. import tables
 from ..operators import admission, asof, bundles, catalog, kinds, messages, scoring, stats
 from ..session import scratch_path
-from ..sources import csv_lines, model_files, topics
+from ..sources import csv_lines, model_files, sinks, topics
 from . import ingest, jobs, serving
 
 
@@ -111,10 +111,16 @@ def message_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def result_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the records, write the result lines as text and the rows as a table, read back."""
     scored = serving.score_records(_t(spark, folder, "wine_records"), _t(spark, folder, "model_log"),
                                    tables.field_map(spark, folder), keep=("record_id",),
                                    served_only=True)
-    return serving.result_lines(scored)
+    work = scratch_path(spark, "result-sink")
+    lines = serving.result_lines(scored)
+    lines.write.mode("errorifexists").parquet(f"{work}/rows")
+    written = spark.read.parquet(f"{work}/rows")
+    sinks.write_lines(written, f"{work}/text")
+    return written
 
 
 def decode_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -223,7 +229,11 @@ def model_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def state_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.state_snapshot(_t(spark, folder, "wine_records"), _t(spark, folder, "model_log"))
+    """Write each key's current and pending model after all rows as a snapshot table."""
+    work = scratch_path(spark, "snapshot")
+    stats.state_snapshot(_t(spark, folder, "wine_records"), _t(spark, folder, "model_log")) \
+        .write.mode("errorifexists").parquet(work)
+    return spark.read.parquet(work)
 
 
 def key_coverage(spark: SparkSession, folder: str) -> DataFrame:
