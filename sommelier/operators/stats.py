@@ -49,16 +49,19 @@ def serving_stats(records: DataFrame, model_log: DataFrame,
 
 
 def running_stats(records: DataFrame, model_log: DataFrame,
-                  duration: Column | None = None) -> DataFrame:
+                  duration: Column | None = None, bucket_seconds: int = 60) -> DataFrame:
     """The per-version figures as they stand after each served record.
 
     A hot version must not be sorted in one task, so the running aggregate is
-    computed in two levels: per (version, hour) totals are combined into
-    prefixes over the hours (a small table), and each hour's rows are then
-    windowed on their own and offset by the prefix of the hours before.
+    computed in two levels: per (version, time bucket) totals are combined into
+    prefixes over the buckets (a small table), and each bucket's rows are then
+    windowed on their own and offset by the prefix of the buckets before.
+    Counts, sums, minima and maxima combine exactly this way.
     """
+    micros = F.unix_micros(F.col("ts").cast("timestamp"))
+    width = F.lit(int(bucket_seconds) * 1_000_000)
     served = served_rows(records, model_log, duration).withColumn(
-        "_bucket", F.date_trunc("hour", "ts"))
+        "_bucket", ((micros - F.pmod(micros, width)) / width).cast("long"))
     keys = ["data_type", "version"]
     buckets = (served.groupBy(*keys, "_bucket")
                .agg(F.count(F.lit(1)).alias("_n"), F.sum("duration_ms").alias("_s"),

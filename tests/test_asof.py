@@ -54,3 +54,19 @@ def test_serving_stats_equal_sql(spark, data_dir):
     running = stats.running_stats(records, log)
     last = running.groupBy("data_type", "version").agg({"usage": "max"}).collect()
     assert {(r[0], r[1], r[2]) for r in last} == {(r[0], r[1], r[2]) for r in want}
+
+
+def test_running_stats_equal_a_single_window(spark, data_dir):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    folder = f"{data_dir}/sf0.01"
+    records = tables.table(spark, folder, "wine_records")
+    log = tables.table(spark, folder, "model_log")
+    served = asof.asof_join_keyed(records, log).withColumn(
+        "d", (F.col("record_id") % 17).cast("double"))
+    w = Window.partitionBy("data_type", "version").orderBy("ts", "record_id").rowsBetween(
+        Window.unboundedPreceding, 0)
+    want = served.select("record_id", "data_type", "version", F.count(F.lit(1)).over(w),
+                         F.sum("d").over(w), F.min("d").over(w), F.max("d").over(w)).collect()
+    got = stats.running_stats(records, log).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
