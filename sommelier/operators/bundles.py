@@ -113,3 +113,68 @@ def bundle_signatures(model_log: DataFrame, model_files: DataFrame) -> DataFrame
                           F.explode_outer("_p.signatures").alias("s"))
             .select("version", "location", "path", "s.signature", "s.direction", "s.alias",
                     "s.tensor", "s.dtype", "s.shape", "error"))
+
+
+class BundleKind:
+    """Saved bundles opened under their first tag by a user-written ``open_bundle``.
+
+    ``open_bundle(saved_model, tag)`` receives the parsed ``SavedModel`` and the
+    tag of its first meta-graph and returns a scorer: a function from a pandas
+    batch of records to predictions (null where the scorer gives NaN). It raises
+    to reject a bundle.
+    """
+
+    family = "bundle"
+
+    def __init__(self, open_bundle):
+        self.open_bundle = open_bundle
+
+    def create(self, content: bytes):
+        model = protobuf.saved_model(content)
+        if not model.meta_graphs or not model.meta_graphs[0].meta_info_def.tags:
+            raise ValueError("bundle has no tagged meta-graph")
+        return self.open_bundle(model, model.meta_graphs[0].meta_info_def.tags[0])
+
+    def restore(self, content: bytes):
+        return self.create(content)
+
+    def score(self, model, frame):
+        import numpy as np
+        pred = np.asarray(model(frame), dtype=float)
+        return pred, np.isnan(pred)
+
+    def cleanup(self, model) -> None:
+        close = getattr(model, "close", None)
+        if close is not None:
+            close()
+
+
+def no_opener(saved_model, tag):
+    """The default opener: without a runtime that can open bundles, every bundle is rejected."""
+    raise RuntimeError(f"no opener for saved bundles (tag {tag!r}); pass one to score_bundle")
+
+
+def score_bundle(records: DataFrame, model_log: DataFrame, model_files: DataFrame,
+                 open_bundle=no_opener, strategy: str = "keyed") -> DataFrame:
+    """Serve records with saved bundles, each opened by ``open_bundle`` under its first tag.
+
+    Bundle updates (kind 1) are resolved to their model file; a bundle serves
+    when its file is a ``SavedModel`` with a tagged meta-graph and the opener
+    accepts it. Records are paired with the servable bundle in force for their
+    key by the as-of join. Output: record_id, data_type, version, family,
+    prediction, duration_ms for every served record.
+    """
+    from ..tables import FEATURES
+    from . import asof, kinds
+    updates = admission.distinct_versions(
+        model_log.filter(F.col("model_type") == 1).select("version", "data_type", "ts",
+                                                         "model_type", "location"))
+    resolved = admission.resolve_locations(updates, model_files).select("version", "content")
+    models = updates.join(resolved, "version").filter(F.col("content").isNotNull())
+    kind = {1: BundleKind(open_bundle)}
+    servable = kinds.admit_with(models.select("version", "data_type", "ts", "model_type", "content"),
+                                kind).filter("valid")
+    served = asof.join_intervals(records.select("record_id", "data_type", "ts", *FEATURES),
+                                 asof.intervals(servable), strategy=strategy)
+    return (kinds.score_with_kinds(served, servable, kind)
+            .select("record_id", "data_type", "version", "family", "prediction", "duration_ms"))

@@ -365,3 +365,9 @@ def score_tensor_graph(spark: SparkSession, folder: str) -> DataFrame:
 def version_drift(spark: SparkSession, folder: str) -> DataFrame:
     return serving.version_drift(_t(spark, folder, "wine_records"), _t(spark, folder, "model_log"),
                                  tables.field_map(spark, folder))
+
+
+def score_bundle(spark: SparkSession, folder: str) -> DataFrame:
+    """Serve records with saved bundles through the default opener (none here: no rows)."""
+    return bundles.score_bundle(_t(spark, folder, "wine_records"), _t(spark, folder, "model_log"),
+                                _t(spark, folder, "model_files"))

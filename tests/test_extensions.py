@@ -143,3 +143,29 @@ def test_mixed_scoring_serves_an_admitted_graph(spark):
     x = feats.astype(np.float32)
     want = np.argmax(1 / (1 + np.exp(-(np.maximum(x @ w1 + b1, 0) @ w2 + b2))), axis=1)
     assert got == {i: ("graph", float(want[i])) for i in range(6)}
+
+
+def first_signature_output(saved_model, tag):
+    """A made-up opener: predicts the number of outputs of the served signature."""
+    sig = saved_model.meta_graphs[0].signature_def["serving_default"]
+    count = float(len(sig.outputs))
+    return lambda frame: np.full(len(frame), count)
+
+
+def test_score_bundle_opens_under_first_tag(spark):
+    cols = ", ".join(f"{f} double" for f in FEATURES)
+    records = spark.createDataFrame(
+        [(1, "w", dt.datetime(2026, 3, 1, 1), *([1.0] * 11)),
+         (2, "w", dt.datetime(2026, 2, 1), *([1.0] * 11))],
+        f"record_id long, data_type string, ts timestamp, {cols}")
+    log = spark.createDataFrame(
+        [(7, "w", dt.datetime(2026, 3, 1), "b", "", 1, None, "/srv/b1")],
+        "version long, data_type string, ts timestamp, name string, description string, "
+        "model_type int, content binary, location string")
+    files = spark.createDataFrame(
+        [("file:/srv/b1/saved_model.pb", dt.datetime(2026, 3, 1), 1, saved_bundle())],
+        "path string, modification_time timestamp, length long, content binary")
+    got = [(r["record_id"], r["version"], r["family"], r["prediction"]) for r in
+           bundles.score_bundle(records, log, files, first_signature_output).collect()]
+    assert got == [(1, 7, "bundle", 2.0)]
+    assert bundles.score_bundle(records, log, files).count() == 0
