@@ -99,3 +99,17 @@ def test_redelivered_model_in_a_later_batch_is_not_staged_again(spark, trace):
     out = jobs.serve_keyed(spark, f"{work}/records/*", f"{work}/models/*", fmap, f"{work}/job")
     got = {r["record_id"]: r["version"] for r in out.collect()}
     assert got[40] == 7
+
+
+def test_broadcast_forms_follow_the_trace(spark, trace):
+    from sommelier.operators import asof
+    rec, log = trace
+    want = [(1, 6), (2, 1), (4, 1), (7, 4)]
+    got = sorted((r["record_id"], r["version"]) for r in asof.asof_join_broadcast(rec, log).collect())
+    assert got == want
+    work = scratch_path(spark, "trace-broadcast")
+    rec.write.parquet(f"{work}/records")
+    log.write.parquet(f"{work}/models")
+    out = jobs.serve_broadcast(spark, f"{work}/records", f"{work}/models", {"alcohol": "alcohol"},
+                               f"{work}/job")
+    assert sorted((r["record_id"], r["version"]) for r in out.collect()) == want
