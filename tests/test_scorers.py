@@ -147,3 +147,28 @@ def test_admission_refuses_entities_and_bad_links():
     assert admit(1, None, "/x")[0] is False
     assert admit(9, LINEAR, None)[0] is False
     assert admit(2, LINEAR, None) == (True, None)
+
+
+def brute_argmax(vec):
+    best = None
+    for i, v in enumerate(vec or []):
+        if v is None or v != v:
+            continue
+        if best is None or v > vec[best]:
+            best = i
+    return None if best is None else float(best)
+
+
+def test_argmax_class_equals_brute_force(spark):
+    from sommelier.operators import scoring
+    rng = np.random.default_rng(5)
+    pool = [0.0, -0.0, 1.0, 1.0, -1.0, float("nan"), None, float("inf"), 2.5]
+    rows = [(0, None), (1, [])]
+    for i in range(2, 400):
+        rows.append((i, [pool[k] for k in rng.integers(0, len(pool), rng.integers(1, 8))]))
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = {r["vec_id"]: r["class"] for r in scoring.argmax_class(df).collect()}
+    for vid, vec in rows:
+        assert got[vid] == brute_argmax(vec), (vid, vec)
+        assert batch.argmax_index([vec])[0] == brute_argmax(vec) or (
+            brute_argmax(vec) is None and np.isnan(batch.argmax_index([vec])[0]))
