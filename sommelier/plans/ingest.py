@@ -1,8 +1,10 @@
 """Landing the topics as tables, and publishing files to the topics.
 
-All writes overwrite a whole target folder with a result that depends only on
-the input, so a rerun or a restart after a partial run leaves the same tables
-and nothing written twice by the job itself.
+Each job owns the target folder it is given and writes its tables into
+subfolders it names (``records``, ``model_log``, ``topic``, ``quarantine``).
+A rerun replaces those subfolders, written by an earlier run of the same job,
+with a result that depends only on the input, so a rerun or a restart after a
+partial run leaves the same tables and nothing written twice by the job itself.
 """
 
 from __future__ import annotations
