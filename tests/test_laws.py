@@ -198,3 +198,27 @@ def test_report_shows_the_lifecycle_current_version(spark, inputs):
     current = rows(stats.model_lifecycle(records, log).filter("status = 'current'"),
                    "data_type", "version")
     assert rows(stats.stats_report(records, log), "data_type", "version") == current
+
+
+def test_ingestion_is_idempotent_on_rerun(spark, folder):
+    from sommelier.plans import ingest
+    target = scratch_path(spark, "ingest-twice")
+    msgs = tables.table(spark, folder, "model_messages")
+    first = rows(ingest.ingest_model_messages(spark, msgs, target), "version", "valid")
+    again = rows(ingest.ingest_model_messages(spark, msgs, target), "version", "valid")
+    assert first == again
+    assert len({r[0] for r in first}) == len(first)
+    quarantine = spark.read.parquet(f"{target}/quarantine")
+    assert quarantine.filter("stage = 'admission'").count() == sum(1 for r in first if not r[1])
+
+
+def test_statistics_are_reported_at_an_interval(spark, folder):
+    work = scratch_path(spark, "watch")
+    fmap = tables.field_map(spark, folder)
+    jobs.keyed_serving_job(spark, f"{folder}/record_messages.parquet",
+                           f"{folder}/model_messages.parquet", fmap, work)
+    reports = list(jobs.watch_stats(spark, f"{folder}/model_messages.parquet", work,
+                                    interval_s=0.0, times=2))
+    assert len(reports) == 2
+    assert rows(reports[0], "data_type", "model_offset") == rows(reports[1], "data_type", "model_offset")
+    assert reports[0].count() > 0
