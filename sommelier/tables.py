@@ -16,6 +16,11 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def field_map(spark: SparkSession, folder: str) -> dict[str, str]:
-    """The small, fixed map from names used inside models to record columns."""
+    """The map from names used inside models to record columns.
+
+    It has one entry per model field name (a unique column), bounded by the
+    names models may use for the record's columns, so it is read to the driver
+    and passed to the scorers in their closures.
+    """
     rows = table(spark, folder, "field_names").select("model_field", "record_field").collect()
     return {r["model_field"]: r["record_field"] for r in rows}
