@@ -10,8 +10,8 @@ so one job serves different kinds across keys and over time.
 Kinds run on the executors inside ``mapInArrow``: each Python worker keeps a
 small cache of live models, cleaning up the ones it evicts and, at the end of
 each partition, all of them. The admitted models reach the executors as a
-broadcast variable after a size check; above the limit the job refuses to
-broadcast and asks for the co-grouped path of ``scoring.score_versions``.
+broadcast variable after a size check; above the limit, records and models
+are co-grouped on (version, salt) as in ``scoring.score_versions``.
 """
 
 from __future__ import annotations
@@ -150,15 +150,38 @@ def score_with_kinds(served: DataFrame, models: DataFrame, kinds: dict[int, Mode
     their total size is checked before they are broadcast.
     """
     size = models.agg(F.coalesce(F.sum(F.length("content")), F.lit(0)).alias("b")).first()["b"]
+    extra = [T.StructField("family", T.StringType()), T.StructField("prediction", T.DoubleType()),
+             T.StructField("duration_ms", T.DoubleType())]
     if size > BROADCAST_MODEL_BYTES:
-        raise ValueError(f"admitted models hold {size} bytes, above the broadcast limit; "
-                         "use scoring.score_versions, which co-groups records and models")
+        from .scoring import cogroup_by_version
+
+        def score_group(recs: pd.DataFrame, table: dict) -> pd.DataFrame:
+            live = _LiveModels(kinds, table)
+            try:
+                fam = np.full(len(recs), None, dtype=object)
+                pred = pd.array([None] * len(recs), dtype="Float64")
+                dur = pd.array([None] * len(recs), dtype="Float64")
+                for v in pd.unique(recs["version"].dropna()):
+                    rows = np.flatnonzero((recs["version"] == v).to_numpy())
+                    kind, model = live.get(int(v))
+                    frame = recs.iloc[rows][list(FEATURES)].astype(float).reset_index(drop=True)
+                    started = time.perf_counter()
+                    p, nl = kind.score(model, frame)
+                    per = (time.perf_counter() - started) * 1000.0 / len(rows)
+                    vals = pd.array(np.asarray(p, dtype=float), dtype="Float64")
+                    vals[np.asarray(nl, dtype=bool)] = pd.NA
+                    fam[rows], pred[rows], dur[rows] = kind.family, vals, per
+                out = recs.copy()
+                out["family"], out["prediction"], out["duration_ms"] = fam, pred, dur
+                return out
+            finally:
+                live.close()
+
+        return cogroup_by_version(served, models, extra, score_group)
     table = {r["version"]: (r["model_type"], bytes(r["content"]))
              for r in models.select("version", "model_type", "content").collect()}
     shared = served.sparkSession.sparkContext.broadcast(table)
-    schema = T.StructType(served.schema.fields + [
-        T.StructField("family", T.StringType()), T.StructField("prediction", T.DoubleType()),
-        T.StructField("duration_ms", T.DoubleType())])
+    schema = T.StructType(served.schema.fields + extra)
     from pyspark.sql.pandas.types import to_arrow_schema
     arrow_schema = to_arrow_schema(schema)
     from .scoring import _frame

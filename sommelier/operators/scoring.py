@@ -336,17 +336,28 @@ def _score_broadcast(spark: SparkSession, served: DataFrame, models: DataFrame,
     return served.mapInArrow(run, schema)
 
 
-def _score_cogroup(served: DataFrame, models: DataFrame, field_map):
+def cogroup_by_version(served: DataFrame, models: DataFrame, extra: list, score_group,
+                       group_rows: int | None = None) -> DataFrame:
+    """Score rows with their version's model without broadcasting the models.
+
+    Each version's rows are split into salts sized from the version's row
+    count, so no group holds more than ``group_rows`` rows however hot the
+    version is; the version's model row (``version``, ``model_type``,
+    ``content``) is copied once per salt. ``score_group(records, table)``
+    returns ``extra`` columns for a pandas group, where ``table`` maps versions
+    to (model_type, content).
+    """
+    group_rows = group_rows or GROUP_ROWS
     counts = (served.filter(F.col("version").isNotNull()).groupBy("version")
-              .agg(F.ceil(F.count(F.lit(1)) / F.lit(GROUP_ROWS)).cast("int").alias("_salts")))
+              .agg(F.ceil(F.count(F.lit(1)) / F.lit(group_rows)).cast("int").alias("_salts")))
     keyed = (served.join(counts, "version", "left")
              .withColumn("_salt", F.pmod(F.xxhash64(*served.columns),
                                          F.coalesce(F.col("_salts"), F.lit(1))).cast("int"))
              .drop("_salts"))
-    salted = (models.join(counts, "version")
+    salted = (models.select("version", "model_type", "content").join(counts, "version")
               .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
               .drop("_salts"))
-    schema = T.StructType(served.schema.fields + SCORED_FIELDS)
+    schema = T.StructType(served.schema.fields + list(extra))
     names = served.columns
 
     def run(recs: pd.DataFrame, mods: pd.DataFrame) -> pd.DataFrame:
@@ -355,6 +366,15 @@ def _score_cogroup(served: DataFrame, models: DataFrame, field_map):
             return pd.DataFrame(columns=schema.names)
         table = {int(v): (int(t), bytes(c)) for v, t, c in
                  zip(mods["version"], mods["model_type"], mods["content"])}
+        return score_group(recs, table)
+
+    return (keyed.groupBy("version", "_salt")
+            .cogroup(salted.groupBy("version", "_salt"))
+            .applyInPandas(run, schema))
+
+
+def _score_cogroup(served: DataFrame, models: DataFrame, field_map):
+    def score_group(recs: pd.DataFrame, table: dict) -> pd.DataFrame:
         versions = recs["version"].to_numpy()
         has = ~pd.isna(recs["version"]).to_numpy()
         fam = np.full(len(recs), None, dtype=object)
@@ -375,9 +395,7 @@ def _score_cogroup(served: DataFrame, models: DataFrame, field_map):
         out["family"], out["label"], out["prediction"], out["duration_ms"] = fam, lab, pred, dur
         return out
 
-    return (keyed.groupBy("version", "_salt")
-            .cogroup(salted.groupBy("version", "_salt"))
-            .applyInPandas(run, schema))
+    return cogroup_by_version(served, models, SCORED_FIELDS, score_group)
 
 
 def score_mixed_models(records: DataFrame, model_log: DataFrame, field_map: dict[str, str],

@@ -169,3 +169,20 @@ def test_score_bundle_opens_under_first_tag(spark):
            bundles.score_bundle(records, log, files, first_signature_output).collect()]
     assert got == [(1, 7, "bundle", 2.0)]
     assert bundles.score_bundle(records, log, files).count() == 0
+
+
+def test_user_kinds_without_broadcast_give_the_same_rows(spark, monkeypatch):
+    cols = ", ".join(f"{f} double" for f in FEATURES)
+    records = spark.createDataFrame(
+        [(i, "a", dt.datetime(2026, 3, 1, 0, 0, s), *([1.0] * 11)) for i, s in
+         ((1, 1), (2, 5), (3, 9), (4, 9))], f"record_id long, data_type string, ts timestamp, {cols}")
+    log = spark.createDataFrame(
+        [(10, "a", dt.datetime(2026, 3, 1, 0, 0, 2), 5, b"1.5"),
+         (12, "a", dt.datetime(2026, 3, 1, 0, 0, 8), 5, b"2.5")],
+        "version long, data_type string, ts timestamp, model_type int, content binary")
+    want = sorted((r["record_id"], r["version"], r["prediction"]) for r in
+                  kinds.score_custom_model(records, log, {5: ConstantKind()}).collect())
+    monkeypatch.setattr(kinds, "BROADCAST_MODEL_BYTES", 0)
+    got = sorted((r["record_id"], r["version"], r["prediction"]) for r in
+                 kinds.score_custom_model(records, log, {5: ConstantKind()}).collect())
+    assert got == want == [(2, 10, 1.5), (3, 12, 2.5), (4, 12, 2.5)]
