@@ -252,7 +252,7 @@ def score_tensor_graph(records: DataFrame, model_log: DataFrame) -> DataFrame:
     on_graph = served.join(graphs.select("version"), "version", "left_semi")
     table_size = graphs.agg(F.coalesce(F.sum(F.length("content")), F.lit(0))).first()[0]
     if table_size > BROADCAST_MODEL_BYTES:
-        raise ValueError("frozen graphs above the broadcast limit")
+        return _graphs_cogrouped(on_graph, graphs)
     table = {r["version"]: bytes(r["content"]) for r in graphs.collect()}
     shared = records.sparkSession.sparkContext.broadcast(table)
     schema = T.StructType([T.StructField("record_id", T.LongType()),
@@ -283,3 +283,36 @@ def score_tensor_graph(records: DataFrame, model_log: DataFrame) -> DataFrame:
                 names=["record_id", "version", "outputs", "class"])
 
     return on_graph.select("record_id", "version", *FEATURES).mapInArrow(run, schema)
+
+
+def _graph_outputs(scorer, tensor: np.ndarray) -> list:
+    out = scorer(tensor)
+    if out is None:
+        return [None] * len(tensor)
+    return [[float(x) for x in np.ravel(o)] for o in out]
+
+
+def _graphs_cogrouped(on_graph: DataFrame, graphs: DataFrame) -> DataFrame:
+    """The graph outputs with records and graphs co-grouped on (version, salt)."""
+    from .scoring import cogroup_by_version
+    extra = [T.StructField("outputs", T.ArrayType(T.FloatType())),
+             T.StructField("class", T.DoubleType())]
+
+    def score_group(recs: pd.DataFrame, table: dict) -> pd.DataFrame:
+        outs: list = [None] * len(recs)
+        for v in pd.unique(recs["version"].dropna()):
+            rows = np.flatnonzero((recs["version"] == v).to_numpy())
+            scorer = graph.DenseGraph(graph.check(table[int(v)][1]))
+            tensor = recs.iloc[rows][list(FEATURES)].to_numpy(dtype=np.float32)
+            for i, o in zip(rows, _graph_outputs(scorer, tensor)):
+                outs[i] = o
+        out = recs.copy()
+        cls = batch.argmax_index(outs)
+        out["outputs"] = outs
+        out["class"] = pd.array(np.where(np.isnan(cls), np.nan, cls), dtype="Float64")
+        return out
+
+    models = graphs.withColumn("model_type", F.lit(0))
+    served = on_graph.select("record_id", "version", *FEATURES)
+    return (cogroup_by_version(served, models, extra, score_group)
+            .select("record_id", "version", "outputs", "class"))

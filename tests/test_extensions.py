@@ -186,3 +186,24 @@ def test_user_kinds_without_broadcast_give_the_same_rows(spark, monkeypatch):
     got = sorted((r["record_id"], r["version"], r["prediction"]) for r in
                  kinds.score_custom_model(records, log, {5: ConstantKind()}).collect())
     assert got == want == [(2, 10, 1.5), (3, 12, 2.5), (4, 12, 2.5)]
+
+
+def test_graph_outputs_without_broadcast_match(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    w1, b1 = rng.normal(size=(11, 4)).astype(np.float32), rng.normal(size=4).astype(np.float32)
+    w2, b2 = rng.normal(size=(4, 3)).astype(np.float32), rng.normal(size=3).astype(np.float32)
+    cols = ", ".join(f"{f} double" for f in FEATURES)
+    feats = rng.normal(size=(5, 11))
+    records = spark.createDataFrame(
+        [(i, "g", dt.datetime(2026, 3, 1, 1), *map(float, feats[i])) for i in range(5)],
+        f"record_id long, data_type string, ts timestamp, {cols}")
+    log = spark.createDataFrame(
+        [(1, "g", dt.datetime(2026, 3, 1), "graph", "", 0, dense_graph(w1, b1, w2, b2), None)],
+        "version long, data_type string, ts timestamp, name string, description string, "
+        "model_type int, content binary, location string")
+    want = sorted((r["record_id"], r["class"], tuple(r["outputs"])) for r in
+                  kinds.score_tensor_graph(records, log).collect())
+    monkeypatch.setattr(kinds, "BROADCAST_MODEL_BYTES", 0)
+    got = sorted((r["record_id"], r["class"], tuple(r["outputs"])) for r in
+                 kinds.score_tensor_graph(records, log).collect())
+    assert got == want and len(got) == 5
