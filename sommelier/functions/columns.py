@@ -128,36 +128,6 @@ def leaf_probabilities(tree: pmml.Tree) -> list[list[float | None]]:
     return table
 
 
-def tree_regression(tree: pmml.Tree, x: dict[str, Column]) -> Column:
-    """The reached leaf's score as a double."""
-    scores = [pmml_float(leaf.score) for leaf in leaves(tree.root)]
-    return _pick(scores, leaf_index(tree, x), "double")
-
-
-def tree_label(tree: pmml.Tree, x: dict[str, Column]) -> Column:
-    """The reached leaf's score attribute as text."""
-    return _pick([leaf.score for leaf in leaves(tree.root)], leaf_index(tree, x), "string")
-
-
-def tree_probabilities(tree: pmml.Tree, x: dict[str, Column]) -> list[Column]:
-    """One probability Column per declared class for the reached leaf."""
-    idx = leaf_index(tree, x)
-    return [_pick(row, idx, "double") for row in leaf_probabilities(tree)]
-
-
-def forest_probabilities(forest: pmml.Forest, x: dict[str, Column]) -> list[Column]:
-    """Mean over trees of each class probability, trees added in document order."""
-    per_tree = [tree_probabilities(t, x) for t in forest.trees]
-    n = float(len(per_tree))
-    out = []
-    for k in range(len(forest.classes)):
-        acc = per_tree[0][k]
-        for probs in per_tree[1:]:
-            acc = acc + probs[k]
-        out.append(acc / F.lit(n))
-    return out
-
-
 def argmax_label(classes, probs: list[Column]) -> Column:
     """The class of the largest probability; the first declared wins a tie."""
     top = F.greatest(*probs) if len(probs) > 1 else probs[0]
@@ -168,10 +138,6 @@ def argmax_label(classes, probs: list[Column]) -> Column:
                   F.lit(None).cast("string")).otherwise(expr)
 
 
-def forest_label(forest: pmml.Forest, x: dict[str, Column]) -> Column:
-    return argmax_label(forest.classes, forest_probabilities(forest, x))
-
-
 def pmml_float(text: str | None) -> float | None:
     try:
         return float(text)

@@ -21,12 +21,6 @@ from ..tables import FEATURES
 from .keyed import MODEL, RECORD
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def make_batch_writer(spark: SparkSession, field_map: dict[str, str], history: str, output: str):
     """The ``foreachBatch`` function of the broadcast job."""
 
