@@ -222,3 +222,19 @@ def test_statistics_are_reported_at_an_interval(spark, folder):
     assert len(reports) == 2
     assert rows(reports[0], "data_type", "model_offset") == rows(reports[1], "data_type", "model_offset")
     assert reports[0].count() > 0
+
+
+def test_set_aside_and_passed_messages_add_up(spark, folder):
+    rec = tables.table(spark, folder, "record_messages")
+    mod = tables.table(spark, folder, "model_messages")
+    bad = messages.split_bad_messages(rec, mod)
+    summary = {r["stage"]: (r["rejected"], r["total"]) for r in
+               messages.reject_summary(rec, mod).collect()}
+    for stage, table in (("records", rec), ("models", mod)):
+        listed = bad.filter(F.col("stage") == stage).count()
+        decode = messages.decode_records if stage == "records" else messages.decode_models
+        passed = decode(table.select(*messages.MESSAGE_KEYS, "value")).filter("ok").count()
+        assert listed + passed == table.count()
+        assert summary[stage] == (listed, table.count())
+    admitted = summary["admission"]
+    assert 0 <= admitted[0] <= admitted[1]
