@@ -238,3 +238,18 @@ def test_set_aside_and_passed_messages_add_up(spark, folder):
         assert summary[stage] == (listed, table.count())
     admitted = summary["admission"]
     assert 0 <= admitted[0] <= admitted[1]
+
+
+def test_lifecycle_and_snapshot_laws(spark, inputs):
+    records, log, _ = inputs
+    lc = stats.model_lifecycle(records, log)
+    per_key = lc.groupBy("data_type").agg(
+        F.count(F.when(F.col("status") == "current", 1)).alias("cur"),
+        F.count(F.when(F.col("status") == "pending", 1)).alias("pend"),
+        F.count(F.when(F.col("status") != "rejected", 1)).alias("admitted")).collect()
+    for r in per_key:
+        assert r["cur"] <= 1 and r["pend"] <= 1
+    snap = {r["data_type"] for r in stats.state_snapshot(records, log).collect()}
+    assert snap == {r["data_type"] for r in per_key if r["admitted"] > 0}
+    served = lc.filter(F.col("first_served").isNotNull())
+    assert served.filter(~F.col("status").isin("current", "retired")).count() == 0
