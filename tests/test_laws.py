@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sommelier import tables
-from sommelier.operators import catalog, messages, scoring, stats
+from sommelier.operators import admission, catalog, messages, scoring, stats
 from sommelier.plans import jobs, on_tables, serving
 from sommelier.session import scratch_path
 
@@ -253,3 +253,17 @@ def test_lifecycle_and_snapshot_laws(spark, inputs):
     assert snap == {r["data_type"] for r in per_key if r["admitted"] > 0}
     served = lc.filter(F.col("first_served").isNotNull())
     assert served.filter(~F.col("status").isin("current", "retired")).count() == 0
+
+
+def test_latest_admitted_models_equal_a_brute_force_pick(spark, inputs):
+    records, log, _ = inputs
+    valid = {r["version"] for r in admission.admit_models(log).filter("valid").collect()}
+    best = {}
+    for r in log.dropDuplicates(["version"]).collect():
+        if r["version"] in valid:
+            key = (r["ts"], r["version"])
+            if r["data_type"] not in best or key > best[r["data_type"]]:
+                best[r["data_type"]] = key
+    got = {r["data_type"]: (r["ts"], r["version"]) for r in
+           catalog.latest_admitted_models(log).collect()}
+    assert got == best
