@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import functools
+import os
+import shutil
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,16 +45,49 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Streaming checkpoints, lineage cuts and job tables go below it, so they
-    survive the loss of any executor. Raises when the setting is missing.
+    survive the loss of any executor. A single-machine session (``local``
+    master) without the setting gets a fresh folder of its own, recorded in
+    the session; on a cluster a missing setting is an error, since no
+    machine-local folder is shared.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="sommelier-ckpt-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
     return root.rstrip("/")
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the Python workers once per Spark context.
+
+    Scorers and stateful functions run in Python workers, which import the
+    package; a zip of it is added to the context like ``--py-files`` would.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_sommelier_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    scratch = tempfile.mkdtemp(prefix="sommelier-pkg-")
+    archive = shutil.make_archive(os.path.join(scratch, "sommelier"), "zip",
+                                  os.path.dirname(package_dir), os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    sc._sommelier_shipped = True
+
+
+def prepared(job):
+    """Decorate a job of (spark, folder): apply the runtime settings and ship the package first."""
+    @functools.wraps(job)
+    def run(spark: SparkSession, folder: str):
+        apply_runtime_conf(spark)
+        ship_package(spark)
+        return job(spark, folder)
+    return run
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the checkpoint root for one run of ``name``."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
