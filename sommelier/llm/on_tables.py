@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sommelier.llm import token_counts
+from sommelier.llm import mixing, token_counts, token_files
+from sommelier.session import scratch_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,3 +25,20 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     counted = token_counts.count_tokens(_table(spark, folder, "documents"),
                                         tokenizer_file("piece_bpe_32k.model"))
     return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document go into a corpus mixed to the sources' weights."""
+    return mixing.mix_documents(_table(spark, folder, "documents"))
+
+
+def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every document's token ids to a token file; position, length and checksum as read back."""
+    return _write_and_index(_table(spark, folder, "documents"))
+
+
+def _write_and_index(docs: DataFrame) -> DataFrame:
+    path = scratch_path(docs.sparkSession, "token-file")
+    token_files.write_tokens(docs, path, tokenizer_file("byte_bpe_50k.json"))
+    return (token_files.read_tokens(docs.sparkSession, path)
+            .select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")))
