@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sommelier.llm import mixing, token_counts, token_files
+from sommelier.llm import chat_templates, mixing, token_counts, token_files
 from sommelier.session import scratch_path
 
 
@@ -42,3 +42,19 @@ def _write_and_index(docs: DataFrame) -> DataFrame:
     token_files.write_tokens(docs, path, tokenizer_file("byte_bpe_50k.json"))
     return (token_files.read_tokens(docs.sparkSession, path)
             .select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")))
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations for training and describe, from the output alone, what it holds.
+
+    Per conversation: turns, the digest of their roles and texts, length and
+    digest of what the loss mask covers, and the length of the formatted text.
+    """
+    back = chat_templates.read_conversations(chat_templates.format_conversations(conversations))
+    lines = F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n")))
+    return back.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.char_length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        F.char_length("formatted").cast("long").alias("formatted_chars"))
