@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sommelier.llm import chat_templates, mixing, token_counts, token_files
+from sommelier.llm import chat_templates, mixing, quality, token_counts, token_files, toxicity
+from sommelier.llm.labelled import held_out
 from sommelier.session import scratch_path
 
 
@@ -58,3 +59,17 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
         F.char_length("loss_text").cast("long").alias("loss_chars"),
         F.sha2("loss_text", 256).alias("loss_sha256"),
         F.char_length("formatted").cast("long").alias("formatted_chars"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labels that are not held out."""
+    docs = _table(spark, folder, "documents")
+    scored = toxicity.score(docs, toxicity.fit(docs, _table(spark, folder, "labels")))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality, learned from the labels that are not held out."""
+    docs = _table(spark, folder, "documents")
+    scored = quality.score(docs, quality.fit(docs, _table(spark, folder, "labels")))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
