@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sommelier.llm import chat_templates, mixing, quality, token_counts, token_files, toxicity
+from sommelier.llm import chat_templates, mixing, near_duplicates, quality, token_counts, token_files, toxicity
 from sommelier.llm.labelled import held_out
 from sommelier.session import scratch_path
 
@@ -73,3 +73,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     scored = quality.score(docs, quality.fit(docs, _table(spark, folder, "labels")))
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate component of every document, by sets of two-word shingles."""
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"), width=2)
