@@ -7,7 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sommelier.llm import chat_templates, mixing, near_duplicates, quality, token_counts, token_files, toxicity
+from sommelier.llm import (
+    chat_templates,
+    decontamination,
+    mixing,
+    near_duplicates,
+    quality,
+    token_counts,
+    token_files,
+    toxicity,
+)
 from sommelier.llm.labelled import held_out
 from sommelier.session import scratch_path
 
@@ -35,10 +44,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     """Write every document's token ids to a token file; position, length and checksum as read back."""
-    return _write_and_index(_table(spark, folder, "documents"))
+    return write_and_index(_table(spark, folder, "documents"))
 
 
-def _write_and_index(docs: DataFrame) -> DataFrame:
+def write_and_index(docs: DataFrame) -> DataFrame:
+    """Write documents to a new token file below the checkpoint folder and describe what it holds."""
     path = scratch_path(docs.sparkSession, "token-file")
     token_files.write_tokens(docs, path, tokenizer_file("byte_bpe_50k.json"))
     return (token_files.read_tokens(docs.sparkSession, path)
@@ -78,3 +88,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate component of every document, by sets of two-word shingles."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"), width=2)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that hold a benchmark question, exactly or with other values, and which one."""
+    return decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
