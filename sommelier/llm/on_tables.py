@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sommelier.llm import (
@@ -17,6 +17,7 @@ from sommelier.llm import (
     token_files,
     toxicity,
 )
+from sommelier.llm import personal_data as finder
 from sommelier.llm.labelled import held_out
 from sommelier.session import scratch_path
 
@@ -93,3 +94,21 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that hold a benchmark question, exactly or with other values, and which one."""
     return decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """What personal data every document holds, and where."""
+    return personal_data_digests(_table(spark, folder, "documents"))
+
+
+def personal_data_digests(docs: DataFrame) -> DataFrame:
+    """Counts by kind, a digest of the checked spans, and all spans as ``kind:start:end``."""
+    def listed(spans) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("checked", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return finder.find_personal_data(docs).select(
+        "doc_id", *map(count, finder.KINDS), F.sha2(listed("checked"), 256).alias("base_sha256"),
+        listed(F.sort_array(F.concat("checked", "added"))).alias("spans"))
