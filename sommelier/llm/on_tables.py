@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sommelier.llm import (
     chat_templates,
     decontamination,
+    embedding_duplicates,
     mixing,
     near_duplicates,
     quality,
@@ -112,3 +113,8 @@ def personal_data_digests(docs: DataFrame) -> DataFrame:
     return finder.find_personal_data(docs).select(
         "doc_id", *map(count, finder.KINDS), F.sha2(listed("checked"), 256).alias("base_sha256"),
         listed(F.sort_array(F.concat("checked", "added"))).alias("spans"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and components of all embeddings at a cosine of 0.95 or more."""
+    return embedding_duplicates.near_duplicate_vectors(_table(spark, folder, "embeddings"))
