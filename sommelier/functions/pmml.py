@@ -200,6 +200,8 @@ class Network:
 
 Model = Linear | Glm | Tree | Forest | Network
 
+NAMESPACE = "http://www.dmg.org/PMML-4_3"
+
 _OPERATORS = {"lessOrEqual", "greaterThan", "lessThan", "greaterOrEqual", "equal", "notEqual"}
 
 
@@ -211,6 +213,8 @@ def _num(value, what: str) -> float:
 
 
 def _linear(model, inputs) -> Linear:
+    if model.get("functionName") == "classification":
+        raise PmmlError("regression models for classification are not supported")
     table = _child(model, "RegressionTable")
     if table is None:
         raise PmmlError("RegressionModel without RegressionTable")
@@ -276,6 +280,8 @@ def _tree(model, inputs, classes) -> Tree:
 
 
 def _forest(model, inputs, classes) -> Forest:
+    if model.get("functionName") != "classification":
+        raise PmmlError("only forests of classification trees are supported")
     seg = _child(model, "Segmentation")
     if seg is None:
         raise PmmlError("MiningModel without Segmentation")
@@ -363,6 +369,10 @@ def load(content: bytes | None) -> Loaded:
     root = parse_xml(content)
     if _local(root.tag) != "PMML":
         raise PmmlError(f"root element is {_local(root.tag)!r}, not PMML")
+    if root.tag != f"{{{NAMESPACE}}}PMML" or root.get("version") != "4.3":
+        raise PmmlError("not a PMML 4.3 document")
+    if any(_local(e.tag) in ("LocalTransformations", "TransformationDictionary") and len(e) for e in root.iter()):
+        raise PmmlError("derived fields are not supported")
     info = doc_info(root)
     if info.family not in SERVED_FAMILIES:
         raise PmmlError(f"model kind {info.family} is not supported")

@@ -155,25 +155,21 @@ def score_with_kinds(served: DataFrame, models: DataFrame, kinds: dict[int, Mode
     if size > BROADCAST_MODEL_BYTES:
         from .scoring import cogroup_by_version
 
-        def score_group(recs: pd.DataFrame, table: dict) -> pd.DataFrame:
+        def score_group(recs: pd.DataFrame, versions: np.ndarray, table: dict) -> list[pa.Array]:
             live = _LiveModels(kinds, table)
             try:
                 fam = np.full(len(recs), None, dtype=object)
-                pred = pd.array([None] * len(recs), dtype="Float64")
-                dur = pd.array([None] * len(recs), dtype="Float64")
-                for v in pd.unique(recs["version"].dropna()):
-                    rows = np.flatnonzero((recs["version"] == v).to_numpy())
+                pred, null, dur = np.full(len(recs), np.nan), np.ones(len(recs), dtype=bool), np.zeros(len(recs))
+                for v in pd.unique(versions):
+                    rows = np.flatnonzero(versions == v)
                     kind, model = live.get(int(v))
                     frame = recs.iloc[rows][list(FEATURES)].astype(float).reset_index(drop=True)
                     started = time.perf_counter()
                     p, nl = kind.score(model, frame)
                     per = (time.perf_counter() - started) * 1000.0 / len(rows)
-                    vals = pd.array(np.asarray(p, dtype=float), dtype="Float64")
-                    vals[np.asarray(nl, dtype=bool)] = pd.NA
-                    fam[rows], pred[rows], dur[rows] = kind.family, vals, per
-                out = recs.copy()
-                out["family"], out["prediction"], out["duration_ms"] = fam, pred, dur
-                return out
+                    fam[rows], pred[rows], null[rows], dur[rows] = kind.family, p, nl, per
+                return [pa.array(list(fam), pa.string()), pa.array(pred, pa.float64(), mask=null),
+                        pa.array(dur, pa.float64())]
             finally:
                 live.close()
 
@@ -298,19 +294,16 @@ def _graphs_cogrouped(on_graph: DataFrame, graphs: DataFrame) -> DataFrame:
     extra = [T.StructField("outputs", T.ArrayType(T.FloatType())),
              T.StructField("class", T.DoubleType())]
 
-    def score_group(recs: pd.DataFrame, table: dict) -> pd.DataFrame:
+    def score_group(recs: pd.DataFrame, versions: np.ndarray, table: dict) -> list[pa.Array]:
         outs: list = [None] * len(recs)
-        for v in pd.unique(recs["version"].dropna()):
-            rows = np.flatnonzero((recs["version"] == v).to_numpy())
+        for v in pd.unique(versions):
+            rows = np.flatnonzero(versions == v)
             scorer = graph.DenseGraph(graph.check(table[int(v)][1]))
             tensor = recs.iloc[rows][list(FEATURES)].to_numpy(dtype=np.float32)
             for i, o in zip(rows, _graph_outputs(scorer, tensor)):
                 outs[i] = o
-        out = recs.copy()
-        cls = batch.argmax_index(outs)
-        out["outputs"] = outs
-        out["class"] = pd.array(np.where(np.isnan(cls), np.nan, cls), dtype="Float64")
-        return out
+        classes = batch.argmax_index(outs)
+        return [pa.array(outs, pa.list_(pa.float32())), pa.array(classes, pa.float64(), mask=np.isnan(classes))]
 
     models = graphs.withColumn("model_type", F.lit(0))
     served = on_graph.select("record_id", "version", *FEATURES)

@@ -153,10 +153,10 @@ def class_probabilities(records: DataFrame, model_log: DataFrame, field_map: dic
         arr = F.col("probs")
     classes_col = F.array(*[F.lit(c) for c in classes])
     return (probs
-            .select("record_id", F.posexplode(F.arrays_zip(classes_col.alias("c"), arr.alias("p"))))
-            .select("record_id", F.lit(v).cast("bigint").alias("version"),
-                    F.col("col.c").alias("class"), (F.col("pos") + 1).cast("int").alias("position"),
-                    F.col("col.p").alias("probability")))
+            .select("record_id", arr.alias("probs"), F.posexplode(classes_col).alias("pos", "class"))
+            .select("record_id", F.lit(v).cast("bigint").alias("version"), "class",
+                    (F.col("pos") + 1).cast("int").alias("position"),
+                    F.get("probs", F.col("pos")).alias("probability")))
 
 
 def _first_classifier(model_log: DataFrame):
@@ -343,12 +343,15 @@ def cogroup_by_version(served: DataFrame, models: DataFrame, extra: list, score_
     Each version's rows are split into salts sized from the version's row
     count, so no group holds more than ``group_rows`` rows however hot the
     version is; the version's model row (``version``, ``model_type``,
-    ``content``) is copied once per salt. ``score_group(records, table)``
-    returns ``extra`` columns for a pandas group, where ``table`` maps versions
-    to (model_type, content).
+    ``content``) is copied once per salt. ``score_group(records, versions,
+    table)`` returns the ``extra`` columns for the numeric columns of a group,
+    where ``table`` maps versions to (model_type, content). Rows without a version are not grouped and get nulls.
     """
     group_rows = group_rows or GROUP_ROWS
-    counts = (served.filter(F.col("version").isNotNull()).groupBy("version")
+    unserved = served.filter(F.col("version").isNull()).select(
+        "*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra])
+    served = served.filter(F.col("version").isNotNull())
+    counts = (served.groupBy("version")
               .agg(F.ceil(F.count(F.lit(1)) / F.lit(group_rows)).cast("int").alias("_salts")))
     keyed = (served.join(counts, "version", "left")
              .withColumn("_salt", F.pmod(F.xxhash64(*served.columns),
@@ -360,40 +363,26 @@ def cogroup_by_version(served: DataFrame, models: DataFrame, extra: list, score_
     schema = T.StructType(served.schema.fields + list(extra))
     names = served.columns
 
-    def run(recs: pd.DataFrame, mods: pd.DataFrame) -> pd.DataFrame:
-        recs = recs[names].reset_index(drop=True)
-        if len(recs) == 0:
-            return pd.DataFrame(columns=schema.names)
-        table = {int(v): (int(t), bytes(c)) for v, t, c in
-                 zip(mods["version"], mods["model_type"], mods["content"])}
-        return score_group(recs, table)
+    arrow_schema = _arrow(schema)
+
+    def run(recs: pa.Table, mods: pa.Table) -> pa.Table:
+        if recs.num_rows == 0:
+            return arrow_schema.empty_table()
+        recs = recs.select(names)
+        table = {m["version"]: (m["model_type"], m["content"]) for m in mods.to_pylist()}
+        extra_columns = score_group(_frame(recs), recs.column("version").to_numpy(), table)
+        return pa.Table.from_arrays([*recs.columns, *extra_columns], schema=arrow_schema)
 
     return (keyed.groupBy("version", "_salt")
             .cogroup(salted.groupBy("version", "_salt"))
-            .applyInPandas(run, schema))
+            .applyInArrow(run, schema).unionByName(unserved))
 
 
 def _score_cogroup(served: DataFrame, models: DataFrame, field_map):
-    def score_group(recs: pd.DataFrame, table: dict) -> pd.DataFrame:
-        versions = recs["version"].to_numpy()
-        has = ~pd.isna(recs["version"]).to_numpy()
-        fam = np.full(len(recs), None, dtype=object)
-        lab = np.full(len(recs), None, dtype=object)
-        pred = pd.array([None] * len(recs), dtype="Float64")
-        dur = pd.array([None] * len(recs), dtype="Float64")
-        if has.any() and table:
-            rows = np.flatnonzero(has)
-            feats = recs.iloc[rows][list(FEATURES)].astype(float).reset_index(drop=True)
-            f, lb, p, nl, du = _score_batch(feats, versions[rows].astype(np.int64),
-                                            table.__getitem__, field_map)
-            fam[rows], lab[rows] = f, lb
-            vals = pd.array(p, dtype="Float64")
-            vals[nl] = pd.NA
-            pred[rows] = vals
-            dur[rows] = pd.array(du, dtype="Float64")
-        out = recs.copy()
-        out["family"], out["label"], out["prediction"], out["duration_ms"] = fam, lab, pred, dur
-        return out
+    def score_group(recs: pd.DataFrame, versions: np.ndarray, table: dict) -> list[pa.Array]:
+        fam, lab, pred, null, dur = _score_batch(recs, versions, table.__getitem__, field_map)
+        return [pa.array(list(fam), pa.string()), pa.array(list(lab), pa.string()),
+                pa.array(pred, pa.float64(), mask=null), pa.array(dur, pa.float64())]
 
     return cogroup_by_version(served, models, SCORED_FIELDS, score_group)
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from ..tables import FEATURES
 
-NUMBER = r"^[+-]?([0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|NaN|Infinity)$"
-EDGES = r"^[\x00-\x20]+|[\x00-\x20]+$"
+NUMBER = r"^[+-]?([0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|NaN|Infinity)\z"
+EDGES = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 # DuckDB statement of scan_records_csv (good lines) over a table or view named record_lines.
@@ -69,7 +69,7 @@ def scan_records_csv(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     tagged = parsed.withColumn("_reason", reason)
     good = tagged.filter(F.col("_reason").isNull()).select(
         "path", "line_no", F.lit("wine").alias("data_type"),
-        *[c.cast("double").alias(name) for c, name in zip(first, FEATURES)])
+        *[c.try_cast("double").alias(name) for c, name in zip(first, FEATURES)])
     bad = tagged.filter(F.col("_reason").isNotNull()).select(
         "path", "line_no", "line", F.col("_reason").alias("reason"))
     return good, bad

@@ -6,8 +6,9 @@ Per key the state holds the current model, the pending model (each as kind,
 version, time and bytes) and the current model's statistics. Within a
 micro-batch a key's rows are ordered by time, models before records at equal
 times, then by sequence. An admitted model becomes pending and replaces any
-pending one; the key's next record promotes it, which restarts the statistics,
-and every record is scored by the current model.
+pending one, unless it is older than the pending or the current one, by time and
+then version: messages may arrive late or again. The key's next record promotes
+it, which restarts the statistics, and every record is scored by the current model.
 
 Work inside a key is vectorised: records between two model updates form one
 segment, scored as a NumPy batch by one model; only the model updates are
@@ -56,12 +57,8 @@ STATE = T.StructType([
     T.StructField("pend_content", T.BinaryType()), T.StructField("pend_since_us", T.LongType()),
     T.StructField("usage", T.LongType()), T.StructField("total_ms", T.DoubleType()),
     T.StructField("min_ms", T.DoubleType()), T.StructField("max_ms", T.DoubleType()),
-    T.StructField("seen", T.ArrayType(T.LongType())),
 ])
 
-# Versions a key remembers, so that a model message delivered again is not staged twice.
-SEEN_VERSIONS = 64
-
 OUTPUT = T.StructType([
     T.StructField("id_a", T.LongType()), T.StructField("id_b", T.LongType()),
     T.StructField("data_type", T.StringType()), T.StructField("ts", T.TimestampType()),
@@ -99,7 +96,7 @@ def seed_rows(snapshot: DataFrame, model_log: DataFrame, cutoff) -> DataFrame:
 
     A seed row sorts before every other row of its key and carries the current
     model (kind, version, bytes), the pending version and the usage so far; the
-    pending model's bytes follow as an ordinary model row at the cut-off time.
+    pending model's bytes follow as an ordinary model row at the time it was received.
     """
     ml = admission.distinct_versions(model_log).select("version", "model_type", "content", "ts")
     cur = snapshot.join(ml.withColumnRenamed("version", "current_version"), "current_version", "left")
@@ -114,7 +111,7 @@ def seed_rows(snapshot: DataFrame, model_log: DataFrame, cutoff) -> DataFrame:
             .join(admission.distinct_versions(model_log).withColumnRenamed("version", "pending_version")
                   .drop("data_type"), "pending_version")
             .select(F.col("pending_version").alias("version"), "data_type",
-                    F.lit(cutoff).cast("timestamp").alias("ts"), "model_type", "content", "location"))
+                    "ts", "model_type", "content", "location"))
     return seeds.unionByName(tag_models(pend))
 
 
@@ -179,7 +176,7 @@ def make_processor(field_map: dict[str, str]):
                 "id_a": seg["id_a"].to_numpy(), "id_b": seg["id_b"].to_numpy(),
                 "data_type": seg["data_type"].to_numpy(), "ts": seg["ts"].reset_index(drop=True),
                 "version": np.full(len(seg), st["cur_version"], dtype=np.int64),
-                "prediction": pd.Series(pred).astype("Float64").mask(null, pd.NA).array,
+                "prediction": pd.arrays.FloatingArray(np.asarray(pred, dtype=float), np.asarray(null, dtype=bool)),
                 "duration_ms": dur}))
 
         i = 0
@@ -199,13 +196,12 @@ def make_processor(field_map: dict[str, str]):
                               cur_since_us=None if pd.isna(r["id_b"]) else int(r["id_b"]),
                               usage=int(r["seed_usage"] or 0), total_ms=0.0)
             elif bool(r["valid"]):
-                v = int(r["id_a"])
-                seen = list(st["seen"] if st["seen"] is not None else [])
-                if v not in seen and v != st["cur_version"] and v != st["pend_version"]:
+                v, since_us = int(r["id_a"]), pd.Timestamp(r["ts"]).value // 1000
+                held = [(st[f"{part}_since_us"] or 0, st[f"{part}_version"]) for part in ("cur", "pend")
+                        if st[f"{part}_version"] is not None]
+                if all((since_us, v) > other for other in held):
                     st.update(pend_version=v, pend_type=int(r["model_type"]),
-                              pend_content=bytes(r["content"]),
-                              pend_since_us=int(pd.Timestamp(r["ts"]).value // 1000),
-                              seen=(seen + [v])[-SEEN_VERSIONS:])
+                              pend_content=bytes(r["content"]), pend_since_us=since_us)
             i += 1
         state.update(tuple(st[n_] for n_ in STATE.names))
         if out:
