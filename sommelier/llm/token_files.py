@@ -18,6 +18,7 @@ Ids are little-endian unsigned integers and each document ends with ``END_ID``.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import json
 import os
@@ -39,12 +40,12 @@ from sommelier.session import ship_package
 END_ID = 0
 BLOCK_BYTES = 1 << 20
 LEVEL = 3
-# The dictionary is trained on this many documents, and on so many characters of each.
+# The dictionary is trained on about this many documents, and on so many characters of each.
 SAMPLE_DOCUMENTS = 1000
 SAMPLE_CHARS = 4000
 DICTIONARY_BYTES = 110_000
 # Texts encoded at once in a worker.
-GROUP = 64
+GROUP = 128
 # Encoded pieces kept per worker; beyond it the table starts afresh.
 MAX_PIECES = 1_200_000
 
@@ -101,22 +102,33 @@ class IdWriter:
         """For each text all its ids and the end id; a null text is empty."""
         known = self.known
         pieces = [self._pieces(text or "") for text in texts]
-        new = list({p for words in pieces for p in words if p not in known})
+        distinct = set().union(*pieces)
+        new = list(distinct.difference(known))
         if len(known) + len(new) > MAX_PIECES:
             known.clear()
-            new = list({p for words in pieces for p in words})
+            new = list(distinct)
         whole = [p[1:] if p[:1] == "\n" else " " + p for p in new]
         encoded = self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)
         known.update(zip(new, (self._serialized(e.ids) for e in encoded)))
-        return [b"".join([known[p] for p in words]) + self.end for words in pieces]
+        return [b"".join(map(known.__getitem__, words)) + self.end for words in pieces]
+
+
+@functools.lru_cache(maxsize=1)
+def id_writer(tokenizer_json: str) -> IdWriter:
+    """One writer per worker process, so that tasks share what it has encoded."""
+    return IdWriter(tokenizer_json)
 
 
 def train_dictionary(docs: DataFrame, writer: IdWriter) -> bytes:
-    """A dictionary from the serialized ids of a bounded sample; empty when there is too little text."""
-    sample = (docs.select(F.substring("text", 1, SAMPLE_CHARS).alias("text"), F.xxhash64("doc_id").alias("h"))
-              .filter("text > ''").orderBy("h", "text").limit(SAMPLE_DOCUMENTS).collect())
+    """A dictionary from the serialized ids of a bounded sample; empty when there is too little text.
+
+    About ``SAMPLE_DOCUMENTS`` texts are drawn by a hash of their ids.
+    """
+    share = SAMPLE_DOCUMENTS / max(1, docs.count())
+    sample = (docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < share * (1 << 40))
+              .select(F.substring("text", 1, SAMPLE_CHARS).alias("text")).filter("text > ''").collect())
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, writer.ids([r.text for r in sample])).as_bytes()
+        return zstandard.train_dictionary(DICTIONARY_BYTES, writer.ids(sorted(r.text for r in sample))).as_bytes()
     except zstandard.ZstdError:
         return b""
 
@@ -145,7 +157,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str) -> None:
     shared = spark.sparkContext.broadcast((tokenizer_json, trained))
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        writer = IdWriter(shared.value[0])
+        writer = id_writer(shared.value[0])
         squeeze = zstandard.ZstdCompressor(level=LEVEL, dict_data=_dictionary(shared.value[1])).compress
         part, block, before = TaskContext.get().partitionId(), 0, 0
         ids, counts, frames, size = [], [], [], 0
