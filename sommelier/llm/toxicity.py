@@ -13,6 +13,7 @@ bytes, but a sequence of letters that the dictionary lacks costs four each.
 
 from __future__ import annotations
 
+import functools
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -84,6 +85,12 @@ class Distance(dict):
         return float(sum(max(0, d) * share for d, share in zip(best, (1.0, 0.1, 0.1))))
 
 
+@functools.lru_cache(maxsize=1)
+def shared_distance(ordinary: bytes, toxic: bytes) -> Distance:
+    """One table of distances per worker process, kept between tasks."""
+    return Distance(ordinary, toxic)
+
+
 def _train(texts: list[list[str]], size: int) -> bytes:
     samples = [spread(_PAD + _PAD.join(words) + _PAD) for words in texts if words]
     try:
@@ -125,7 +132,7 @@ def score(docs: DataFrame, model: Model, threshold: float = 0.3) -> DataFrame:
     @F.pandas_udf("double")
     def rate(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = shared.value
-        distance = Distance(model.ordinary, model.toxic) if model.slope else None
+        distance = shared_distance(model.ordinary, model.toxic) if model.slope else None
         for texts in batches:
             values = np.array([distance.of(t) for t in texts] if distance is not None else [0.0] * len(texts))
             yield pd.Series(chance(values, model.slope, model.intercept), dtype="float64")
