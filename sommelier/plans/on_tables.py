@@ -405,12 +405,12 @@ def model_publisher_job(spark: SparkSession, folder: str) -> DataFrame:
 
 @prepared
 def bundle_tags(spark: SparkSession, folder: str) -> DataFrame:
-    return bundles.bundle_tags(_t(spark, folder, "model_log"), _t(spark, folder, "model_files"))
+    return bundles.bundle_tags(_t(spark, folder, "tensor_models"), _t(spark, folder, "bundle_files"))
 
 
 @prepared
 def bundle_signatures(spark: SparkSession, folder: str) -> DataFrame:
-    return bundles.bundle_signatures(_t(spark, folder, "model_log"), _t(spark, folder, "model_files"))
+    return bundles.bundle_signatures(_t(spark, folder, "tensor_models"), _t(spark, folder, "bundle_files"))
 
 
 @prepared
@@ -423,7 +423,7 @@ def score_custom_model(spark: SparkSession, folder: str) -> DataFrame:
 
 @prepared
 def score_tensor_graph(spark: SparkSession, folder: str) -> DataFrame:
-    return kinds.score_tensor_graph(_t(spark, folder, "wine_records"), _t(spark, folder, "model_log"))
+    return kinds.score_tensor_graph(_t(spark, folder, "wine_records"), _t(spark, folder, "tensor_models"))
 
 
 @prepared
