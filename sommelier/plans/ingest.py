@@ -65,15 +65,18 @@ def ingest_model_messages(spark: SparkSession, model_messages: DataFrame, target
 def record_publisher_job(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:
     """Publish good record lines as WineRecord messages keyed 'wine' with a null message key.
 
-    Bad lines go to ``target/quarantine`` with path, line number and reason.
+    The messages go to the folder ``target/topic``, which a serving job can read
+    as a topic; bad lines go to ``target/quarantine`` with path, line number and
+    reason. Lines that an earlier run has written are not written again.
     Returns path, line_no and value of every published message.
     """
     good, bad = csv_lines.scan_records_csv(lines)
     published = (messages.encode_records(good, id_col="path", keep=("line_no",))
-                 .select(F.lit("wine-records").alias("topic"), "path", "line_no",
-                         F.lit(None).cast("binary").alias("msg_key"), "value"))
-    published.write.mode("overwrite").parquet(f"{target}/topic")
-    bad.write.mode("overwrite").parquet(f"{target}/quarantine")
+                 .select("path", "line_no", F.lit(None).cast("binary").alias("msg_key"), "value"))
+    line = ["path", "line_no"]
+    sinks.publish_folder(sinks.append_new(published, f"{target}/topic", line), f"{target}/topic", "wine-records",
+                         keep=("path", "line_no"))
+    sinks.append_new(bad, f"{target}/quarantine", line).write.mode("append").parquet(f"{target}/quarantine")
     return spark.read.parquet(f"{target}/topic").select("path", "line_no", "value")
 
 
@@ -82,16 +85,20 @@ DESCRIPTIONS = {2: "generated from SparkML", 0: "generated from TensorFlow"}
 
 def model_publisher_job(spark: SparkSession, listing: DataFrame, target: str,
                         folder: str | None = None) -> DataFrame:
-    """Publish each model file of a folder (all folders when None) as a model message."""
+    """Publish each model file of a folder (all folders when None) as a model message.
+
+    The messages go to the folder ``target/topic``, which a serving job can read
+    as a topic. Files that an earlier run has published are left out.
+    """
     files = model_files.scan_model_files(listing, folder)
     desc = F.when(F.col("model_type") == 2, DESCRIPTIONS[2]).otherwise(DESCRIPTIONS[0])
     rows = files.select("path", "name", desc.alias("description"), "data_type", "model_type",
                         "content", F.lit(None).cast("string").alias("location"))
     encoded = messages.encode_models(rows, id_col="path")
     out = rows.select("path", "name", "model_type").join(encoded, "path")
-    (out.select(F.lit("wine-models").alias("topic"), "path", "name", "model_type",
-                F.lit(None).cast("binary").alias("msg_key"), "value")
-     .write.mode("overwrite").parquet(f"{target}/topic"))
+    out = out.select("path", "name", "model_type", F.lit(None).cast("binary").alias("msg_key"), "value")
+    sinks.publish_folder(sinks.append_new(out, f"{target}/topic", ["path"]), f"{target}/topic", "wine-models",
+                         keep=("path", "name", "model_type"))
     return spark.read.parquet(f"{target}/topic").select("path", "name", "model_type", "value")
 
 

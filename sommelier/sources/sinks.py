@@ -18,16 +18,32 @@ def publish_kafka(messages: DataFrame, bootstrap: str, topic: str) -> None:
      .option("topic", topic).save())
 
 
-def publish_folder(messages: DataFrame, folder: str, topic: str) -> None:
+def folder_exists(spark: SparkSession, folder: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
+def append_new(rows: DataFrame, folder: str, key: list[str]) -> DataFrame:
+    """The rows whose ``key`` is not in the parquet folder yet, so that a job can run again."""
+    if not folder_exists(rows.sparkSession, folder):
+        return rows
+    return rows.join(rows.sparkSession.read.parquet(folder).select(*key), key, "left_anti")
+
+
+def publish_folder(messages: DataFrame, folder: str, topic: str, keep: tuple[str, ...] = ()) -> None:
     """Append messages to a folder laid out like a topic of one partition.
 
-    Each written message gets the topic name, partition 0, an offset that is
-    unique in this write and the write time. Writing completes only when every
-    file is committed, which is the folder's form of an all-replica ack.
+    Each written message gets the topic name, partition 0, an offset after those
+    already there and the write time; the columns ``keep`` stay beside them.
+    Writing completes only when every file is committed, which is the folder's
+    form of an all-replica ack. One publisher writes to a folder at a time.
     """
+    spark, first = messages.sparkSession, 0
+    if folder_exists(spark, folder):
+        first = (spark.read.parquet(folder).agg(F.max("kafka_offset")).first()[0] or 0) + 1
     out = messages.select(
-        F.lit(topic).alias("topic"), F.lit(0).alias("kafka_partition"),
-        F.monotonically_increasing_id().alias("kafka_offset"),
+        *keep, F.lit(topic).alias("topic"), F.lit(0).alias("kafka_partition"),
+        (F.monotonically_increasing_id() + first).alias("kafka_offset"),
         F.current_timestamp().alias("msg_ts"), F.col("msg_key").cast("binary").alias("msg_key"),
         F.col("value").cast("binary").alias("value"))
     out.write.mode("append").parquet(folder)
