@@ -58,7 +58,7 @@ def test_graph_admission_needs_both_nodes():
 
 
 def saved_bundle() -> bytes:
-    """A made-up bundle with one meta-graph tagged 'serve' and one signature."""
+    """A small bundle with one meta-graph tagged 'serve' and one signature of an image classifier."""
     m = protobuf.SavedModel(saved_model_schema_version=1)
     mg = m.meta_graphs.add()
     mg.meta_info_def.tags.append("serve")
