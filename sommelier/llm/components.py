@@ -39,7 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
         larger = (both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-                  .union(least.filter("a != least").select("a", F.col("least").alias("b"))).distinct())
+                  .union(least.filter("a != least").select("a", F.col("least").alias("b"))))
         least = larger.groupBy("a").agg(F.min("b").alias("least"))
         smaller = larger.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).filter("a != b")
         edges = cut_lineage(smaller.union(least.select("a", F.col("least").alias("b"))).distinct())
