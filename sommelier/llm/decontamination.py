@@ -2,10 +2,12 @@ r"""Benchmark questions in documents, also with other numbers, names or units.
 
 Texts are split into words, and numbers, names (capitalised words) and units
 become typed placeholders. What is left is a template; windows of ``WIDTH``
-template words are hashed and joined with those of the benchmark. Matching
-windows that lie on one line, at the same distance in document and question,
-belong to one occurrence. It counts if its slots are consistent: each value of
-the question stands for a single value in the document.
+template words are hashed and joined with those of the benchmark. A second
+template keeps names as lower-case words, so that a copy in other case matches.
+Matching windows that lie on one line, at the same distance in document and
+question, belong to one occurrence. Windows with other values count if the
+slots of the occurrence are consistent: each value of the question stands for a
+single value in the document. Windows with the same values always count.
 """
 
 from __future__ import annotations
@@ -27,26 +29,41 @@ NAME, NUMBER, UNIT = "\ue001", "\ue002", "\ue003"
 
 
 def _words(text: Column) -> Column:
-    """Lower-case words; a mark before the first letter tells a capitalised one."""
+    """Lower-case words; a mark before the first letter tells a capitalised one.
+
+    Points and commas between digits belong to the number.
+    """
     marked = F.regexp_replace(text, r"(?<!\p{L})(?=\p{Lu}\p{Ll})", NAME)
-    return F.array_remove(F.split(F.lower(marked), rf"[^\p{{L}}\p{{N}}%$€£{NAME}]+"), "")
+    border = rf"[^\p{{L}}\p{{N}}%$€£{NAME}.,]+|[.,](?!\p{{N}})|(?<!\p{{N}})[.,]"
+    return F.array_remove(F.split(F.lower(marked), border), "")
+
+
+def _plain(word: Column) -> Column:
+    """The word without the mark of a capitalised one."""
+    return F.translate(word, NAME, "")
 
 
 def _kind(word: Column) -> Column:
     """The word itself or the placeholder of its type."""
-    return (F.when(word.startswith(NAME), F.lit(NAME)).when((word >= "0") & (word < ":"), F.lit(NUMBER))
+    amount = F.ltrim(word, F.lit("$€£"))
+    return (F.when(word.startswith(NAME), F.lit(NAME)).when((amount >= "0") & (amount < ":"), F.lit(NUMBER))
             .when(word.isin(*UNITS), F.lit(UNIT)).otherwise(word))
 
 
 def template_windows(texts: DataFrame, key: str) -> DataFrame:
-    """(key, position, template, words) of every window; a shorter text is a single window."""
+    """(key, position, template, words) of every window, one row for each of its templates.
+
+    A text of fewer words is a single window.
+    """
     last = F.greatest(F.size("_words") - WIDTH, F.lit(0))
-    template = F.xxhash64(*(F.get("_kinds", F.col("position") + i) for i in range(WIDTH)))
+    template = lambda words: F.xxhash64(*(F.get(words, F.col("position") + i) for i in range(WIDTH)))
     return (texts.select(key, _words(F.col("text")).alias("_words")).filter(F.size("_words") > 0)
-            .select(key, "_words", F.transform("_words", _kind).alias("_kinds"))
-            .select(key, "_words", "_kinds", F.explode(F.sequence(F.lit(0), last)).alias("position"))
-            .select(key, "position", template.alias("template"),
-                    F.slice("_words", F.col("position") + 1, WIDTH).alias("words")))
+            .select(key, "_words", F.transform("_words", _kind).alias("_kinds"),
+                    F.transform("_words", lambda w: _kind(_plain(w))).alias("_uncased"))
+            .select("*", F.explode(F.sequence(F.lit(0), last)).alias("position"))
+            .select(key, "position", "_words",
+                    F.explode(F.array_distinct(F.array(template("_kinds"), template("_uncased")))).alias("template"))
+            .select(key, "position", "template", F.slice("_words", F.col("position") + 1, WIDTH).alias("words")))
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
@@ -72,14 +89,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> D
     wanted = benchmark_windows(benchmark)
     if wanted.count() <= BROADCAST_WINDOWS:
         wanted = F.broadcast(wanted)
-    slots = F.filter(F.arrays_zip("item_words", "words"), lambda p: _kind(p.item_words) != p.item_words)
-    same_line = (template_windows(docs, "doc_id").join(wanted, "template")
+    pairs = F.filter(F.arrays_zip("item_words", "words"), lambda p: _kind(p.item_words) != p.item_words)
+    slots = F.transform(pairs, lambda p: F.struct(_plain(p.item_words).alias("item"), _plain(p.words).alias("doc")))
+    differs = lambda slots: F.exists(slots, lambda p: p.item != p.doc)
+    same_line = (template_windows(docs, "doc_id").join(wanted, "template").withColumn("slots", slots)
                  .groupBy("doc_id", "item_id", "windows", (F.col("position") - F.col("at")).alias("line"))
                  .agg(F.collect_set("at").alias("found"),
-                      F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots")))
-    values = F.array_distinct(F.transform("slots", lambda p: p.item_words))
-    changed = F.exists("slots", lambda p: p.item_words != p.words)
-    return (same_line.filter(F.size(values) == F.size("slots"))
+                      F.collect_set(F.when(~differs("slots"), F.col("at"))).alias("same"),
+                      F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots")))
+    consistent = F.size(F.array_distinct(F.transform("slots", lambda p: p.item))) == F.size("slots")
+    changed = consistent & differs("slots")
+    return (same_line.withColumn("found", F.when(consistent, F.col("found")).otherwise(F.col("same")))
+            .filter(F.size("found") > 0)
             .groupBy("doc_id", "item_id", "windows")
             .agg(F.size(F.array_distinct(F.flatten(F.collect_set("found")))).alias("found"),
                  F.max(changed).alias("changed"))

@@ -27,6 +27,15 @@ def test_planted_questions(spark):
                                    (None, 2): False}
 
 
+def test_copies_in_other_case_and_with_longer_numbers(spark):
+    swapped = QUESTION.replace("120", "1,300").replace("35", "2.5")
+    priced = "a box of red apples costs $5 and a box of green pears costs 3 more than that"
+    texts = [(1, QUESTION.lower()), (2, QUESTION.upper()), (3, swapped), (4, f"see: {swapped.lower()}"),
+             (5, QUESTION.replace("to Paris", "to paris")), (6, priced.replace("$5", "$2.50").replace("3", "1,300"))]
+    assert found(spark, texts, [(1, QUESTION, 0), (2, priced, 0)]) == {
+        (1, 1): False, (2, 1): False, (3, 1): True, (4, 1): True, (5, 1): False, (6, 2): True}
+
+
 def test_shuffled_join_finds_the_same(spark, monkeypatch):
     monkeypatch.setattr(leaks, "BROADCAST_WINDOWS", 0)
     assert found(spark, [(1, QUESTION), (2, "x")]) == {(1, 1): False}
