@@ -8,6 +8,9 @@ Matching windows that lie on one line, at the same distance in document and
 question, belong to one occurrence. Windows with other values count if the
 slots of the occurrence are consistent: each value of the question stands for a
 single value in the document. Windows with the same values always count.
+
+Questions whose windows hold too few ordinary words for a template, and those
+shorter than a window, are found by their exact lower-case words.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 
 WIDTH = 5
 SHARE = 0.8
-# Windows with fewer ordinary words than this say too little and are left out.
+# Templates with fewer ordinary words than this say too little and are left out.
 LEAST_WORDS = 3
 # Benchmark windows that are copied to every executor at most; more are joined by a shuffle.
 BROADCAST_WINDOWS = 2_000_000
@@ -50,31 +53,64 @@ def _kind(word: Column) -> Column:
             .when(word.isin(*UNITS), F.lit(UNIT)).otherwise(word))
 
 
-def template_windows(texts: DataFrame, key: str) -> DataFrame:
-    """(key, position, template, words) of every window, one row for each of its templates.
+def _windows(texts: DataFrame, key: str, widths: list[int]) -> DataFrame:
+    """(key, position, size, words, templates, exact) of every window.
 
-    A text of fewer words is a single window.
+    ``templates`` are the hashes of ``WIDTH`` words with placeholders; a text of
+    fewer words is a single window. ``exact`` are the hashes of as many plain
+    words as each of ``widths`` says. Hashes that reach past the end are null.
     """
-    last = F.greatest(F.size("_words") - WIDTH, F.lit(0))
-    template = lambda words: F.xxhash64(*(F.get(words, F.col("position") + i) for i in range(WIDTH)))
-    return (texts.select(key, _words(F.col("text")).alias("_words")).filter(F.size("_words") > 0)
-            .select(key, "_words", F.transform("_words", _kind).alias("_kinds"),
-                    F.transform("_words", lambda w: _kind(_plain(w))).alias("_uncased"))
-            .select("*", F.explode(F.sequence(F.lit(0), last)).alias("position"))
-            .select(key, "position", "_words",
-                    F.explode(F.array_distinct(F.array(template("_kinds"), template("_uncased")))).alias("template"))
-            .select(key, "position", "template", F.slice("_words", F.col("position") + 1, WIDTH).alias("words")))
+    def hashed(words: str, width: int) -> Column:
+        return F.xxhash64(*(F.get(words, F.col("position") + i) for i in range(width)))
+
+    last = lambda width: F.col("size") - width
+    templates = F.when(F.col("position") <= F.greatest(last(WIDTH), F.lit(0)),
+                       F.array_distinct(F.array(hashed("_kinds", WIDTH), hashed("_uncased", WIDTH))))
+    exact = [F.when(F.col("position") <= last(w), hashed("_plain", w)) for w in widths]
+    end = F.greatest(last(min([WIDTH, *widths])), F.lit(0))
+    return (texts.select(key, _words(F.col("text")).alias("_words")).withColumn("size", F.size("_words"))
+            .filter("size > 0")
+            .select(key, "size", "_words", F.transform("_words", _plain).alias("_plain"),
+                    F.transform("_words", _kind).alias("_kinds"))
+            .select("*", F.transform("_plain", _kind).alias("_uncased"))
+            .select("*", F.explode(F.sequence(F.lit(0), end)).alias("position"))
+            .select(key, "position", "size", F.slice("_words", F.col("position") + 1, WIDTH).alias("words"),
+                    templates.alias("templates"), F.array(*exact).cast("array<bigint>").alias("exact")))
+
+
+def document_windows(docs: DataFrame, widths: list[int]) -> DataFrame:
+    """(doc_id, position, template, words) of every window, one row for each of its hashes."""
+    hashes = F.coalesce("templates", F.array().cast("array<bigint>"))
+    if widths:
+        hashes = F.array_distinct(F.array_compact(F.concat(hashes, "exact")))
+    return _windows(docs, "doc_id", widths).select("doc_id", "position", F.explode(hashes).alias("template"), "words")
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """The telling windows of every question: item_id, at, template, values (of its slots), windows (their number)."""
-    slot = lambda w: _kind(w) != w
-    windows = (template_windows(benchmark.filter("item_id is not null"), "item_id")
-               .withColumn("_size", F.size("words"))
-               .filter(F.size(F.filter("words", lambda w: ~slot(w))) >= F.least(F.lit(LEAST_WORDS), F.col("_size"))))
-    counts = windows.groupBy("item_id").agg(F.countDistinct("position").alias("windows"))
-    return (windows.distinct().join(counts, "item_id")
-            .select("item_id", F.col("position").alias("at"), "template", F.col("words").alias("item_words"), "windows"))
+    """The windows by which each question is found.
+
+    Columns: item_id, at, template, item_words, windows (their number) and width
+    (how many plain words are hashed; null for templates).
+    """
+    ordinary = F.size(F.filter("words", lambda w: _kind(w) == w))
+    windows = (_windows(benchmark.filter("item_id is not null"), "item_id", list(range(1, WIDTH + 1)))
+               .withColumn("telling", F.col("templates").isNotNull()
+                           & (ordinary >= F.least(F.lit(LEAST_WORDS), F.col("size")))))
+    short = F.col("size") < WIDTH
+    width = F.least("size", F.lit(WIDTH))
+    by_item = windows.groupBy("item_id").agg(F.max("telling").alias("has_telling"))
+    windows = windows.join(by_item, "item_id")
+    by_template = (windows.filter("telling")
+                   .select("item_id", "position", F.explode("templates").alias("template"), "words",
+                           F.lit(None).cast("int").alias("width")))
+    by_words = (windows.filter((short | ~F.col("has_telling")) & (F.col("position") <= F.col("size") - width))
+                .select("item_id", "position", F.get("exact", width - 1).alias("template"), "words",
+                        width.alias("width")))
+    found = by_template.union(by_words).distinct()
+    counts = found.groupBy("item_id").agg(F.countDistinct("position").alias("windows"))
+    return (found.join(counts, "item_id")
+            .select("item_id", F.col("position").alias("at"), "template", F.col("words").alias("item_words"),
+                    "windows", "width"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFrame:
@@ -87,12 +123,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> D
     further columns are ignored.
     """
     wanted = benchmark_windows(benchmark)
-    if wanted.count() <= BROADCAST_WINDOWS:
+    counts = {r.width: r["count"] for r in wanted.groupBy("width").count().collect()}
+    widths = sorted(w for w in counts if w is not None)
+    if sum(counts.values()) <= BROADCAST_WINDOWS:
         wanted = F.broadcast(wanted)
     pairs = F.filter(F.arrays_zip("item_words", "words"), lambda p: _kind(p.item_words) != p.item_words)
     slots = F.transform(pairs, lambda p: F.struct(_plain(p.item_words).alias("item"), _plain(p.words).alias("doc")))
     differs = lambda slots: F.exists(slots, lambda p: p.item != p.doc)
-    same_line = (template_windows(docs, "doc_id").join(wanted, "template").withColumn("slots", slots)
+    same_line = (document_windows(docs, widths).join(wanted, "template").withColumn("slots", slots)
                  .groupBy("doc_id", "item_id", "windows", (F.col("position") - F.col("at")).alias("line"))
                  .agg(F.collect_set("at").alias("found"),
                       F.collect_set(F.when(~differs("slots"), F.col("at"))).alias("same"),

@@ -36,6 +36,16 @@ def test_copies_in_other_case_and_with_longer_numbers(spark):
         (1, 1): False, (2, 1): False, (3, 1): True, (4, 1): True, (5, 1): False, (6, 2): True}
 
 
+def test_questions_without_ordinary_words(spark):
+    items = ["Who wrote Hamlet?", "What is 12 * 15?", "What is 25% of 80 dollars?", "Hamlet", "count 3 red apples",
+             "Anna Ben Carl Dora 1 2 3 4"]
+    texts = ["Quiz: who wrote Hamlet? Next one.", "So what is 12 * 15?", "Now, what is 25% of 80 dollars? Easy.",
+             "Who wrote Faust?", "What is 12 * 16?", "Now, what is 25% of 90 dollars?", "count 5 red apples",
+             "Please count 3 red apples", "Anna Ben Carl Dora 1 2 3 4 end", "Emil Finn Gerd Hans 5 6 7 8 end", "What is 12"]
+    assert found(spark, enumerate(texts), [(i, t, 0) for i, t in enumerate(items)]) == {
+        (0, 0): False, (0, 3): False, (1, 1): False, (2, 2): False, (6, 4): True, (7, 4): False, (8, 5): False}
+
+
 def test_shuffled_join_finds_the_same(spark, monkeypatch):
     monkeypatch.setattr(leaks, "BROADCAST_WINDOWS", 0)
     assert found(spark, [(1, QUESTION), (2, "x")]) == {(1, 1): False}
