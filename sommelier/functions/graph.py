@@ -64,11 +64,12 @@ _UNARY = {
 class DenseGraph:
     """A graph evaluated node by node from the fetch back to the feed."""
 
-    def __init__(self, nodes):
+    def __init__(self, nodes, feed: str = FEED, fetch: str = FETCH):
         self.nodes = {n.name: n for n in nodes}
+        self.feed, self.fetch = feed, fetch
 
     def __call__(self, tensor: np.ndarray) -> np.ndarray | None:
-        cache: dict[str, np.ndarray] = {FEED: tensor.astype(np.float32)}
+        cache: dict[str, np.ndarray] = {self.feed: tensor.astype(np.float32)}
 
         def ev(name: str) -> np.ndarray:
             name = name.split(":")[0].lstrip("^")
@@ -89,6 +90,6 @@ class DenseGraph:
             return cache[name]
 
         try:
-            return ev(FETCH)
+            return ev(self.fetch)
         except (GraphError, KeyError, ValueError, IndexError):
             return None

@@ -79,8 +79,8 @@ def _build_pool():
     graph.field.add(name="node", number=1, type=_F.TYPE_MESSAGE, label=_F.LABEL_REPEATED,
                     type_name=".sommelier.NodeDef")
 
-    # The parts of a SavedModel that list tags and signatures: meta-graph tags
-    # and, per signature, the inputs and outputs as (tensor name, dtype, shape).
+    # The parts of a SavedModel that are listed and scored: meta-graph tags, the
+    # graph and, per signature, the inputs and outputs as (tensor name, dtype, shape).
     tinfo = fd.message_type.add(name="TensorInfo")
     tinfo.field.add(name="name", number=1, type=_F.TYPE_STRING, label=_F.LABEL_OPTIONAL)
     tinfo.field.add(name="dtype", number=2, type=_F.TYPE_INT32, label=_F.LABEL_OPTIONAL)
@@ -108,6 +108,8 @@ def _build_pool():
                    type_name=".sommelier.MetaInfoDef")
     meta.field.add(name="signature_def", number=5, type=_F.TYPE_MESSAGE, label=_F.LABEL_REPEATED,
                    type_name=".sommelier.MetaGraphDef.SignatureDefEntry")
+    meta.field.add(name="graph_def", number=2, type=_F.TYPE_MESSAGE, label=_F.LABEL_OPTIONAL,
+                   type_name=".sommelier.GraphDef")
     saved = fd.message_type.add(name="SavedModel")
     saved.field.add(name="saved_model_schema_version", number=1, type=_F.TYPE_INT64,
                     label=_F.LABEL_OPTIONAL)

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-from ..functions import protobuf
+from ..functions import batch, graph, protobuf
+from ..tables import FEATURES
 from . import admission
 
 # TensorFlow DataType codes and their names (public enum of tensorflow/core/framework/types.proto).
@@ -26,6 +27,8 @@ DTYPES = {1: "float32", 2: "float64", 3: "int32", 4: "uint8", 5: "int16", 6: "in
           8: "complex64", 9: "int64", 10: "bool", 14: "bfloat16", 17: "uint16", 18: "complex128",
           19: "float16", 22: "uint32", 23: "uint64"}
 
+SIGNATURE = "serving_default"
+
 TAG_ROWS = T.StructType([
     T.StructField("error", T.StringType()),
     T.StructField("tags", T.ArrayType(T.StructType([
@@ -116,7 +119,7 @@ def bundle_signatures(model_log: DataFrame, model_files: DataFrame) -> DataFrame
 
 
 class BundleKind:
-    """Saved bundles opened under their first tag by a user-written ``open_bundle``.
+    """Saved bundles opened under their first tag by ``open_bundle``.
 
     ``open_bundle(saved_model, tag)`` receives the parsed ``SavedModel`` and the
     tag of its first meta-graph and returns a scorer: a function from a pandas
@@ -149,13 +152,35 @@ class BundleKind:
             close()
 
 
-def no_opener(saved_model, tag):
-    """The default opener: without a runtime that can open bundles, every bundle is rejected."""
-    raise RuntimeError(f"no opener for saved bundles (tag {tag!r}); pass one to score_bundle")
+def open_dense(saved_model, tag):
+    """The default opener: dense graphs with constant weights, fed and read as their signature says.
+
+    The record tensor goes to the single input of ``serving_default``. The
+    prediction is the index of the largest element of its output ``scores``, or
+    of its only output. Bundles of another form are rejected.
+    """
+    served = saved_model.meta_graphs[0]
+    if SIGNATURE not in served.signature_def:
+        raise ValueError(f"no signature {SIGNATURE!r} under tag {tag!r}")
+    inputs, outputs = served.signature_def[SIGNATURE].inputs, served.signature_def[SIGNATURE].outputs
+    output = "scores" if "scores" in outputs else next(iter(outputs), None)
+    if len(inputs) != 1 or output is None or (output != "scores" and len(outputs) != 1):
+        raise ValueError(f"signature {SIGNATURE!r} does not name one input and one output of scores")
+    feed, fetch = (info.name.split(":", 1)[0] for info in (*inputs.values(), outputs[output]))
+    missing = {feed, fetch} - {n.name for n in served.graph_def.node}
+    if missing:
+        raise ValueError(f"graph does not define {sorted(missing)}")
+    model = graph.DenseGraph(served.graph_def.node, feed, fetch)
+
+    def score(frame: pd.DataFrame):
+        out = model(frame[list(FEATURES)].to_numpy(dtype="float32"))
+        return batch.argmax_index([None] * len(frame) if out is None else list(out))
+
+    return score
 
 
 def score_bundle(records: DataFrame, model_log: DataFrame, model_files: DataFrame,
-                 open_bundle=no_opener, strategy: str = "keyed") -> DataFrame:
+                 open_bundle=open_dense, strategy: str = "keyed") -> DataFrame:
     """Serve records with saved bundles, each opened by ``open_bundle`` under its first tag.
 
     Bundle updates (kind 1) are resolved to their model file; a bundle serves
@@ -164,7 +189,6 @@ def score_bundle(records: DataFrame, model_log: DataFrame, model_files: DataFram
     key by the as-of join. Output: record_id, data_type, version, family,
     prediction, duration_ms for every served record.
     """
-    from ..tables import FEATURES
     from . import asof, kinds
     updates = admission.distinct_versions(
         model_log.filter(F.col("model_type") == 1).select("version", "data_type", "ts",

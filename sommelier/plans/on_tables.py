@@ -434,6 +434,6 @@ def version_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 @prepared
 def score_bundle(spark: SparkSession, folder: str) -> DataFrame:
-    """Serve records with saved bundles through the default opener (none here: no rows)."""
-    return bundles.score_bundle(_t(spark, folder, "wine_records"), _t(spark, folder, "model_log"),
-                                _t(spark, folder, "model_files"))
+    """Serve the wine records with the dense graphs of saved bundles."""
+    return bundles.score_bundle(_t(spark, folder, "wine_records"), _t(spark, folder, "tensor_models"),
+                                _t(spark, folder, "bundle_files"))

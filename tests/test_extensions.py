@@ -171,6 +171,33 @@ def test_score_bundle_opens_under_first_tag(spark):
     assert bundles.score_bundle(records, log, files).count() == 0
 
 
+def test_bundles_of_the_tables_serve_their_dense_graphs(spark, data_dir):
+    from sommelier.plans import on_tables
+    folder = f"{data_dir}/sf0.01"
+    files = {r.path: bytes(r.content) for r in spark.read.parquet(f"{folder}/bundle_files.parquet").collect()
+             if r.path.endswith("/saved_model.pb")}
+    places = {r.version: r.location for r in spark.read.parquet(f"{folder}/tensor_models.parquet").collect()}
+    records = {r.record_id: r for r in spark.read.parquet(f"{folder}/wine_records.parquet").collect()}
+    rows = on_tables.score_bundle(spark, folder).collect()
+    assert len({r.version for r in rows if r.prediction is not None}) > 1
+    for r in rows[::max(1, len(rows) // 50)]:
+        served = protobuf.saved_model(files[f"file:{places[r.version].rstrip('/')}/saved_model.pb"]).meta_graphs[0]
+        nodes = {n.name: n for n in served.graph_def.node}
+
+        def constant(name):
+            node = nodes[name.split(":")[0]]
+            return graph._const(node) if node.op == "Const" else constant(node.input[0])
+
+        x = np.array([[records[r.record_id][f] for f in FEATURES]], dtype=np.float32)
+        for layer in ("dense_1", "dense_2", "dense_3"):
+            product, bias = nodes[f"{layer}/MatMul"], nodes[f"{layer}/BiasAdd"]
+            x = x @ constant(product.input[1]) + constant(bias.input[1])
+            active = {n.op for n in nodes.values() if n.name.startswith(f"{layer}/")}
+            x = np.maximum(x, 0) if "Relu" in active else np.tanh(x) if "Tanh" in active else (
+                1 / (1 + np.exp(-x)) if "Sigmoid" in active else x)
+        assert r.prediction == (None if np.isnan(x).all() else float(np.argmax(x)))
+
+
 def test_user_kinds_without_broadcast_give_the_same_rows(spark, monkeypatch):
     cols = ", ".join(f"{f} double" for f in FEATURES)
     records = spark.createDataFrame(
