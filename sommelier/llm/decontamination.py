@@ -53,37 +53,44 @@ def _kind(word: Column) -> Column:
             .when(word.isin(*UNITS), F.lit(UNIT)).otherwise(word))
 
 
-def _windows(texts: DataFrame, key: str, widths: list[int]) -> DataFrame:
-    """(key, position, size, words, templates, exact) of every window.
-
-    ``templates`` are the hashes of ``WIDTH`` words with placeholders; a text of
-    fewer words is a single window. ``exact`` are the hashes of as many plain
-    words as each of ``widths`` says. Hashes that reach past the end are null.
-    """
-    def hashed(words: str, width: int) -> Column:
-        return F.xxhash64(*(F.get(words, F.col("position") + i) for i in range(width)))
-
-    last = lambda width: F.col("size") - width
-    templates = F.when(F.col("position") <= F.greatest(last(WIDTH), F.lit(0)),
-                       F.array_distinct(F.array(hashed("_kinds", WIDTH), hashed("_uncased", WIDTH))))
-    exact = [F.when(F.col("position") <= last(w), hashed("_plain", w)) for w in widths]
-    end = F.greatest(last(min([WIDTH, *widths])), F.lit(0))
+def _word_lists(texts: DataFrame, key: str) -> DataFrame:
+    """(key, size, _words, _plain, _uncased, _kinds) of every text that has words."""
+    kind = lambda word, uncased: F.when(word.startswith(NAME), F.lit(NAME)).otherwise(uncased)
     return (texts.select(key, _words(F.col("text")).alias("_words")).withColumn("size", F.size("_words"))
             .filter("size > 0")
-            .select(key, "size", "_words", F.transform("_words", _plain).alias("_plain"),
-                    F.transform("_words", _kind).alias("_kinds"))
-            .select("*", F.transform("_plain", _kind).alias("_uncased"))
-            .select("*", F.explode(F.sequence(F.lit(0), end)).alias("position"))
-            .select(key, "position", "size", F.slice("_words", F.col("position") + 1, WIDTH).alias("words"),
-                    templates.alias("templates"), F.array(*exact).cast("array<bigint>").alias("exact")))
+            .withColumn("_plain", F.transform("_words", _plain))
+            .withColumn("_uncased", F.transform("_plain", _kind))
+            .withColumn("_kinds", F.zip_with("_words", "_uncased", kind)))
+
+
+def _hashed(words: str, width: int = WIDTH) -> Column:
+    """The hash of the words from ``position`` on; words past the end do not count."""
+    return F.xxhash64(*(F.get(words, F.col("position") + i) for i in range(width)))
+
+
+def _last(width: int) -> Column:
+    return F.col("size") - width
 
 
 def document_windows(docs: DataFrame, widths: list[int]) -> DataFrame:
-    """(doc_id, position, template, words) of every window, one row for each of its hashes."""
-    hashes = F.coalesce("templates", F.array().cast("array<bigint>"))
+    """(doc_id, position, template, words) of every window, one row for each form of it.
+
+    The forms are both templates of ``WIDTH`` words, where a text of fewer words
+    is a single window, and as many plain words as each of ``widths`` says.
+    """
+    forms = 2 + len(widths)
+    form = F.col("_row") % forms
+    template = F.when(form == 0, _hashed("_kinds")).otherwise(_hashed("_uncased"))
     if widths:
-        hashes = F.array_distinct(F.array_compact(F.concat(hashes, "exact")))
-    return _windows(docs, "doc_id", widths).select("doc_id", "position", F.explode(hashes).alias("template"), "words")
+        template = F.when(form < 2, F.when(F.col("position") <= F.greatest(_last(WIDTH), F.lit(0)), template))
+        for i, width in enumerate(widths, start=2):
+            template = template.when(form == i, F.when(F.col("position") <= _last(width), _hashed("_plain", width)))
+    positions = F.greatest(_last(min([WIDTH, *widths])), F.lit(0)) + 1
+    return (_word_lists(docs, "doc_id")
+            .select("*", F.explode(F.sequence(F.lit(0), positions * forms - 1)).alias("_row"))
+            .withColumn("position", F.floor(F.col("_row") / forms).cast("int"))
+            .select("doc_id", "position", template.alias("template"),
+                    F.slice("_words", F.col("position") + 1, WIDTH).alias("words")))
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
@@ -93,9 +100,12 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     (how many plain words are hashed; null for templates).
     """
     ordinary = F.size(F.filter("words", lambda w: _kind(w) == w))
-    windows = (_windows(benchmark.filter("item_id is not null"), "item_id", list(range(1, WIDTH + 1)))
-               .withColumn("telling", F.col("templates").isNotNull()
-                           & (ordinary >= F.least(F.lit(LEAST_WORDS), F.col("size")))))
+    windows = (_word_lists(benchmark.filter("item_id is not null"), "item_id")
+               .select("*", F.explode(F.sequence(F.lit(0), F.greatest(_last(WIDTH), F.lit(0)))).alias("position"))
+               .select("item_id", "position", "size", F.slice("_words", F.col("position") + 1, WIDTH).alias("words"),
+                       F.array_distinct(F.array(_hashed("_kinds"), _hashed("_uncased"))).alias("templates"),
+                       _hashed("_plain").alias("exact"))
+               .withColumn("telling", ordinary >= F.least(F.lit(LEAST_WORDS), F.col("size"))))
     short = F.col("size") < WIDTH
     width = F.least("size", F.lit(WIDTH))
     by_item = windows.groupBy("item_id").agg(F.max("telling").alias("has_telling"))
@@ -103,9 +113,8 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     by_template = (windows.filter("telling")
                    .select("item_id", "position", F.explode("templates").alias("template"), "words",
                            F.lit(None).cast("int").alias("width")))
-    by_words = (windows.filter((short | ~F.col("has_telling")) & (F.col("position") <= F.col("size") - width))
-                .select("item_id", "position", F.get("exact", width - 1).alias("template"), "words",
-                        width.alias("width")))
+    by_words = (windows.filter(short | ~F.col("has_telling"))
+                .select("item_id", "position", F.col("exact").alias("template"), "words", width.alias("width")))
     found = by_template.union(by_words).distinct()
     counts = found.groupBy("item_id").agg(F.countDistinct("position").alias("windows"))
     return (found.join(counts, "item_id")
