@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from sommelier.llm import (
     chat_templates,
+    collocations,
     decontamination,
     embedding_duplicates,
+    exact_duplicates,
     mixing,
     near_duplicates,
     quality,
@@ -118,3 +120,15 @@ def personal_data_digests(docs: DataFrame) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links and components of all embeddings at a cosine of 0.95 or more."""
     return embedding_duplicates.near_duplicate_vectors(_table(spark, folder, "embeddings"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words attract each other most."""
+    return collocations.collocations(_table(spark, folder, "documents"))
+
+
+def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents repeat another one but for the case of A-Z, and which of them stays."""
+    digest = F.sha2(exact_duplicates.folded("text"), 256).alias("text_sha256")
+    return exact_duplicates.exact_duplicates(_table(spark, folder, "documents"), (digest,)).select(
+        "doc_id", "keep_id", "group_size", "kept", "text_sha256")
