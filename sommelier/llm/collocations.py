@@ -34,8 +34,8 @@ LONGEST = 5
 LEAST_COUNT = 100
 TOP = 2000
 # Text that is split into words at once, and suffixes that a task sorts.
-PART_BYTES = 1 << 24
-TASK_SUFFIXES = 1 << 20
+PART_BYTES = 1 << 22
+TASK_SUFFIXES = 1 << 18
 BITMAP_BITS = 27
 
 # Inside phrases words are joined by the smallest byte, so that byte order is
