@@ -10,6 +10,7 @@ no shuffle, and it works the same on batch and streaming DataFrames.
 from __future__ import annotations
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -85,6 +86,43 @@ def encode_models(models: DataFrame, id_col: str = "version") -> DataFrame:
 MESSAGE_KEYS = ["kafka_partition", "kafka_offset", "msg_ts"]
 
 
+def decode_topics(messages: DataFrame, model_topic: str) -> DataFrame:
+    """Messages of the record topic and of ``model_topic``, decoded in one step that keeps them together.
+
+    Message keys and value, is_model, ok, the columns of both decoders (null for
+    the other topic), and for models whether they are admitted: valid, reason.
+    """
+    from .admission import admit
+    fields = [T.StructField("is_model", T.BooleanType())] + RECORD_FIELDS + [
+        f for f in MODEL_FIELDS if f.name not in {r.name for r in RECORD_FIELDS}] + [
+        T.StructField("valid", T.BooleanType()), T.StructField("reason", T.StringType())]
+    src = messages.select(*MESSAGE_KEYS, "value", F.coalesce(F.col("topic") == model_topic, F.lit(False)).alias("is_model"))
+    schema = T.StructType(src.schema.fields[:-1] + fields)
+    types = {"string": pa.string(), "double": pa.float64(), "int": pa.int32(), "binary": pa.binary(),
+             "boolean": pa.bool_()}
+
+    def models(values: pa.Array) -> dict[str, pa.Array]:
+        cols = protobuf.decode_model_values(values)
+        verdicts = [admit(*row) if ok else (False, None) for ok, *row in zip(
+            *(cols[c].to_pylist() for c in ("ok", "model_type", "content", "location")))]
+        return cols | {"valid": pa.array([v for v, _ in verdicts], pa.bool_()),
+                       "reason": pa.array([r for _, r in verdicts], pa.string())}
+
+    def run(batches):
+        for batch in batches:
+            for chosen, decode in ((pc.invert(batch.column("is_model")), protobuf.decode_record_values),
+                                   (batch.column("is_model"), models)):
+                part = batch.filter(chosen)
+                if not part.num_rows:
+                    continue
+                cols = dict(zip(part.schema.names, part.columns)) | decode(part.column("value"))
+                yield pa.RecordBatch.from_arrays(
+                    [cols[f.name] if f.name in cols else pa.nulls(part.num_rows, types[f.dataType.simpleString()])
+                     for f in schema.fields], names=schema.names)
+
+    return src.mapInArrow(run, schema)
+
+
 def split_bad_messages(record_messages: DataFrame, model_messages: DataFrame) -> DataFrame:
     """stage, kafka_partition, kafka_offset, msg_ts, value of every undecodable message."""
     r = decode_records(record_messages.select(*MESSAGE_KEYS, "value"))

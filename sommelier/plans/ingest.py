@@ -62,6 +62,13 @@ def ingest_model_messages(spark: SparkSession, model_messages: DataFrame, target
     return spark.read.parquet(f"{target}/model_log")
 
 
+def record_line_messages(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(path, line_no, msg_key, value of every good line as a WineRecord message keyed 'wine'; bad lines)."""
+    good, bad = csv_lines.scan_records_csv(lines)
+    return messages.encode_records(good, id_col="path", keep=("line_no",)).select(
+        "path", "line_no", F.lit(None).cast("binary").alias("msg_key"), "value"), bad
+
+
 def record_publisher_job(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:
     """Publish good record lines as WineRecord messages keyed 'wine' with a null message key.
 
@@ -70,9 +77,7 @@ def record_publisher_job(spark: SparkSession, lines: DataFrame, target: str) ->
     reason. Lines that an earlier run has written are not written again.
     Returns path, line_no and value of every published message.
     """
-    good, bad = csv_lines.scan_records_csv(lines)
-    published = (messages.encode_records(good, id_col="path", keep=("line_no",))
-                 .select("path", "line_no", F.lit(None).cast("binary").alias("msg_key"), "value"))
+    published, bad = record_line_messages(lines)
     line = ["path", "line_no"]
     sinks.publish_folder(sinks.append_new(published, f"{target}/topic", line), f"{target}/topic", "wine-records",
                          keep=("path", "line_no"))
@@ -83,6 +88,17 @@ def record_publisher_job(spark: SparkSession, lines: DataFrame, target: str) ->
 DESCRIPTIONS = {2: "generated from SparkML", 0: "generated from TensorFlow"}
 
 
+def model_file_messages(listing: DataFrame, folder: str | None = None) -> DataFrame:
+    """path, name, model_type, modification_time, msg_key and value of every model file as a message."""
+    files = model_files.scan_model_files(listing, folder)
+    desc = F.when(F.col("model_type") == 2, DESCRIPTIONS[2]).otherwise(DESCRIPTIONS[0])
+    rows = files.select("path", "name", desc.alias("description"), "data_type", "model_type", "modification_time",
+                        "content", F.lit(None).cast("string").alias("location"))
+    return rows.select("path", "name", "model_type", "modification_time").join(
+        messages.encode_models(rows, id_col="path"), "path").select(
+        "path", "name", "model_type", "modification_time", F.lit(None).cast("binary").alias("msg_key"), "value")
+
+
 def model_publisher_job(spark: SparkSession, listing: DataFrame, target: str,
                         folder: str | None = None) -> DataFrame:
     """Publish each model file of a folder (all folders when None) as a model message.
@@ -90,13 +106,7 @@ def model_publisher_job(spark: SparkSession, listing: DataFrame, target: str,
     The messages go to the folder ``target/topic``, which a serving job can read
     as a topic. Files that an earlier run has published are left out.
     """
-    files = model_files.scan_model_files(listing, folder)
-    desc = F.when(F.col("model_type") == 2, DESCRIPTIONS[2]).otherwise(DESCRIPTIONS[0])
-    rows = files.select("path", "name", desc.alias("description"), "data_type", "model_type",
-                        "content", F.lit(None).cast("string").alias("location"))
-    encoded = messages.encode_models(rows, id_col="path")
-    out = rows.select("path", "name", "model_type").join(encoded, "path")
-    out = out.select("path", "name", "model_type", F.lit(None).cast("binary").alias("msg_key"), "value")
+    out = model_file_messages(listing, folder)
     sinks.publish_folder(sinks.append_new(out, f"{target}/topic", ["path"]), f"{target}/topic", "wine-models",
                          keep=("path", "name", "model_type"))
     return spark.read.parquet(f"{target}/topic").select("path", "name", "model_type", "value")

@@ -8,7 +8,7 @@ returns the written rows as a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import messages, stats
@@ -18,6 +18,11 @@ from ..streaming import broadcast, keyed
 PACK = 1 << 40
 
 
+def position() -> Column:
+    """A message's partition and offset as one number, the version of a model that it holds."""
+    return F.col("kafka_partition").cast("bigint") * F.lit(PACK) + F.col("kafka_offset")
+
+
 def _records_union(spark: SparkSession, records_path: str, files_per_batch=None,
                    after=None) -> DataFrame:
     rec = keyed.table_stream(spark, records_path, files_per_batch)
@@ -104,7 +109,7 @@ def _topic_unions(spark: SparkSession, record_topic: str, model_topic: str,
         .observe("record_decoding", *counts())
     mod = messages.decode_models(topics.topic_stream(spark, model_topic, files_per_batch)) \
         .observe("model_decoding", *counts())
-    seq = F.col("kafka_partition").cast("bigint") * F.lit(PACK) + F.col("kafka_offset")
+    seq = position()
     good_rec = (rec.filter("ok").withColumn("ts", F.col("msg_ts")).withColumn("_seq", seq))
     good_mod = mod.filter("ok").select(seq.alias("version"), "data_type",
                                        F.col("msg_ts").alias("ts"), "model_type", "content",
@@ -129,9 +134,13 @@ def _quarantine(spark: SparkSession, rec: DataFrame, mod: DataFrame, work: str)
                         *messages.MESSAGE_KEYS, "value"))
     keyed.run_to_end(bad_rec.unionByName(bad_mod).unionByName(rejected),
                      f"{work}/quarantine", f"{work}/quarantine_checkpoint")
+    # Names stay beside the state, so that reports need not read the topic again.
+    keyed.run_to_end(mod.filter("ok").select(position().alias("version"), "name", "description"),
+                     f"{work}/names", f"{work}/names_checkpoint")
 
 
-def _job_rows(out: DataFrame) -> DataFrame:
+def job_rows(out: DataFrame) -> DataFrame:
+    """Rows of the keyed stream over topics, with the positions of the record's and the model's message."""
     return out.select(F.col("id_a").cast("int").alias("kafka_partition"),
                       F.col("id_b").alias("kafka_offset"), F.col("ts").alias("msg_ts"),
                       "data_type", F.shiftright("version", 40).cast("int").alias("model_partition"),
@@ -152,7 +161,7 @@ def keyed_serving_job(spark: SparkSession, record_topic: str, model_topic: str,
                                     record_start="latest")
     _quarantine(spark, rec, mod, work)
     keyed.run_to_end(keyed.serve_stream(union, field_map), f"{work}/out", f"{work}/checkpoint")
-    return _job_rows(spark.read.parquet(f"{work}/out"))
+    return job_rows(spark.read.parquet(f"{work}/out"))
 
 
 def broadcast_serving_job(spark: SparkSession, record_topic: str, model_topic: str,
@@ -163,21 +172,19 @@ def broadcast_serving_job(spark: SparkSession, record_topic: str, model_topic: s
     _quarantine(spark, rec, mod, work)
     broadcast.run_broadcast(spark, union, field_map, f"{work}/history", f"{work}/out",
                             f"{work}/checkpoint")
-    return _job_rows(broadcast.read_output(spark, f"{work}/out"))
+    return job_rows(broadcast.read_output(spark, f"{work}/out"))
 
 
-def stats_query(spark: SparkSession, model_topic: str, work: str,
-                keys: list[str] | None = None) -> DataFrame:
+def stats_query(spark: SparkSession, work: str, keys: list[str] | None = None) -> DataFrame:
     """For listed keys (all when None), the keyed job's current model, since and timings.
 
-    Reads the job's committed state; the model's name and description come from
-    the decoded model topic, joined on the version.
+    Reads the job's committed state and the names it keeps beside it, never the
+    topics.
     """
     live = keyed.live_stats(spark, f"{work}/checkpoint")
     if keys is not None:
         live = live.filter(F.col("data_type").isin(list(keys)))
-    names = messages.decoded_model_log(topics.batch_read(spark, model_topic)).select(
-        "version", "name", "description")
+    names = spark.read.parquet(f"{work}/names").dropDuplicates(["version"])
     return (live.join(names, "version", "left")
             .select("data_type", F.shiftright("version", 40).cast("int").alias("model_partition"),
                     (F.col("version") % F.lit(PACK)).alias("model_offset"), "name", "description",
@@ -186,7 +193,7 @@ def stats_query(spark: SparkSession, model_topic: str, work: str,
                     "max_ms"))
 
 
-def watch_stats(spark: SparkSession, model_topic: str, work: str, keys: list[str] | None = None,
+def watch_stats(spark: SparkSession, work: str, keys: list[str] | None = None,
                 interval_s: float = 20.0, times: int | None = None):
     """Report the keyed job's current-model statistics every ``interval_s`` seconds.
 
@@ -197,7 +204,7 @@ def watch_stats(spark: SparkSession, model_topic: str, work: str, keys: list[str
     import time as _time
     done = 0
     while times is None or done < times:
-        yield stats_query(spark, model_topic, work, keys)
+        yield stats_query(spark, work, keys)
         done += 1
         if times is None or done < times:
             _time.sleep(interval_s)

@@ -15,7 +15,7 @@ from .. import tables
 from ..operators import admission, asof, bundles, catalog, kinds, messages, scoring, stats
 from ..session import prepared, scratch_path
 from ..sources import csv_lines, model_files, sinks, topics
-from . import ingest, jobs, serving
+from . import ingest, jobs, live, serving
 
 
 def _t(spark, folder, name):
@@ -362,7 +362,7 @@ def stats_query_job(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_path(spark, "stats-query")
     jobs.keyed_serving_job(spark, _path(folder, "record_messages"),
                            _path(folder, "model_messages"), tables.field_map(spark, folder), work)
-    return jobs.stats_query(spark, _path(folder, "model_messages"), work)
+    return jobs.stats_query(spark, work)
 
 
 @prepared
@@ -437,3 +437,17 @@ def score_bundle(spark: SparkSession, folder: str) -> DataFrame:
     """Serve the wine records with the dense graphs of saved bundles."""
     return bundles.score_bundle(_t(spark, folder, "wine_records"), _t(spark, folder, "tensor_models"),
                                 _t(spark, folder, "bundle_files"))
+
+
+@prepared
+def live_serving_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each key's statistics after each day, read from one job that serves day after day."""
+    return live.serve_by_day(spark, _t(spark, folder, "record_messages"), _t(spark, folder, "model_messages"),
+                             tables.field_map(spark, folder), scratch_path(spark, "live-serving"))
+
+
+@prepared
+def publish_and_serve_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What a running job serves while model files and record files are published to it."""
+    return live.publish_and_serve(spark, _t(spark, folder, "record_lines"), _t(spark, folder, "model_files"),
+                                  tables.field_map(spark, folder), scratch_path(spark, "publish-and-serve"))

@@ -224,14 +224,14 @@ def serve_stream(union: DataFrame, field_map: dict[str, str], salts: int = SALTS
     are counts, sums, minima and maxima, so the salts' figures merge exactly
     (``live_stats``).
     """
+    # One pass over the rows, so that a streaming source is read once and its batches stay whole.
     is_record = F.col("kind") == F.lit(RECORD)
     spread = F.pmod(F.xxhash64("id_a", "id_b", "seq"), F.lit(salts)).cast("int")
-    every = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
-    recs = union.filter(is_record).withColumn("_salt", spread)
-    rest = (union.filter(~is_record).withColumn("_salt", every)
-            .withColumn("seed_usage", F.when(F.col("_salt") == 0, F.col("seed_usage"))
-                        .otherwise(F.when(F.col("seed_usage").isNotNull(), F.lit(0).cast("long")))))
-    return (recs.unionByName(rest).groupBy("data_type", "_salt")
+    every = F.sequence(F.lit(0), F.lit(salts - 1))
+    placed = (union.withColumn("_salt", F.explode(F.when(is_record, F.array(spread)).otherwise(every)))
+              .withColumn("seed_usage", F.when(F.col("_salt") == 0, F.col("seed_usage"))
+                          .otherwise(F.when(F.col("seed_usage").isNotNull(), F.lit(0).cast("long")))))
+    return (placed.groupBy("data_type", "_salt")
             .applyInPandasWithState(make_processor(field_map), OUTPUT, STATE, "append",
                                     GroupStateTimeout.NoTimeout))
 

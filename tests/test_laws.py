@@ -217,8 +217,7 @@ def test_statistics_are_reported_at_an_interval(spark, folder):
     fmap = tables.field_map(spark, folder)
     jobs.keyed_serving_job(spark, f"{folder}/record_messages.parquet",
                            f"{folder}/model_messages.parquet", fmap, work)
-    reports = list(jobs.watch_stats(spark, f"{folder}/model_messages.parquet", work,
-                                    interval_s=0.0, times=2))
+    reports = list(jobs.watch_stats(spark, work, interval_s=0.0, times=2))
     assert len(reports) == 2
     assert rows(reports[0], "data_type", "model_offset") == rows(reports[1], "data_type", "model_offset")
     assert reports[0].count() > 0
