@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import tables
-from ..operators import admission, asof, bundles, catalog, kinds, messages, scoring, stats
+from ..operators import admission, asof, bundles, catalog, exported, kinds, messages, scoring, stats
 from ..session import prepared, scratch_path
 from ..sources import csv_lines, model_files, sinks, topics
 from . import ingest, jobs, live, serving
@@ -451,3 +451,9 @@ def publish_and_serve_job(spark: SparkSession, folder: str) -> DataFrame:
     """What a running job serves while model files and record files are published to it."""
     return live.publish_and_serve(spark, _t(spark, folder, "record_lines"), _t(spark, folder, "model_files"),
                                   tables.field_map(spark, folder), scratch_path(spark, "publish-and-serve"))
+
+
+@prepared
+def score_exported_models(spark: SparkSession, folder: str) -> DataFrame:
+    return exported.score_exported_models(_t(spark, folder, "wine_records"), _t(spark, folder, "exported_models"),
+                                          tables.field_map(spark, folder))
