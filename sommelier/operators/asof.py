@@ -13,22 +13,25 @@ intervals needs a window over the model log only, which is small next to the
 records, so records are never sorted per key and a hot key never lands in one
 window task.
 
-Intervals are cut into time buckets (a day by default) and the join key is
-(key, bucket), with the exact time range as a residual condition:
-
-- ``keyed``: a shuffled sort-merge join of records and bucketed intervals.
+Time is cut into buckets (a day by default) and the join key is (key, bucket),
+with the exact time range as a residual condition. A version stands in the
+bucket it starts in, and the version in force at the start of a bucket is carried
+into it if the key has records there. The table to join thus has one row for each
+version and for each (key, bucket) pair with records, however long a version
+holds:
+
+- ``keyed``: a shuffled sort-merge join of records and bucketed versions.
   A hot key's records spread over its buckets, and adaptive execution splits
   any remaining hot (key, bucket) partition (skew join), so a key holding a
   third of all records is spread over many tasks.
-- ``broadcast``: the bucketed intervals are copied to every executor and
+- ``broadcast``: the bucketed versions are copied to every executor and
   records stay where they are (no record shuffle). Used only when the
-  interval table is below a row limit that is checked before planning; above
-  it the keyed form is used.
+  table is below a row limit that is checked before planning; above it the
+  keyed form is used.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,7 +51,7 @@ def intervals(admitted_models: DataFrame, key: str = "data_type", ts: str = "ts"
             .withColumn("_to", F.lead("_from").over(w)))
 
 
-# Width of the time buckets that intervals are cut into for the join.
+# Width of the time buckets that the join meets in.
 BUCKET_SECONDS = 86_400
 
 
@@ -61,19 +64,22 @@ def _bucket(micros: Column, width_us: int) -> Column:
     return ((micros - F.pmod(micros, F.lit(width_us))) / F.lit(width_us)).cast("long")
 
 
-def bucketed(iv: DataFrame, width_us: int, tail: int) -> DataFrame:
-    """Intervals repeated once per time bucket they overlap.
+def bucketed(iv: DataFrame, places: DataFrame, width_us: int) -> DataFrame:
+    """The intervals of each bucket: those that start in it, and the one in force at its start.
 
-    A closed interval [from, to) covers the buckets of ``from`` to ``to`` less
-    one microsecond; the open (latest) interval of a key covers its start
-    bucket up to ``tail``, the bucket that every later record is clamped to.
-    Empty intervals (two versions at one instant) cover nothing.
+    ``places`` has the (_key, _b) pairs with records. Each puts a mark at the start
+    of its bucket into the key's sequence of versions and takes the version before
+    it. Empty intervals (two versions at one instant) are left out.
     """
-    start = _bucket(_micros(F.col("_from")), width_us)
-    end = F.when(F.col("_to").isNull(), F.lit(tail)).otherwise(
-        _bucket(_micros(F.col("_to")) - F.lit(1), width_us))
-    return (iv.filter(F.col("_to").isNull() | (F.col("_to") > F.col("_from")))
-            .withColumn("_b", F.explode(F.sequence(start, F.greatest(start, end)))))
+    own = F.struct("_version", "_from", "_to")
+    marks = places.distinct().select("_key", (F.col("_b") * width_us).alias("_at"), F.lit(0).alias("_kind"),
+                                     F.lit(None).cast(iv.select(own.alias("x")).schema["x"].dataType).alias("_own"))
+    starts = iv.select("_key", _micros(F.col("_from")).alias("_at"), F.lit(1).alias("_kind"), own.alias("_own"))
+    so_far = (Window.partitionBy("_key").orderBy("_at", "_kind", "_own._version")
+              .rowsBetween(Window.unboundedPreceding, 0))
+    return (marks.union(starts).withColumn("_own", F.last("_own", ignorenulls=True).over(so_far))
+            .filter("_own is not null and (_own._to is null or _own._to > _own._from)")
+            .select("_key", _bucket(F.col("_at"), width_us).alias("_b"), "_own.*"))
 
 
 def join_intervals(records: DataFrame, iv: DataFrame, key: str = "data_type", ts: str = "ts",
@@ -82,39 +88,17 @@ def join_intervals(records: DataFrame, iv: DataFrame, key: str = "data_type", ts
     """Records with the ``version`` in force; ``how='left'`` keeps unserved records.
 
     Both sides are joined on (key, time bucket) with the exact time range as a
-    residual condition, so a record is compared only with the intervals that
-    overlap its bucket however long the key's history is, and a hot key's
-    records spread over many join keys. Records after the newest interval
-    start share the last (tail) bucket, which only open intervals reach. One
-    small aggregate over the (kept) intervals fixes the tail and the size of the
-    bucketed table, which decides whether it may be broadcast.
+    residual condition, so a record is compared only with the versions of its
+    bucket however long the key's history is, and a hot key's records spread over
+    many join keys.
     """
     width = int(bucket_seconds) * 1_000_000
-    iv = iv.persist(StorageLevel.MEMORY_AND_DISK)
-    start = _bucket(_micros(F.col("_from")), width)
-    closed = F.col("_to").isNotNull() & (F.col("_to") > F.col("_from"))
-    span = _bucket(_micros(F.col("_to")) - F.lit(1), width) - start + 1
-    # One pass over the small interval table gives the tail bucket and the size of the
-    # bucketed table (closed spans, plus open intervals reaching the tail).
-    stats = iv.agg(F.count(F.lit(1)).alias("n"), F.max(start).alias("last"),
-                   F.coalesce(F.sum(F.when(closed, span)), F.lit(0)).alias("closed_rows"),
-                   F.count(F.when(F.col("_to").isNull(), 1)).alias("open_n"),
-                   F.coalesce(F.sum(F.when(F.col("_to").isNull(), start)), F.lit(0))
-                   .alias("open_starts")).first()
-    if not stats["n"]:
-        empty = iv.select(F.col("_key"), F.col("_version"), F.col("_from"), F.col("_to")).limit(0)
-        joined = records.join(empty, records[key] == empty["_key"], how)
-        return joined.drop("_key", "_from", "_to").withColumnRenamed("_version", "version")
-    tail = stats["last"] + 1
-    bucketed_rows = stats["closed_rows"] + stats["open_n"] * (tail + 1) - stats["open_starts"]
-    ivb = bucketed(iv, width, tail)
-    rb = records.withColumn("_rb", F.least(_bucket(_micros(F.col(ts)), width), F.lit(tail)))
-    if strategy == "broadcast":
-        if bucketed_rows <= BROADCAST_INTERVAL_LIMIT:
-            ivb = F.broadcast(ivb)
-        else:
-            strategy = "keyed"
-    if strategy == "keyed":
+    rb = records.withColumn("_rb", _bucket(_micros(F.col(ts)), width))
+    places = rb.select(F.col(key).alias("_key"), F.col("_rb").alias("_b")).dropna()
+    ivb = bucketed(iv, places, width)
+    if strategy == "broadcast" and ivb.limit(BROADCAST_INTERVAL_LIMIT + 1).count() <= BROADCAST_INTERVAL_LIMIT:
+        ivb = F.broadcast(ivb)
+    else:
         ivb = ivb.hint("shuffle_merge")
     cond = ((rb[key] == ivb["_key"]) & (rb["_rb"] == ivb["_b"])
             & (rb[ts] >= ivb["_from"]) & (ivb["_to"].isNull() | (rb[ts] < ivb["_to"])))

@@ -70,3 +70,12 @@ def test_running_stats_equal_a_single_window(spark, data_dir):
                          F.sum("d").over(w), F.min("d").over(w), F.max("d").over(w)).collect()
     got = stats.running_stats(records, log).collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+
+
+def test_the_joined_table_does_not_grow_with_the_time_a_version_holds(spark):
+    from pyspark.sql import functions as F
+    at = F.timestamp_seconds(F.col("id") % 100 * 86_400)
+    log = spark.range(500).select((F.col("id") % 250).alias("data_type"), at.alias("ts"), F.col("id").alias("version"))
+    records = spark.range(1000).select((F.col("id") % 300).alias("data_type"), (F.col("id") * 3).alias("day"))
+    places = records.select(F.col("data_type").alias("_key"), F.col("day").alias("_b"))
+    assert asof.bucketed(asof.intervals(log), places, 86_400_000_000).count() <= 500 + 1000
