@@ -15,7 +15,7 @@ from .. import tables
 from ..operators import admission, asof, bundles, catalog, exported, kinds, messages, scoring, stats
 from ..session import prepared, scratch_path
 from ..sources import csv_lines, model_files, sinks, topics
-from . import ingest, jobs, live, serving
+from . import ingest, jobs, live, review, serving
 
 
 def _t(spark, folder, name):
@@ -457,3 +457,20 @@ def publish_and_serve_job(spark: SparkSession, folder: str) -> DataFrame:
 def score_exported_models(spark: SparkSession, folder: str) -> DataFrame:
     return exported.score_exported_models(_t(spark, folder, "wine_records"), _t(spark, folder, "exported_models"),
                                           tables.field_map(spark, folder))
+
+
+@prepared
+def roll_back_models(spark: SparkSession, folder: str) -> DataFrame:
+    return review.roll_back_models(_t(spark, folder, "wine_records"), _t(spark, folder, "model_log"),
+                                   tables.field_map(spark, folder))
+
+
+@prepared
+def input_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return review.input_drift(_t(spark, folder, "wine_records"), _t(spark, folder, "model_log"))
+
+
+@prepared
+def evaluate_models(spark: SparkSession, folder: str) -> DataFrame:
+    return review.evaluate_models(_t(spark, folder, "record_lines"), _t(spark, folder, "model_log"),
+                                  tables.field_map(spark, folder))

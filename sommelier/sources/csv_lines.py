@@ -54,11 +54,19 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
                       F.col("value").alias("line"))
 
 
-def scan_records_csv(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(good records, bad lines) from path, line_no, line."""
+def labelled_records(lines: DataFrame) -> DataFrame:
+    """Good lines whose 12th cell is a finite number: their records with that number as ``quality``."""
+    cell = F.regexp_replace(F.try_element_at(F.split("line", ";", -1), F.lit(len(FEATURES) + 1)), EDGES, "")
+    quality = F.when(cell.rlike(NUMBER), cell.try_cast("double"))
+    good, _ = scan_records_csv(lines.withColumn("quality", quality), ("quality",))
+    return good.filter(F.abs("quality") < float("inf"))
+
+
+def scan_records_csv(lines: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """(good records, bad lines) from path, line_no, line; good records also have the columns ``keep``."""
     cells = F.transform(F.split(F.col("line"), ";", -1),
                         lambda c: F.regexp_replace(c, EDGES, ""))
-    parsed = lines.select("path", "line_no", "line", cells.alias("_c"))
+    parsed = lines.select("path", "line_no", "line", *keep, cells.alias("_c"))
     first = [F.try_element_at(F.col("_c"), F.lit(i + 1)) for i in range(len(FEATURES))]
     numeric = F.size("_c") >= len(FEATURES)
     for c in first:
@@ -69,7 +77,7 @@ def scan_records_csv(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     tagged = parsed.withColumn("_reason", reason)
     good = tagged.filter(F.col("_reason").isNull()).select(
         "path", "line_no", F.lit("wine").alias("data_type"),
-        *[c.try_cast("double").alias(name) for c, name in zip(first, FEATURES)])
+        *[c.try_cast("double").alias(name) for c, name in zip(first, FEATURES)], *keep)
     bad = tagged.filter(F.col("_reason").isNotNull()).select(
         "path", "line_no", "line", F.col("_reason").alias("reason"))
     return good, bad
