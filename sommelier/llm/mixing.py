@@ -1,11 +1,11 @@
 """Mixing sources to target weights with a low-discrepancy schedule.
 
-The mix is a sequence of slots. Slot ``i`` maps the point ``frac(i / golden
-ratio)`` through the cumulative target weights to a source, so any stretch of
-the mix holds the sources close to their weights. The documents of a source,
-in a shuffled order, form one stream of words that starts again when it ends;
-the stream is cut into blocks of equal length, one for each slot of the source,
-and slots and blocks meet by rank.
+The mix is a sequence of slots of equal length. Slot ``i`` maps the point
+``frac(i / golden ratio)`` through the cumulative target weights to a source, so
+any stretch of the mix holds the sources close to their weights, and the number
+of its slots decides how much of a source is taken. The documents of a source, in
+a shuffled order, form one stream of words that starts again when it ends; the
+stream is cut into blocks, and slots and blocks meet by rank.
 
 Ranks and positions are running totals over groups that may hold most of the
 data, so each group is cut into about as many buckets as a bucket has rows:
@@ -23,7 +23,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 GOLDEN = 0.6180339887498949
 WEIGHTS = (1.0, 2.0, 3.0)
 MAX_REPEATS = 3
-SLOT_WORDS = 2048
+# Words in a slot: this many, or fewer where the mix would have too few slots.
+SLOT_WORDS, SLOTS = 2048, 100_000
 # Cells of the unit interval in which slots and source weights meet.
 CELLS = 4096
 
@@ -78,15 +79,21 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS,
             .select("source", "source_no", "source_size", "target", "_from", "_to", "_rows", "_total"))
 
 
-def slot_schedule(sources: DataFrame, slot_words: int = SLOT_WORDS) -> DataFrame:
-    """The mix's slots: (slot, source_no, rank within the source, words per block).
+def slot_length(sources: DataFrame, slot_words: int = SLOT_WORDS) -> tuple[int, int]:
+    """(words in a slot, number of slots) of a mix as large as all documents."""
+    words = sources.agg(F.max("_total")).first()[0] or 0
+    length = max(1, min(slot_words, words // SLOTS))
+    return length, -(-words // length)
+
+
+def slot_schedule(sources: DataFrame, slots: int, step: float = GOLDEN) -> DataFrame:
+    """The mix's slots: (slot, source_no, rank within the source).
 
-    A source with a target that no point falls on gets one slot at the end.
+    The points follow each other by ``step``. A source with a target that no
+    point falls on gets one slot at the end.
     """
     spark = sources.sparkSession
-    words = sources.agg(F.max("_total")).first()[0] or 0
-    slots = -(-words // slot_words)
-    point = F.col("slot") * GOLDEN % 1.0
+    point = F.col("slot") * step % 1.0
     cell = lambda c: F.least(F.floor(F.col(c) * CELLS), F.lit(CELLS - 1))
     wanted = sources.filter("target >= 1")
     cells = wanted.withColumn("cell", F.explode(F.sequence(cell("_from"), cell("_to"))))
@@ -94,15 +101,11 @@ def slot_schedule(sources: DataFrame, slot_words: int = SLOT_WORDS) -> DataFrame
               .withColumn("_point", point).withColumn("cell", cell("_point"))
               .join(cells.select("cell", "source_no", "_from", "_to"), "cell")
               .filter("_point >= _from and _point < _to").select("slot", "source_no"))
-    counts = chosen.groupBy("source_no").agg(F.count("*").alias("_slots"))
-    missed = (wanted.join(counts, "source_no", "left_anti")
+    missed = (wanted.join(chosen.select("source_no").distinct(), "source_no", "left_anti")
               .select((F.col("source_no") + slots).alias("slot"), "source_no"))
     bucket = F.floor(F.col("slot") / max(1, int(slots ** 0.5)))
-    ranked = _running_total(chosen.union(missed).withColumn("_bucket", bucket), "source_no", "_bucket",
-                            [F.col("slot")], F.lit(1).cast("long"), "rank")
-    block = F.ceil(F.floor("target") / F.coalesce("_slots", F.lit(1)))
-    blocks = wanted.join(counts, "source_no", "left").select("source_no", block.alias("block_words"))
-    return ranked.join(blocks, "source_no").select("slot", "source_no", "rank", "block_words")
+    return _running_total(chosen.union(missed).withColumn("_bucket", bucket), "source_no", "_bucket",
+                          [F.col("slot")], F.lit(1).cast("long"), "rank").select("slot", "source_no", "rank")
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
@@ -120,49 +123,51 @@ def document_sizes(docs: DataFrame) -> DataFrame:
     ).checkpoint()
 
 
-def mix_blocks(sizes: DataFrame, sources: DataFrame, slot_words: int = SLOT_WORDS) -> DataFrame:
+def mix_blocks(sizes: DataFrame, sources: DataFrame, slot_words: int = SLOT_WORDS, step: float = GOLDEN,
+               max_repeats: int = MAX_REPEATS) -> DataFrame:
     """The mix itself: for each slot, which words of which documents it holds.
 
-    Columns: slot, row, doc_id, first_word (position in the document), words.
+    Columns: slot, row, doc_id, pass (how often the source has been used up before),
+    first_word (position in the document), words.
     """
     numbered = (sizes.join(sources, sizes["source"].eqNullSafe(sources["source"]))
-                .select("row", "doc_id", "size", "source_no", "source_size", "target",
+                .select("row", "doc_id", "size", "source_no", "source_size",
                         F.xxhash64("doc_id", "size").alias("_order"),
                         F.ceil(F.sqrt("_rows")).alias("_buckets"))
                 .withColumn("_bucket", F.pmod("_order", "_buckets")))
     placed = _running_total(numbered, "source_no", "_bucket", [F.col("_order"), F.col("row")],
                             F.col("size"), "_start")
-    schedule = slot_schedule(sources, slot_words)
-    widths = schedule.groupBy("source_no").agg(F.max("block_words").alias("block_words"))
-    end = F.floor("target")
-    pass_start = F.col("_pass") * F.col("source_size") + F.col("_start")
-    pieces = (placed.filter("size > 0").join(widths, "source_no")
-              .withColumn("_pass", F.explode(F.sequence(F.lit(0), F.floor((end - 1) / F.col("source_size")))))
+    length, slots = slot_length(sources, slot_words)
+    schedule = slot_schedule(sources, slots, step)
+    ends = schedule.groupBy("source_no").agg((F.count("*") * length).alias("_slot_words"))
+    end = F.least("_slot_words", F.col("source_size") * max_repeats)
+    pass_start = F.col("pass") * F.col("source_size") + F.col("_start")
+    pieces = (placed.filter("size > 0").join(ends, "source_no")
+              .withColumn("pass", F.explode(F.sequence(F.lit(0), F.floor((end - 1) / F.col("source_size")))))
               .withColumn("_from", pass_start)
               .withColumn("_to", F.least(pass_start + F.col("size"), end))
               .filter("_from < _to")
-              .withColumn("rank", F.explode(F.sequence(F.expr("_from div block_words"),
-                                                       F.expr("(_to - 1) div block_words"))))
-              .drop("block_words"))
-    block_start = F.col("rank") * F.col("block_words")
+              .withColumn("rank", F.explode(F.sequence(F.expr(f"_from div {length}"), F.expr(f"(_to - 1) div {length}")))))
+    block_start = F.col("rank") * length
     first = F.greatest("_from", block_start)
     return (pieces.join(schedule, ["source_no", "rank"])
-            .select("slot", "row", "doc_id", (first - F.col("_from")).alias("first_word"),
-                    (F.least("_to", block_start + F.col("block_words")) - first).alias("words")))
+            .select("slot", "row", "doc_id", "pass", (first - F.col("_from")).alias("first_word"),
+                    (F.least("_to", block_start + length) - first).alias("words")))
 
 
 def mix_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS,
-                  slot_words: int = SLOT_WORDS) -> DataFrame:
+                  slot_words: int = SLOT_WORDS, step: float = GOLDEN) -> DataFrame:
     """What the mix takes of every document.
 
     Returns doc_id, size, source_size, target (of the source) and taken (words,
-    repeats counted), one row per input row. Texts without words take part with
-    size 0; repeated rows are separate documents; an empty table gives no rows.
-    Other columns of ``docs`` are ignored.
+    repeats counted), one row per input row. A source comes within a few slots of
+    its target. Texts without words take part with size 0; repeated rows are
+    separate documents; an empty table gives no rows. Other columns of ``docs``
+    are ignored.
     """
     sizes = document_sizes(docs)
     sources = source_targets(sizes, weights, max_repeats).checkpoint()
-    taken = (mix_blocks(sizes, sources, slot_words)
+    taken = (mix_blocks(sizes, sources, slot_words, step, max_repeats)
              .groupBy("row").agg(F.sum("words").alias("taken")))
     return (sizes.join(sources, sizes["source"].eqNullSafe(sources["source"]))
             .join(taken, "row", "left")
@@ -170,15 +175,17 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_rep
                     F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
 
 
-def apply_mix(docs: DataFrame, **options) -> DataFrame:
-    """The documents of the mix: each whole, as often as the mix touches it, with their columns kept.
+def apply_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS,
+              slot_words: int = SLOT_WORDS, step: float = GOLDEN) -> DataFrame:
+    """The documents of the mix in the order of its slots: each whole, once for each pass that touches it.
 
-    Rows that share a doc_id appear as often as the one taken most; documents
+    All columns are kept. Rows that share a doc_id appear together; documents
     without words are left out.
     """
-    copies = (mix_documents(docs, **options).filter("taken > 0")
-              .groupBy(F.col("doc_id").alias("_id"))
-              .agg(F.max(F.ceil(F.col("taken") / F.col("size"))).alias("_copies")))
-    return (docs.join(copies, docs["doc_id"].eqNullSafe(copies["_id"]))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*(docs[c] for c in docs.columns)))
+    sizes = document_sizes(docs)
+    sources = source_targets(sizes, weights, max_repeats).checkpoint()
+    copies = (mix_blocks(sizes, sources, slot_words, step, max_repeats)
+              .groupBy("doc_id", "pass").agg(F.min("slot").alias("slot")))
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"))
+    return (rows.join(copies, rows["doc.doc_id"].eqNullSafe(copies["doc_id"]))
+            .repartitionByRange("slot", "doc_id").sortWithinPartitions("slot", "doc_id").select("doc.*"))
