@@ -6,26 +6,27 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-# Characters of each training document that are read; scored texts are read whole.
-TRAINING_CHARS = 20_000
-
 
 def held_out(doc_id: str = "doc_id") -> Column:
     """Whether a document's label is kept back for measuring: a quarter of all, by a hash of the id."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> list[Row]:
-    """At most ``per_class`` labelled documents of each class that are not held out: (text, y).
+def training_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int, features) -> list[Row]:
+    """At most ``per_class`` labelled documents of each class that are not held out: (features, y).
 
-    The documents with the smallest id hashes are taken, so reruns agree.
+    ``features`` turns the text column into what a model learns from; it runs on
+    the executors and reads whole texts, which never reach the driver. The
+    documents with the smallest id hashes are taken, so reruns agree. Of rows that
+    repeat a doc_id the smallest text counts.
     """
-    usable = labels.filter(~held_out()).select("doc_id", F.col(label).cast("int").alias("y"))
+    usable = labels.filter(~held_out()).groupBy("doc_id").agg(F.max(F.col(label).cast("int")).alias("y"))
     chosen = [usable.filter(F.col("y") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
               for y in (0, 1)]
-    return (docs.select("doc_id", F.substring("text", 1, TRAINING_CHARS).alias("text"))
-            .join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
-            .filter("text is not null").orderBy(F.xxhash64("doc_id"), "doc_id", "text").select("text", "y").collect())
+    return (docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
+            .filter("text is not null").groupBy("doc_id", "y").agg(F.min("text").alias("text"))
+            .select("doc_id", "y", features("text").alias("features"))
+            .orderBy(F.xxhash64("doc_id"), "doc_id").select("features", "y").collect())
 
 
 def class_shares(labels: DataFrame, label: str) -> tuple[float, float]:

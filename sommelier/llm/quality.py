@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sommelier.llm.labelled import chance, class_shares, fit_logistic, training_sample
 from sommelier.session import ship_package
@@ -52,24 +53,30 @@ def indicators(text: str | None) -> np.ndarray:
     return np.flatnonzero(present)
 
 
+@F.pandas_udf(T.BinaryType())
+def packed_indicators(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda t: indicators(t).astype(np.int32).tobytes())
+
+
 def fit_svm(rows: list[np.ndarray], y: np.ndarray, scale: np.ndarray) -> tuple[np.ndarray, float]:
     """Weights and bias of the hinge-loss model over unit-length scaled indicators.
 
     Dual coordinate descent: each document has a multiplier between 0 and
     ``PENALTY`` that is set to its best value in turn while the weights follow.
     """
-    values = [scale[r] / (np.linalg.norm(scale[r]) or 1.0) for r in rows]
+    lengths = [np.linalg.norm(scale[r]) or 1.0 for r in rows]
     sign = np.where(y == 1, 1.0, -1.0)
     weights, bias, multiplier = np.zeros(len(scale)), 0.0, np.zeros(len(rows))
     order = np.random.default_rng(0)
     for _ in range(PASSES):
         for i in order.permutation(len(rows)):
-            slack = sign[i] * (weights[rows[i]] @ values[i] + bias) - 1
-            length = values[i] @ values[i] + 1
+            values = scale[rows[i]] / lengths[i]
+            slack = sign[i] * (weights[rows[i]] @ values + bias) - 1
+            length = values @ values + 1
             new = min(max(multiplier[i] - slack / length, 0.0), PENALTY)
             change = (new - multiplier[i]) * sign[i]
             if change:
-                weights[rows[i]] += change * values[i]
+                weights[rows[i]] += change * values
                 bias += change
                 multiplier[i] = new
     return weights, bias
@@ -100,17 +107,21 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -
     Two thirds fit the model and one third the calibration. Without documents of
     both classes, every text gets the share of good labels.
     """
-    sample = training_sample(docs, labels, "quality", per_class)
+    ship_package(docs.sparkSession)
+    sample = training_sample(docs, labels, "quality", per_class, packed_indicators)
     shares = class_shares(labels, "quality")
     y = np.array([r.y for r in sample], dtype=int)
     last = np.arange(len(y)) % 3 == 2
     if not all(((y == k) & part).any() for k in (0, 1) for part in (last, ~last)):
         prior = min(max(shares[1], 1e-9), 1 - 1e-9)
         return Classifier(np.zeros(1 << BITS), np.zeros(1 << BITS), 0.0, 0.0, float(np.log(prior / (1 - prior))))
-    rows = [indicators(r.text) for r in sample]
+    ends = np.cumsum([len(r.features) // 4 for r in sample])
+    rows = np.split(np.frombuffer(b"".join(r.features for r in sample), np.int32), ends[:-1])
+    del sample
     learn = np.flatnonzero(~last)
-    counts = [np.bincount(np.concatenate([rows[i] for i in learn if y[i] == k]), minlength=1 << BITS) + SMOOTHING
-              for k in (0, 1)]
+    counts = [np.full(1 << BITS, SMOOTHING), np.full(1 << BITS, SMOOTHING)]
+    for i in learn:
+        counts[y[i]][rows[i]] += 1
     scale = np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
     weights, bias = fit_svm([rows[i] for i in learn], y[learn], scale)
     values = np.array([margin(rows[i], weights, scale, bias) for i in np.flatnonzero(last)])

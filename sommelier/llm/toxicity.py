@@ -1,9 +1,10 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are trained, one on ordinary text and one on what
-toxic texts hold beside it. A window, a word with the space around it, that
-compresses shorter with the toxic dictionary speaks for toxicity; the document
-scores by its most telling windows, calibrated on labelled documents.
+Two zstandard dictionaries are trained on whole texts: one on the words that toxic
+texts hold clearly more often, one on the rest of ordinary texts. A window, a word
+with the space around it, that compresses shorter with the toxic dictionary speaks
+for toxicity; the document scores by its three most telling windows, calibrated on
+labelled documents.
 
 Windows are a few letters long, where plain compression saves a byte at most.
 They are therefore written with four bytes for each letter, hashed from it and
@@ -14,7 +15,9 @@ bytes, but a sequence of letters that the dictionary lacks costs four each.
 from __future__ import annotations
 
 import functools
+import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 from zlib import crc32
@@ -24,6 +27,7 @@ import pandas as pd
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sommelier.llm.labelled import chance, class_shares, fit_logistic, training_sample
 from sommelier.session import ship_package
@@ -31,8 +35,9 @@ from sommelier.session import ship_package
 SAMPLE_PER_CLASS = 3000
 ORDINARY_BYTES = 110_000
 TOXIC_BYTES = 60_000
-# Windows of one document that train a dictionary.
-TRAINING_WINDOWS = 300
+# Least evidence (log-likelihood ratio) that a word belongs to toxic texts, chosen by
+# cross-validation. By chance alone one word in 16,000 has it.
+LEAST_EVIDENCE = 16.0
 LEVEL = 19
 # Windows whose distance a worker remembers.
 MAX_WINDOWS = 1_000_000
@@ -80,9 +85,11 @@ class Distance(dict):
         return difference
 
     def of(self, text: str | None) -> float:
-        """The strongest window's distance, and a little for the next two; 0 at least."""
-        best = sorted((self[w] for w in windows(text)), reverse=True)[:3]
-        return float(sum(max(0, d) * share for d, share in zip(best, (1.0, 0.1, 0.1))))
+        """The distances of the three strongest windows together; 0 at least."""
+        return self.of_windows(windows(text))
+
+    def of_windows(self, found: set[str]) -> float:
+        return float(sum(max(0, d) for d in sorted((self[w] for w in found), reverse=True)[:3]))
 
 
 @functools.lru_cache(maxsize=1)
@@ -91,6 +98,23 @@ def shared_distance(ordinary: bytes, toxic: bytes) -> Distance:
     return Distance(ordinary, toxic)
 
 
+@F.pandas_udf(T.StringType())
+def joined_windows(texts: pd.Series) -> pd.Series:
+    """The distinct words of each text, in an order that has nothing to do with the text."""
+    return texts.map(lambda t: " ".join(sorted(windows(t), key=lambda w: (crc32(w.encode()), w))))
+
+
+def telling_words(texts: list[tuple[int, list[str]]], least: float = LEAST_EVIDENCE) -> set[str]:
+    """Words that occur in clearly more of the toxic texts (y = 1) than their share of all texts."""
+    toxic, all_ = (Counter(w for y, words in texts if y or every for w in words) for every in (False, True))
+    share = sum(y for y, _ in texts) / len(texts)
+
+    def evidence(n: int, m: int) -> float:
+        return 2 * (n * math.log(n / (m * share)) + ((m - n) * math.log((m - n) / (m * (1 - share))) if m > n else 0))
+
+    return {w for w, n in toxic.items() if n > all_[w] * share and evidence(n, all_[w]) >= least}
+
+
 def _train(texts: list[list[str]], size: int) -> bytes:
     samples = [spread(_PAD + _PAD.join(words) + _PAD) for words in texts if words]
     try:
@@ -102,22 +126,22 @@ def _train(texts: list[list[str]], size: int) -> bytes:
 def fit(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> Model:
     """Train on at most ``per_class`` labelled documents of each class (column ``toxic``).
 
-    Two thirds train the dictionaries and one third the calibration. Without
+    Four fifths train the dictionaries and one fifth the calibration. Without
     documents of both classes, every text gets the share of toxic labels.
     """
-    rows = training_sample(docs, labels, "toxic", per_class)
+    ship_package(docs.sparkSession)
+    rows = [(r.y, r.features.split()) for r in training_sample(docs, labels, "toxic", per_class, joined_windows)]
     shares = class_shares(labels, "toxic")
-    learn, measure = ([r for i, r in enumerate(rows) if (i % 3 == 2) == last] for last in (False, True))
-    if {r.y for r in learn} != {0, 1} or {r.y for r in measure} != {0, 1}:
+    learn, measure = ([r for i, r in enumerate(rows) if (i % 5 == 4) == last] for last in (False, True))
+    if {y for y, _ in learn} != {0, 1} or {y for y, _ in measure} != {0, 1}:
         prior = min(max(shares[1], 1e-9), 1 - 1e-9)
         return Model(b"", b"", 0.0, float(np.log(prior / (1 - prior))))
-    found = [(r.y, sorted(windows(r.text), key=lambda w: (crc32(w.encode()), w))) for r in learn]
-    known = set().union(*(w for y, w in found if not y))
-    ordinary = _train([w[:TRAINING_WINDOWS] for y, w in found if not y], ORDINARY_BYTES)
-    toxic = _train([[w for w in words if w not in known][:TRAINING_WINDOWS] for y, words in found if y], TOXIC_BYTES)
+    telling = telling_words(learn)
+    ordinary = _train([[w for w in words if w not in telling] for y, words in learn if not y], ORDINARY_BYTES)
+    toxic = _train([[w for w in words if w in telling] for y, words in learn if y], TOXIC_BYTES)
     distance = Distance(ordinary, toxic)
-    values = np.array([distance.of(r.text) for r in measure])
-    return Model(ordinary, toxic, *fit_logistic(values, np.array([r.y for r in measure]), shares))
+    values = np.array([distance.of_windows(words) for _, words in measure])
+    return Model(ordinary, toxic, *fit_logistic(values, np.array([y for y, _ in measure]), shares))
 
 
 def score(docs: DataFrame, model: Model, threshold: float = 0.3) -> DataFrame:

@@ -58,3 +58,12 @@ def test_quality_of_the_documents_table(spark):
     rows = scored.join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").collect()
     assert all(unseen(r.doc_id) for r in rows)
     assert sum(r.predicted == r.quality for r in rows) >= 0.98 * len(rows)
+
+
+def test_toxicity_of_the_documents_table(spark):
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    scored = on_tables.toxicity_scores(spark, folder).filter("held_out")
+    rows = scored.join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").collect()
+    toxic = [r.predicted for r in rows if r.toxic]
+    assert sum(toxic) >= 0.8 * len(toxic)
+    assert sum(r.predicted for r in rows if not r.toxic) <= 0.02 * (len(rows) - len(toxic))

@@ -44,3 +44,14 @@ def test_whole_run(spark, folder):
     index = corpus_pipeline.run(spark, folder).collect()
     assert index and [r.start for r in sorted(index, key=lambda r: r.start)][0] == 0
     assert {r.doc_id for r in index} <= {i for i in range(400) if i % 4} | {1003, 1004}
+
+
+def test_odd_rows_pass_every_stage(spark, folder, tmp_path):
+    """Repeated rows, missing ids and columns with unlucky names."""
+    rows = [(1, "a b c", "x", 1)] * 3 + [(None, "one two three", "y", 1)] * 2 + [(None, None, None, None), (2, "", "x", 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _copies int")
+    distinct = corpus_pipeline.distinct_documents(spark, docs, folder).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in distinct) == [(0, ""), (0, "one two three"), (1, "a b c"), (2, "")]
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        assert stage(spark, docs, folder).columns == docs.columns
+        assert stage(spark, docs.limit(0), folder).count() == 0
