@@ -21,10 +21,17 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of every group of near duplicates."""
-    copies = (near_duplicates.near_duplicates(docs).filter("component_id is not null and not kept")
+    """Keep one document of every group of near duplicates, and of rows that repeat a doc_id.
+
+    Documents without an id have no place in a group; of those with equal texts one stays.
+    """
+    copies = (near_duplicates.near_duplicates(docs).filter("doc_id is not null and component_id is not null and not kept")
               .select("doc_id").distinct())
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    left = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    repeated = docs.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    once = left.filter("doc_id is not null").join(repeated, "doc_id", "left_anti").select(docs.columns)
+    again = left.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    return once.union(again).union(left.filter("doc_id is null").dropDuplicates(["text"]))
 
 
 def unseen_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
