@@ -2,11 +2,15 @@ r"""Personal data in texts: patterns with checks, and boosted trees for what the
 
 Generators with high recall propose overlapping candidates: everything that
 looks like an e-mail address, IP address, card or phone number before it is
-checked, and whole runs of digits and separators. Candidates that pass the
-checks of their kind are always found. They also teach a small boosted-tree
-model, which sees the format and the words around a candidate but not the
-checks, how likely a candidate of some form is personal data. Other candidates
-are added from a threshold on that is calibrated on documents kept back.
+checked, whole runs of digits and separators, and single long groups of digits.
+Candidates that pass the checks of their kind are always found.
+
+The others, such as phone numbers without a plus sign, are left to boosted trees.
+Nobody has labelled them, but writers introduce some: "call", "card", "host". The
+trees learn from a candidate's format and the characters beside it how often
+candidates like it are introduced or checked. Phone numbers often are, dates and
+amounts are not. The thresholds are calibrated for each kind on documents kept
+back, so candidates that nothing introduces are found by their form alone.
 
 All work on texts is in SQL functions. Long runs of text are no problem for the
 patterns: quantifiers are possessive and a match starts at the start of its run.
@@ -29,17 +33,26 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
     "run": r"[+(]?[0-9][\x20().0-9-]*[0-9]",
+    "group": r"(?<![0-9])[0-9]{12,19}(?![0-9])",
 }
 # No match of the patterns crosses the border of such a run.
 NUMBER_RUN = r"(?<![\x20().0-9+-])[\x20().+-]*+[0-9][\x20().0-9+-]*+"
 ADDRESS_RUN = rf"(?<![A-Za-z0-9._%+@-]){_LOCAL}*+@[A-Za-z0-9._%+@-]*+"
-# Words before a candidate that hint at its kind.
-CUES = r"(?i)\b(call|phone|tel|mobile|fax|card|visa|credit|account|mail|contact|address|ip|host)\b[^\p{L}]*$"
+# Words that introduce personal data of a kind, in the languages of the corpus.
+CUES = {
+    "ip": "ip|host|server",
+    "card": "card|visa|mastercard|credit|carte|karte|kreditkarte|tarjeta",
+    "phone": "call|phone|telephone|tel|mobile|cell|fax|appelez|téléphone|telefon|handy|teléfono|llame",
+}
 CONTEXT = 24
+# Shorter numbers identify nobody.
+MIN_DIGITS = 7
 
-FEATURES = ("form", "digits", "separators", "dots", "lead", "before", "after", "cue")
+FEATURES = ("form", "passes", "digits", "separators", "dots", "lead", "first", "last", "before", "after")
 TREES, RATE = 30, 0.3
-PRECISION = 0.98
+# A candidate is added when those like it are introduced at least half as often as introduced ones
+# of its kind usually are, and in no case below this share.
+MIN_SHARE = 0.2
 
 
 def _parts(text: Column, pattern: str) -> Column:
@@ -90,7 +103,7 @@ def _valid(kind: Column, value: Column) -> Column:
 
 
 def find_candidates(runs: DataFrame) -> DataFrame:
-    """Candidates of all generators with their span, the check's verdict and the model's features."""
+    """Candidates of all generators: their span, whether they are certain or introduced, and the features."""
     matches = None
     for kind, pattern in PATTERNS.items():
         own = (runs.filter((F.col("group") == ("address" if kind == "email" else "number")) & F.col("run").isNotNull())
@@ -100,28 +113,37 @@ def find_candidates(runs: DataFrame) -> DataFrame:
                        F.posexplode(_parts(F.col("run"), pattern)).alias("pos", "part")))
         matches = own if matches is None else matches.union(own)
     value, count = F.col("value"), lambda chars: F.length("value") - F.length(F.regexp_replace("value", chars, ""))
-    side = lambda c: F.when(c == "", 0).when(c.rlike(r"^\s$"), 1).when(c.rlike(r"^[\p{L}\p{N}]$"), 2).otherwise(3)
+    # Spaces, punctuation and the ends of the text are alike; letters and signs ("$", "#", "/") tell of other numbers.
+    side = lambda c: F.when(c.rlike(r"^[\p{L}\p{N}]$"), 1).when(c.rlike(r"^[\p{S}#%/_-]$"), 2).otherwise(0)
     around = F.concat(F.when(F.col("pos") == 0, F.col("before")).otherwise(""), F.right("part.gap", F.lit(CONTEXT)))
+    introduced = F.lit(False)
+    for kind, words in CUES.items():
+        introduced |= (F.col("guess") == kind) & around.rlike(rf"(?iu)(?<!\p{{L}})({words})(?!\p{{L}})[^\p{{L}}]*$")
+    size = lambda digits: F.least(F.length(F.regexp_extract("value", digits, 1)), F.lit(5))
     same_span = Window.partitionBy("row", "group", "start", "end")
+    base = F.col("kind").isin(*KINDS)
     return (matches.withColumn("start", F.col("run_start") + _start(["row", "group", "in_run", "kind"]))
             .withColumn("value", F.col("part.value"))
             .withColumn("end", F.col("start") + F.char_length("value"))
-            .withColumn("named", F.max(F.col("kind") != "run").over(same_span))
-            .filter(~F.col("named") | (F.col("kind") != "run"))
-            .withColumn("valid", F.coalesce(_valid(F.col("kind"), value), F.lit(False)))
-            .withColumn("digits", F.least(count("[0-9]"), F.lit(20)))
-            .withColumn("separators", F.least(count(r"[\x20()-]"), F.lit(6)))
+            .withColumn("digits", count("[0-9]"))
+            .filter(F.col("kind").isin("email", "ip") | (F.col("digits") >= MIN_DIGITS))
+            .withColumn("named", F.max(base).over(same_span)).filter(~F.col("named") | base)
+            .withColumn("digits", F.least("digits", F.lit(20)))
+            .withColumn("separators", F.least(count(r"[\x20()-]"), F.lit(4)))
             .withColumn("dots", F.least(count(r"\."), F.lit(4)))
             .withColumn("lead", F.when(value.startswith("+"), 2).when(value.startswith("("), 1).otherwise(0))
-            .withColumn("guess", F.when(F.col("kind") != "run", F.col("kind"))
-                        .when(F.col("lead") > 0, "phone").when(F.col("dots") == 3, "ip")
-                        .when(F.col("digits") >= 12, "card").otherwise("phone"))
+            .withColumn("guess", F.when(F.col("kind").isin("email", "ip", "phone"), F.col("kind"))
+                        .when((F.col("digits") >= 12) & (F.col("lead") == 0), "card").otherwise("phone"))
+            .withColumn("passes", F.coalesce(_valid(F.col("guess"), value), F.lit(False)))
+            .withColumn("valid", F.col("passes") & (F.col("kind") == F.col("guess")))
+            .withColumn("introduced", introduced)
+            .withColumn("passes", F.col("passes").cast("int"))
             .withColumn("form", F.array_position(F.array(*map(F.lit, KINDS)), F.col("guess")).cast("int"))
-            .withColumn("cue", around.rlike(CUES).cast("int"))
+            .withColumn("first", size("^[^0-9]*([0-9]+)")).withColumn("last", size("([0-9]{1,5})$"))
             .withColumn("before", side(F.right(around, F.lit(1))))
             .withColumn("after", side(F.when(F.col("part.next") == "", F.col("after"))
                                       .otherwise(F.left("part.next", F.lit(1)))))
-            .select("row", "group", "in_run", "kind", "guess", "start", "end", "valid", *FEATURES))
+            .select("row", "guess", "start", "end", "valid", "introduced", *FEATURES))
 
 
 def _fit_tree(rows: list[Row], gradient: list[float], weight: list[float], depth: int = 3):
@@ -154,13 +176,13 @@ def _leaf(tree, row: Row) -> float:
     return tree
 
 
-def fit_trees(counts: list[Row]) -> tuple[list, float]:
-    """Boosted trees and the score from which candidates are added.
+def fit_trees(counts: list[Row]) -> tuple[list, dict[int, float]]:
+    """Boosted trees and, for each form, the score from which candidates are added.
 
-    ``counts`` has one row for each combination of features and fold, with the
-    number of candidates (``n``) and of those that passed their check (``good``).
-    Fold 0 fits the trees; on fold 1 the threshold is the lowest score from which
-    on at least ``PRECISION`` of all candidates had passed.
+    ``counts`` has one row for each combination of features and fold: the number of
+    candidates (``n``), of those that are certain or introduced (``good``), and of
+    introduced ones that are not certain (``cued``). Fold 0 fits the trees, fold 1
+    the thresholds. A form that is never introduced needs an even chance.
     """
     rows = [r for r in counts if r.fold == 0]
     margin, trees = [0.0] * len(rows), []
@@ -169,13 +191,14 @@ def fit_trees(counts: list[Row]) -> tuple[list, float]:
         trees.append(_fit_tree(rows, [r.good - r.n * p for r, p in zip(rows, chance)],
                                [r.n * p * (1 - p) for r, p in zip(rows, chance)]))
         margin = [m + _leaf(trees[-1], r) for m, r in zip(margin, rows)]
-    threshold, good, n = math.inf, 0, 0
-    scored = sorted(((sum(_leaf(t, r) for t in trees), r.good, r.n) for r in counts if r.fold == 1), reverse=True)
-    for i, (score, own_good, own_n) in enumerate(scored):
-        good, n = good + own_good, n + own_n
-        if (i + 1 == len(scored) or scored[i + 1][0] < score) and good >= PRECISION * n:
-            threshold = score - 1e-9
-    return trees, threshold
+    thresholds = {}
+    for form in range(1, len(KINDS) + 1):
+        cued = [r for r in counts if r.fold == 1 and r.form == form and r.cued]
+        usual = (sum(r.cued / (1 + math.exp(-sum(_leaf(t, r) for t in trees))) for r in cued)
+                 / sum(r.cued for r in cued)) if cued else 1.0
+        share = max(usual / 2, MIN_SHARE)
+        thresholds[form] = math.log(share / (1 - share)) if trees else math.inf
+    return trees, thresholds
 
 
 def _expression(tree) -> Column:
@@ -185,28 +208,41 @@ def _expression(tree) -> Column:
     return F.when(F.col(feature) > limit, _expression(high)).otherwise(_expression(low))
 
 
+def _without_overlaps(chosen: DataFrame) -> DataFrame:
+    """All valid spans, and of the others the longest of each overlapping set that touches no valid one."""
+    text = Window.partitionBy("row")
+    up_to = lambda order: text.orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    taken = (F.coalesce(F.max(F.when(F.col("valid"), F.col("end"))).over(up_to(F.asc("start"))) > F.col("start"), F.lit(False))
+             | F.coalesce(F.min(F.when(F.col("valid"), F.col("start"))).over(up_to(F.desc("start"))) < F.col("end"), F.lit(False)))
+    in_order = Window.partitionBy("row", "valid").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    longest = Window.partitionBy("row", "valid", "set").orderBy(F.col("start") - F.col("end"), "start", "form")
+    return (chosen.withColumn("taken", taken).filter("valid or not taken")
+            .withColumn("opens", F.coalesce(F.col("start") >= reached, F.lit(True)).cast("int"))
+            .withColumn("set", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("place", F.row_number().over(longest)).filter("valid or place = 1"))
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """The personal data of every document, one row per input row.
 
     Columns: doc_id; ``checked`` and ``added``, arrays of (start, kind_no, kind,
     end) in order, in code points with exclusive ends. ``checked`` holds the
     matches of the patterns that pass their checks, leftmost first and without
-    overlaps for each kind; ``added`` what the model adds in runs without any.
+    overlaps for each kind; ``added`` what the trees add beside them. Added spans
+    overlap nothing; of several that would, the longest is taken.
     A null text is empty; repeated rows are separate; other columns are ignored.
     """
     runs = cut_lineage(find_runs(docs))
     candidates = cut_lineage(find_candidates(runs))
     # The features have few values each, so the number of their combinations is bounded.
     counts = (candidates.groupBy(*FEATURES, F.pmod(F.xxhash64("row"), F.lit(2)).alias("fold"))
-              .agg(F.count("*").alias("n"), F.count_if("valid").alias("good")).collect())
-    trees, threshold = fit_trees(counts)
+              .agg(F.count("*").alias("n"), F.count_if(F.col("valid") | F.col("introduced")).alias("good"),
+                   F.count_if(~F.col("valid") & F.col("introduced")).alias("cued")).collect())
+    trees, thresholds = fit_trees(counts)
     score = sum(map(_expression, trees), F.lit(0.0))
-    in_same_run = Window.partitionBy("row", "group", "in_run")
-    chosen = (candidates.withColumn("score", score)
-              .withColumn("taken", F.max("valid").over(in_same_run))
-              .withColumn("best", F.max(F.struct("score", -F.col("start"), F.col("end"))).over(in_same_run))
-              .filter(F.col("valid") | (~F.col("taken") & (F.col("score") >= threshold)
-                                        & (F.col("best.score") == F.col("score")))))
+    limit = F.element_at(F.array(*[F.lit(thresholds[form]) for form in sorted(thresholds)]), F.col("form"))
+    chosen = _without_overlaps(candidates.filter(F.col("valid") | (score > limit)))
     span = F.struct("start", F.col("form").alias("kind_no"), F.col("guess").alias("kind"), "end")
     spans = chosen.groupBy("row").agg(
         F.sort_array(F.collect_list(F.when(F.col("valid"), span))).alias("checked"),

@@ -59,3 +59,22 @@ def test_trees_add_forms_that_usually_pass(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, n int")
     added = {r.doc_id: [(s.kind, s.start, s.end) for s in r.added] for r in personal.find_personal_data(docs).collect()}
     assert added[100] == [("card", 5, 24)] and not any(v for k, v in added.items() if k != 100)
+
+
+def test_trees_add_phone_numbers_but_not_dates_or_amounts(spark):
+    ways = ["Please call (555) 010-{} today.", "I am at (555) 010-{} most days.", "(555) 010-{}, ask for Ada",
+            "Paid 12 500 {} on 2024-03-1{}.", "Order 2024{} of 2023-11-0{} came.", "Or +1 555 010 {} then."]
+    texts = [way.format(1000 + i, i % 10) for i in range(100) for way in ways]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    check(docs)
+    for r in personal.find_personal_data(docs).collect():
+        found = [texts[r.doc_id][s.start:s.end] for s in r.added]
+        assert found == ([f"(555) 010-{1000 + r.doc_id // 6}"] if r.doc_id % 6 < 3 else []), (texts[r.doc_id], found)
+
+
+def test_cards_side_by_side_are_added(spark):
+    card = "5500005555555559"
+    texts = [f"it was {card} then"] * 50 + [f"both {card} {card} then", "the 1111111111111112 2222222222222223 lot"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    added = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.added] for r in personal.find_personal_data(docs).collect()}
+    assert added[50] == [card, card] and sum(map(len, added.values())) == 2
