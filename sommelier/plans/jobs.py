@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..operators import messages, stats
 from ..sources import topics
-from ..streaming import broadcast, keyed
+from ..streaming import broadcast, keyed, waiting
 
 PACK = 1 << 40
 
@@ -74,6 +74,14 @@ def serve_broadcast(spark: SparkSession, records_path: str, model_log_path: str,
     return _table_rows(broadcast.read_output(spark, f"{work}/out"))
 
 
+def serve_waiting_records(spark: SparkSession, records_path: str, model_log_path: str,
+                          field_map: dict[str, str], work: str, files_per_batch: int | None = None) -> DataFrame:
+    """Serve the records that came before their key's first model, once that model is there."""
+    union = _records_union(spark, records_path, files_per_batch).unionByName(
+        _models_union(spark, model_log_path, files_per_batch))
+    return waiting.serve_waiting(spark, union, field_map, work)
+
+
 def seeded_serving(spark: SparkSession, records_path: str, model_log_path: str,
                    field_map: dict[str, str], cutoff, work: str) -> DataFrame:
     """Start keyed serving from a state snapshot at ``cutoff``, reading only later rows.

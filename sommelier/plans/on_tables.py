@@ -474,3 +474,15 @@ def input_drift(spark: SparkSession, folder: str) -> DataFrame:
 def evaluate_models(spark: SparkSession, folder: str) -> DataFrame:
     return review.evaluate_models(_t(spark, folder, "record_lines"), _t(spark, folder, "model_log"),
                                   tables.field_map(spark, folder))
+
+
+@prepared
+def input_influence(spark: SparkSession, folder: str) -> DataFrame:
+    return review.input_influence(_t(spark, folder, "wine_records"), _t(spark, folder, "model_log"),
+                                  tables.field_map(spark, folder))
+
+
+@prepared
+def serve_waiting_records(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.serve_waiting_records(spark, _path(folder, "wine_records"), _path(folder, "model_log"),
+                                      tables.field_map(spark, folder), scratch_path(spark, "serve-waiting"))

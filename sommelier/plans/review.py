@@ -1,11 +1,11 @@
-"""Looking back at what was served: withdrawn models, changed data, and how well models predict."""
+"""Looking back at what was served: withdrawn models, changed data, what drives models, and how well they predict."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..operators import admission, asof, scoring, stats
+from ..operators import admission, asof, catalog, scoring, stats
 from ..session import scratch_path
 from ..sources import csv_lines
 from ..tables import FEATURES
@@ -96,6 +96,75 @@ def _distances(sides: DataFrame, group: list[str]) -> DataFrame:
         F.try_divide("past_sum", "past_values").alias("previous_mean"), "distance")
 
 
+def _finite(name: str) -> Column:
+    return F.coalesce(F.abs(name) < float("inf"), F.lit(False))
+
+
+def _rounded(name: str) -> Column:
+    """The nearest whole number, halves up."""
+    floor = F.floor(name).cast("double")
+    return F.when(F.col(name) - floor >= 0.5, floor + 1).otherwise(floor)
+
+
+def usual_values(served: DataFrame) -> DataFrame:
+    """version, feature and ``usual``: the smallest value that at least half of the version's values don't exceed.
+
+    Null and NaN are left out. Equal values are counted first; the counts are dealt
+    to tasks by ranges of values, and only the range that holds the middle is sorted.
+    """
+    path = scratch_path(served.sparkSession, "usual-values")
+    features = F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.nanvl(F.col(f).cast("double"), F.lit(None))
+                                            .alias("value")) for f in FEATURES]))
+    (served.select("version", features.alias("_f")).select("version", "_f.*").dropna().groupBy("version", "feature", "value")
+     .count().repartitionByRange("version", "feature", "value").withColumn("part", F.spark_partition_id())
+     .write.parquet(path))
+    counts = served.sparkSession.read.schema(
+        "version long, feature string, value double, count long, part int").parquet(path)
+    group = ["version", "feature"]
+    in_order = Window.partitionBy(*group).orderBy("part").rowsBetween(Window.unboundedPreceding, 0)
+    middle = (counts.groupBy(*group, "part").agg(F.sum("count").alias("n"))
+              .withColumn("reached", F.sum("n").over(in_order)).withColumn("total", F.sum("n").over(Window.partitionBy(*group)))
+              .filter("2 * reached >= total and 2 * (reached - n) < total")
+              .select(*group, "part", "total", (F.col("reached") - F.col("n")).alias("before")))
+    inside = Window.partitionBy(*group).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    return (counts.join(middle, [*group, "part"]).withColumn("reached", F.col("before") + F.sum("count").over(inside))
+            .filter("2 * reached >= total").groupBy(*group).agg(F.min("value").alias("usual")))
+
+
+def input_influence(records: DataFrame, model_log: DataFrame, field_map: dict[str, str]) -> DataFrame:
+    """How far the predictions of each served PMML model move when one input is set to its usual value.
+
+    Per version and input: ``usual``, the lower median of its values in the version's
+    records (null without any); ``compared``, the records with finite predictions both
+    times; over these the mean absolute change and the share that rounds to another
+    whole number (halves up), null without any. Inputs that no record column feeds
+    read as 0.0 and move nothing.
+    """
+    spark = records.sparkSession
+    admitted = admission.admitted(model_log)
+    scored_by = admitted.filter(F.col("model_type") == 2)
+    path = scratch_path(spark, "input-influence")
+    served = asof.join_intervals(records.select("data_type", "ts", *FEATURES), asof.intervals(admitted))
+    (scoring.score_versions(served.join(scored_by.select("version"), "version", "left_semi"), model_log, field_map, scored_by)
+     .select("version", *FEATURES, F.col("prediction").alias("before")).write.parquet(path))
+    served = spark.read.parquet(path)
+
+    columns = spark.createDataFrame(list(field_map.items()), "field string, feature string")
+    inputs = (catalog.model_inputs(scored_by).select("version", "field").distinct().join(columns, "field", "left")
+              .join(usual_values(served), ["version", "feature"], "left")
+              .select("version", "field", F.when(F.col("feature").isNull(), 0.0).otherwise(F.col("usual")).alias("usual")))
+    slots = {name: f"_input{i}" for i, name in enumerate(field_map)}
+    changed = served.join(inputs, "version").select(
+        "version", "field", "usual", "before",
+        *[F.when(F.col("field") == name, F.col("usual")).otherwise(F.col(field_map[name])).alias(slot)
+          for name, slot in slots.items()])
+    both = _finite("before") & _finite("prediction")
+    return (scoring.score_versions(changed, model_log, slots, scored_by).groupBy("version", "field", "usual")
+            .agg(F.count_if(both).alias("compared"),
+                 F.avg(F.when(both, F.abs(F.col("prediction") - F.col("before")))).alias("mean_change"),
+                 F.avg(F.when(both, (_rounded("prediction") != _rounded("before")).cast("double"))).alias("moved")))
+
+
 def evaluate_models(lines: DataFrame, model_log: DataFrame, field_map: dict[str, str],
                     versions: list[int] | None = None) -> DataFrame:
     """How well models predict the quality that record lines hold in their 12th cell.
@@ -119,14 +188,12 @@ def evaluate_models(lines: DataFrame, model_log: DataFrame, field_map: dict[str,
                                                     if versions else F.lit([]).cast("array<long>")))
     wanted = admitted.join(chosen.select("version"), "version", "left_semi")
     scored = scoring.score_versions(each, model_log, field_map, wanted)
-    finite = F.coalesce(F.abs("prediction") < float("inf"), F.lit(False))
+    finite = _finite("prediction")
     error = F.when(finite, F.col("prediction") - F.col("quality"))
-    floor = F.floor("prediction").cast("double")
-    rounded = F.when(F.col("prediction") - floor >= 0.5, floor + 1).otherwise(floor)
     measured = scored.groupBy("version").agg(
         F.count("*").alias("lines"), F.count(error).alias("scored"), F.avg(F.abs(error)).alias("mae"),
         F.sqrt(F.avg(error * error)).alias("rmse"),
-        F.avg(F.when(finite, (rounded == F.col("quality")).cast("double"))).alias("accuracy"))
+        F.avg(F.when(finite, (_rounded("prediction") == F.col("quality")).cast("double"))).alias("accuracy"))
     return chosen.join(measured, "version", "left").select(
         "version", "family", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("lines", "scored")],
         "mae", "rmse", "accuracy")

@@ -4,11 +4,13 @@ import math
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from sommelier import tables
-from sommelier.operators import admission, asof, stats
+from sommelier.functions import batch, pmml
+from sommelier.operators import admission, asof, catalog, stats
 from sommelier.plans import review, serving
 
 from test_swap_trace import linear
@@ -92,3 +94,33 @@ def test_evaluation_by_hand(spark):
     assert (row.version, row.family, row.lines, row.scored) == (2, "RegressionModel", 4, 4)
     assert (row.mae, row.rmse, row.accuracy) == pytest.approx((.75, math.sqrt(3 / 4), .25))
     assert review.evaluate_models(lines, log.filter("data_type = 'red'"), {}).count() == 0
+
+
+def test_influence_equals_scoring_with_one_changed_input(spark, inputs):
+    records, log, fields = inputs
+    found = review.input_influence(records, log, fields).collect()
+    served = serving.score_records(records, log, fields, keep=("record_id",), served_only=True).filter(
+        "family is not null and family != 'graph'").collect()
+    inputs_of = defaultdict(set)
+    for r in catalog.model_inputs(admission.admitted(log)).collect():
+        inputs_of[r.version].add(r.field)
+    rows = defaultdict(list)
+    for r in served:
+        rows[r.version].append(r)
+    assert {(r.version, r.field) for r in found} == {(v, f) for v in rows for f in inputs_of[v]}
+    assert len(found) == sum(len(inputs_of[v]) for v in rows)
+    contents = {r.version: bytes(r.content) for r in log.collect() if r.version in rows}
+    number = lambda x: math.nan if x is None else x
+    for r in found:
+        column = fields.get(r.field)
+        values = sorted(x for s in rows[r.version] if not math.isnan(x := number(s[column]))) if column else [0.0]
+        assert r.usual == (values[(len(values) - 1) // 2] if values else None)
+        frame = pd.DataFrame([{f: number(s[f]) for f in tables.FEATURES} for s in rows[r.version]])
+        frame["changed"] = number(r.usual)
+        after = batch.score(pmml.load(contents[r.version]), frame, {**fields, r.field: "changed"})
+        pairs = [(s.prediction, p) for s, p, null in zip(rows[r.version], after.prediction, after.null)
+                 if not null and s.prediction is not None and math.isfinite(s.prediction) and math.isfinite(p)]
+        moved = [math.floor(a + .5) != math.floor(b + .5) for a, b in pairs]
+        assert r.compared == len(pairs)
+        assert same(r.mean_change, float(np.mean([abs(a - b) for a, b in pairs])) if pairs else None)
+        assert same(r.moved, float(np.mean(moved)) if pairs else None)
