@@ -2,9 +2,9 @@
 
 Each job owns the target folder it is given and writes its tables into
 subfolders it names (``records``, ``model_log``, ``topic``, ``quarantine``).
-A rerun replaces those subfolders, written by an earlier run of the same job,
-with a result that depends only on the input, so a rerun or a restart after a
-partial run leaves the same tables and nothing written twice by the job itself.
+A run adds to each table the messages, lines or files that it does not hold yet,
+so new input is added to the old, and a rerun or a restart after a partial run
+writes nothing twice.
 """
 
 from __future__ import annotations
@@ -17,26 +17,38 @@ from ..sources import csv_lines, model_files, sinks
 from ..tables import FEATURES
 
 
+POSITION = ["kafka_partition", "kafka_offset"]
+
+
+def _add(rows: DataFrame, folder: str, key: list[str]) -> None:
+    """Append the rows whose key the table in ``folder`` does not hold yet."""
+    sinks.append_new(rows, folder, key).write.mode("append").parquet(folder)
+
+
 def ingest_record_messages(spark: SparkSession, record_messages: DataFrame, target: str) -> DataFrame:
-    """Write decoded records to ``target/records`` and undecodable ones to ``target/quarantine``."""
+    """Add decoded records to ``target/records`` and undecodable ones to ``target/quarantine``.
+
+    Messages that arrive twice in one input give two rows; positions that an earlier
+    input has written are not written again.
+    """
     decoded = messages.decode_records(record_messages.select(*messages.MESSAGE_KEYS, "value"))
     decoded = decoded.persist()
     try:
-        (decoded.filter("ok").select("kafka_partition", "kafka_offset", F.col("msg_ts").alias("ts"),
-                                     "data_type", *FEATURES)
-         .write.mode("overwrite").parquet(f"{target}/records"))
-        (decoded.filter(~F.col("ok")).select(F.lit("records").alias("stage"),
-                                            F.lit("undecodable").alias("reason"),
-                                            *messages.MESSAGE_KEYS, "value")
-         .write.mode("overwrite").parquet(f"{target}/quarantine"))
+        _add(decoded.filter("ok").select("kafka_partition", "kafka_offset", F.col("msg_ts").alias("ts"),
+                                         "data_type", *FEATURES), f"{target}/records", POSITION)
+        _add(decoded.filter(~F.col("ok")).select(F.lit("records").alias("stage"), F.lit("undecodable").alias("reason"),
+                                                 *messages.MESSAGE_KEYS, "value"), f"{target}/quarantine", POSITION)
     finally:
         decoded.unpersist()
     return spark.read.parquet(f"{target}/records")
 
 
 def ingest_model_messages(spark: SparkSession, model_messages: DataFrame, target: str) -> DataFrame:
-    """Write the model log (one row per message position, with ``valid``) and its quarantine."""
-    keys = model_messages.dropDuplicates(["kafka_partition", "kafka_offset"])
+    """Add to the model log (one row per message position, with ``valid``) and to its quarantine.
+
+    A version is a message's position, so a version that the log holds stays as it is.
+    """
+    keys = model_messages.dropDuplicates(POSITION)
     decoded = messages.decode_models(keys.select(*messages.MESSAGE_KEYS, "value")).persist()
     try:
         log = (decoded.filter("ok")
@@ -46,16 +58,15 @@ def ingest_model_messages(spark: SparkSession, model_messages: DataFrame, target
                        "model_type", "content", "location", *messages.MESSAGE_KEYS, "value"))
         info = admission.inspect_models(F.col("model_type"), F.col("content"), F.col("location"))
         checked = log.withColumn("_i", info).persist()
-        (checked.select("version", "ts", "data_type", "name", "description", "model_type",
-                        "content", "location", F.col("_i.valid").alias("valid"))
-         .write.mode("overwrite").parquet(f"{target}/model_log"))
+        _add(checked.select("version", "ts", "data_type", "name", "description", "model_type",
+                            "content", "location", F.col("_i.valid").alias("valid")), f"{target}/model_log", ["version"])
         bad = decoded.filter(~F.col("ok")).select(
             F.lit("models").alias("stage"), F.lit("undecodable").alias("reason"),
             *messages.MESSAGE_KEYS, "value")
         rejected = checked.filter(~F.col("_i.valid")).select(
             F.lit("admission").alias("stage"), F.col("_i.reason").alias("reason"),
             *messages.MESSAGE_KEYS, "value")
-        bad.unionByName(rejected).write.mode("overwrite").parquet(f"{target}/quarantine")
+        _add(bad.unionByName(rejected), f"{target}/quarantine", POSITION)
         checked.unpersist()
     finally:
         decoded.unpersist()
@@ -81,7 +92,7 @@ def record_publisher_job(spark: SparkSession, lines: DataFrame, target: str) ->
     line = ["path", "line_no"]
     sinks.publish_folder(sinks.append_new(published, f"{target}/topic", line), f"{target}/topic", "wine-records",
                          keep=("path", "line_no"))
-    sinks.append_new(bad, f"{target}/quarantine", line).write.mode("append").parquet(f"{target}/quarantine")
+    _add(bad, f"{target}/quarantine", line)
     return spark.read.parquet(f"{target}/topic").select("path", "line_no", "value")
 
 

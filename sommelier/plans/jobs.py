@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import messages, stats
-from ..sources import topics
+from ..sources import sinks, topics
 from ..streaming import broadcast, keyed, waiting
 
 PACK = 1 << 40
@@ -250,14 +250,18 @@ def _resume(spark, record_topic, model_topic, field_map, work, cut, job):
     return job(spark, f"{rec_dir}/*", f"{mod_dir}/*", field_map, f"{work}/job")
 
 
+STATISTICS = "data_type string, version long, usage long, total_ms double, min_ms double, max_ms double, batch long"
+
+
 def stream_serving_stats(spark: SparkSession, records_path: str, model_log_path: str,
                          work: str, files_per_batch: int | None = None) -> DataFrame:
     """Per-version statistics kept up to date batch by batch, with stand-in durations.
 
     Each micro-batch appends its admitted models to the history, pairs its
-    records with the history, aggregates them, and merges the result with the
-    previous statistics table into a new table version named by the batch id,
-    so a replayed batch rewrites the same version. Readers take the newest.
+    records with the history, aggregates them, and adds the figures that the table
+    holds for the same versions. Only these changed rows are written, to a folder
+    named by the batch id, so a replayed batch rewrites the same rows. Readers take
+    the newest row of each version.
     """
     from ..operators import asof
 
@@ -265,6 +269,7 @@ def stream_serving_stats(spark: SparkSession, records_path: str, model_log_path:
         _models_union(spark, model_log_path, files_per_batch))
     model_log = spark.read.parquet(model_log_path)
     history, table = f"{work}/history", f"{work}/stats"
+    sinks.make_folder(spark, table)
 
     def handle(b: DataFrame, batch_id: int) -> None:
         b = b.persist()
@@ -279,20 +284,19 @@ def stream_serving_stats(spark: SparkSession, records_path: str, model_log_path:
                 F.col("id_a").alias("record_id"), "data_type", "ts",
                 stats.stand_in_duration().alias("duration_ms"))
             fresh = stats.aggregate(asof.join_intervals(recs, asof.intervals(known)))
-            prev = _latest(spark, table, batch_id)
-            if prev is not None:
-                fresh = (fresh.unionByName(prev).groupBy("data_type", "version")
-                         .agg(F.sum("usage").alias("usage"), F.sum("total_ms").alias("total_ms"),
-                              F.min("min_ms").alias("min_ms"), F.max("max_ms").alias("max_ms")))
-            fresh.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+            before = _newest(spark.read.schema(STATISTICS).parquet(table).filter(F.col("batch") < batch_id)
+                             .join(fresh.select("data_type", "version"), ["data_type", "version"], "left_semi"))
+            (fresh.unionByName(before).groupBy("data_type", "version")
+             .agg(F.sum("usage").alias("usage"), F.sum("total_ms").alias("total_ms"),
+                  F.min("min_ms").alias("min_ms"), F.max("max_ms").alias("max_ms"))
+             .write.mode("overwrite").parquet(f"{table}/batch={batch_id}"))
         finally:
             b.unpersist()
 
     q = (union.writeStream.foreachBatch(handle).option("checkpointLocation", f"{work}/checkpoint")
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    last = spark.read.parquet(table).agg(F.max("batch")).first()[0]
-    result = spark.read.parquet(f"{table}/batch={last}")
+    result = _newest(spark.read.schema(STATISTICS).parquet(table))
     info = (model_log.dropDuplicates(["version"])
             .select("version", "name", "description", "model_type", F.col("ts").alias("since")))
     return result.join(info, "version").select(
@@ -300,15 +304,8 @@ def stream_serving_stats(spark: SparkSession, records_path: str, model_log_path:
         "min_ms", "max_ms")
 
 
-def _latest(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    ids = [int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(path)
-           if s.getPath().getName().startswith("batch=")]
-    ids = [i for i in ids if i < batch_id]
-    if not ids:
-        return None
-    return spark.read.parquet(f"{table}/batch={max(ids)}")
+def _newest(table: DataFrame) -> DataFrame:
+    """The row of each served version that the last batch to change it has written."""
+    values = [c for c in table.columns if c not in ("data_type", "version", "batch")]
+    return (table.groupBy("data_type", "version").agg(F.max_by(F.struct(*values), "batch").alias("_row"))
+            .select("data_type", "version", "_row.*"))

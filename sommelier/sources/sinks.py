@@ -67,7 +67,8 @@ def append_new(rows: DataFrame, folder: str, key: list[str]) -> DataFrame:
     """The rows whose ``key`` is not in the parquet folder yet, so that a job can run again."""
     if not folder_exists(rows.sparkSession, folder):
         return rows
-    return rows.join(rows.sparkSession.read.parquet(folder).select(*key), key, "left_anti")
+    there = rows.sparkSession.read.parquet(folder).select(*key)
+    return rows.join(there, key, "left_anti").select(rows.columns)
 
 
 def publish_folder(messages: DataFrame, folder: str, topic: str, keep: tuple[str, ...] = (),
