@@ -15,7 +15,7 @@ from .. import tables
 from ..operators import admission, asof, bundles, catalog, exported, kinds, messages, scoring, stats
 from ..session import prepared, scratch_path
 from ..sources import csv_lines, model_files, sinks, topics
-from . import ingest, jobs, live, review, serving
+from . import ingest, jobs, live, review, serving, training, trials
 
 
 def _t(spark, folder, name):
@@ -486,3 +486,15 @@ def input_influence(spark: SparkSession, folder: str) -> DataFrame:
 def serve_waiting_records(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.serve_waiting_records(spark, _path(folder, "wine_records"), _path(folder, "model_log"),
                                       tables.field_map(spark, folder), scratch_path(spark, "serve-waiting"))
+
+
+@prepared
+def trial_serving_job(spark: SparkSession, folder: str) -> DataFrame:
+    return trials.serve_with_trials(_t(spark, folder, "wine_records"), _t(spark, folder, "model_log"),
+                                    tables.field_map(spark, folder), scratch_path(spark, "trial-serving"))
+
+
+@prepared
+def train_and_publish_job(spark: SparkSession, folder: str) -> DataFrame:
+    return training.train_and_publish(spark, _t(spark, folder, "record_lines"), tables.field_map(spark, folder),
+                                      scratch_path(spark, "train-and-publish"))

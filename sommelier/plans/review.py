@@ -165,6 +165,19 @@ def input_influence(records: DataFrame, model_log: DataFrame, field_map: dict[st
                  F.avg(F.when(both, (_rounded("prediction") != _rounded("before")).cast("double"))).alias("moved")))
 
 
+def prediction_errors(labelled: DataFrame, versions: list[int], models: DataFrame, field_map: dict[str, str]) -> DataFrame:
+    """Per version with labelled records: lines, scored (with a finite prediction), and over these mae, rmse and accuracy."""
+    each = labelled.withColumn("version", F.explode(F.array(*[F.lit(v).cast("long") for v in versions])
+                                                    if versions else F.lit([]).cast("array<long>")))
+    scored = scoring.score_versions(each, models, field_map, models)
+    finite = _finite("prediction")
+    error = F.when(finite, F.col("prediction") - F.col("quality"))
+    return scored.groupBy("version").agg(
+        F.count("*").alias("lines"), F.count(error).alias("scored"), F.avg(F.abs(error)).alias("mae"),
+        F.sqrt(F.avg(error * error)).alias("rmse"),
+        F.avg(F.when(finite, (_rounded("prediction") == F.col("quality")).cast("double"))).alias("accuracy"))
+
+
 def evaluate_models(lines: DataFrame, model_log: DataFrame, field_map: dict[str, str],
                     versions: list[int] | None = None) -> DataFrame:
     """How well models predict the quality that record lines hold in their 12th cell.
@@ -183,17 +196,8 @@ def evaluate_models(lines: DataFrame, model_log: DataFrame, field_map: dict[str,
         versions = [r[0] for r in newest.select("newest.version").collect()]
     chosen = spark.createDataFrame([(v,) for v in versions], "version long").join(
         admitted.select("version", "family"), "version")
-    labelled = csv_lines.labelled_records(lines)
-    each = labelled.withColumn("version", F.explode(F.array(*[F.lit(v).cast("long") for v in versions])
-                                                    if versions else F.lit([]).cast("array<long>")))
     wanted = admitted.join(chosen.select("version"), "version", "left_semi")
-    scored = scoring.score_versions(each, model_log, field_map, wanted)
-    finite = _finite("prediction")
-    error = F.when(finite, F.col("prediction") - F.col("quality"))
-    measured = scored.groupBy("version").agg(
-        F.count("*").alias("lines"), F.count(error).alias("scored"), F.avg(F.abs(error)).alias("mae"),
-        F.sqrt(F.avg(error * error)).alias("rmse"),
-        F.avg(F.when(finite, (_rounded("prediction") == F.col("quality")).cast("double"))).alias("accuracy"))
+    measured = prediction_errors(csv_lines.labelled_records(lines), versions, wanted, field_map)
     return chosen.join(measured, "version", "left").select(
         "version", "family", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("lines", "scored")],
         "mae", "rmse", "accuracy")
