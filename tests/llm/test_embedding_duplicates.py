@@ -43,6 +43,17 @@ def test_made_up_vectors(spark):
     assert near.near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def test_large_groups_are_compared_in_tiles(spark):
+    random = np.random.default_rng(8)
+    center = random.standard_normal(16)
+    rows = [(i, (center + random.standard_normal(16) * .12).tolist()) for i in range(150)]
+    rows += [(i, random.standard_normal(16).tolist()) for i in range(150, 200)] + [(200, rows[3][1])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    want = expected(rows)
+    assert sorted(map(tuple, near.near_duplicate_vectors(table, tile=20).collect())) == want
+    assert max(links for _, links, _, _ in want) > 100
+
+
 def test_recall_on_the_embeddings_table(spark):
     table = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.1/embeddings.parquet")
     rows = table.select("vec_id", "embedding").orderBy("vec_id").collect()
