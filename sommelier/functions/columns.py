@@ -164,7 +164,7 @@ def has_column_form(loaded: pmml.Loaded) -> bool:
     m = loaded.model
     if isinstance(m, pmml.Tree):
         return _nodes(m.root) <= MAX_TREE_NODES
-    return isinstance(m, (pmml.Linear, pmml.Glm))
+    return isinstance(m, pmml.Glm) or (isinstance(m, pmml.Linear) and not m.logistic)
 
 
 def score_frame(df: DataFrame, loaded: pmml.Loaded, field_map: dict[str, str],

@@ -142,6 +142,16 @@ class Linear:
     inputs: tuple[str, ...]
     intercept: float
     terms: tuple[tuple[str, float, float], ...]  # (field, coefficient, exponent)
+    logistic: bool = False  # the prediction is 1 / (1 + exp(-sum))
+
+
+@dataclass(frozen=True)
+class Categories:
+    """A regression for each category of the target; together they give its probabilities."""
+    inputs: tuple[str, ...]
+    classes: tuple[str, ...]
+    normalization: str  # none, logit or softmax
+    tables: tuple[tuple[str, Linear], ...]
 
 
 @dataclass(frozen=True)
@@ -174,6 +184,7 @@ class Forest:
     inputs: tuple[str, ...]
     classes: tuple[str, ...]
     trees: tuple[Tree, ...]
+    classification: bool = True
 
 
 @dataclass(frozen=True)
@@ -198,7 +209,7 @@ class Network:
     outputs: tuple[tuple[str, str], ...]  # (neuron id, class value)
 
 
-Model = Linear | Glm | Tree | Forest | Network
+Model = Linear | Categories | Glm | Tree | Forest | Network
 
 NAMESPACE = "http://www.dmg.org/PMML-4_3"
 
@@ -212,19 +223,30 @@ def _num(value, what: str) -> float:
         raise PmmlError(f"{what} is not a number: {value!r}") from None
 
 
-def _linear(model, inputs) -> Linear:
-    if model.get("functionName") == "classification":
-        raise PmmlError("regression models for classification are not supported")
-    table = _child(model, "RegressionTable")
-    if table is None:
+def _regression(model, inputs, classes) -> Linear | Categories:
+    tables, method = _children(model, "RegressionTable"), model.get("normalizationMethod", "none")
+    if not tables:
         raise PmmlError("RegressionModel without RegressionTable")
+    if method not in ("none", "logit", "softmax"):
+        raise PmmlError(f"normalization {method!r} is not supported")
+    if model.get("functionName") != "classification":
+        return _linear(tables[0], inputs, method != "none")
+    named = [t.get("targetCategory") for t in tables]
+    if len(tables) < 2 or len(set(named)) < len(named) or not set(named) <= set(classes):
+        raise PmmlError("a classification needs a regression table for each of its categories")
+    if method == "logit" and len(tables) != 2:
+        raise PmmlError("logit needs two categories")
+    return Categories(inputs, classes, method, tuple((c, _linear(t, inputs)) for c, t in zip(named, tables)))
+
+
+def _linear(table, inputs, logistic: bool = False) -> Linear:
     terms = []
     for p in _children(table, "NumericPredictor"):
         terms.append((p.get("name"), _num(p.get("coefficient"), "coefficient"),
                       _num(p.get("exponent", "1"), "exponent")))
     if _children(table, "CategoricalPredictor") or _children(table, "PredictorTerm"):
         raise PmmlError("categorical predictors and interaction terms are not supported")
-    return Linear(inputs, _num(table.get("intercept", "0"), "intercept"), tuple(terms))
+    return Linear(inputs, _num(table.get("intercept", "0"), "intercept"), tuple(terms), logistic)
 
 
 def _glm(model, inputs) -> Glm:
@@ -280,8 +302,7 @@ def _tree(model, inputs, classes) -> Tree:
 
 
 def _forest(model, inputs, classes) -> Forest:
-    if model.get("functionName") != "classification":
-        raise PmmlError("only forests of classification trees are supported")
+    classification = model.get("functionName") == "classification"
     seg = _child(model, "Segmentation")
     if seg is None:
         raise PmmlError("MiningModel without Segmentation")
@@ -296,9 +317,11 @@ def _forest(model, inputs, classes) -> Forest:
         if len(sub) != 1 or _local(sub[0].tag) != "TreeModel":
             raise PmmlError("only forests of TreeModel segments are supported")
         trees.append(_tree(sub[0], inputs, classes))
+        if trees[-1].classification != classification:
+            raise PmmlError("the trees of a forest must have its function")
     if not trees:
         raise PmmlError("MiningModel without segments")
-    return Forest(inputs, classes, tuple(trees))
+    return Forest(inputs, classes, tuple(trees), classification)
 
 
 def _network(model, inputs, classes) -> Network:
@@ -361,7 +384,7 @@ class Loaded:
     @property
     def classification(self) -> bool:
         m = self.model
-        return isinstance(m, (Forest, Network)) or (isinstance(m, Tree) and m.classification)
+        return isinstance(m, (Categories, Network)) or (isinstance(m, (Tree, Forest)) and m.classification)
 
 
 def load(content: bytes | None) -> Loaded:
@@ -385,7 +408,7 @@ def load(content: bytes | None) -> Loaded:
     inputs = info.inputs
     classes = info.classes
     if info.family == "RegressionModel":
-        params = _linear(model, inputs)
+        params = _regression(model, inputs, classes)
     elif info.family == "GeneralRegressionModel":
         params = _glm(model, inputs)
         if params.link != "identity":
@@ -414,6 +437,10 @@ def used_fields(model: Model) -> tuple[str, ...]:
     if isinstance(model, Linear):
         for f, _, _ in model.terms:
             seen.setdefault(f)
+    elif isinstance(model, Categories):
+        for _, table in model.tables:
+            for f, _, _ in table.terms:
+                seen.setdefault(f)
     elif isinstance(model, Glm):
         for _, cells in model.terms:
             for f, _ in cells:

@@ -39,11 +39,11 @@ BROADCAST_MODEL_BYTES = 64 << 20
 GROUP_ROWS = 200_000
 
 FAMILY_CHECKS = {
-    "RegressionModel": lambda m: isinstance(m, pmml.Linear),
+    "RegressionModel": lambda m: isinstance(m, pmml.Linear) and not m.logistic,
     "GeneralRegressionModel": lambda m: isinstance(m, pmml.Glm),
     "TreeRegression": lambda m: isinstance(m, pmml.Tree) and not m.classification,
     "TreeClassification": lambda m: isinstance(m, pmml.Tree) and m.classification,
-    "MiningModel": lambda m: isinstance(m, pmml.Forest),
+    "MiningModel": lambda m: isinstance(m, pmml.Forest) and m.classification,
     "NeuralNetwork": lambda m: isinstance(m, pmml.Network),
 }
 
