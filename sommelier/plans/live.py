@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import messages
+from ..session import state_partitions
 from ..sources import sinks, topics
 from ..streaming import keyed
 from . import ingest, jobs
@@ -40,11 +41,12 @@ class ServingJob:
             F.when(~F.col("is_model"), "records").when(F.col("ok"), "admission").otherwise("models").alias("stage"),
             F.when(F.col("ok"), F.col("reason")).otherwise("undecodable").alias("reason"), *messages.MESSAGE_KEYS, "value")
         scored = keyed.serve_stream(_union_rows(decoded().filter("ok")), field_map)
-        self.queries = [rows.writeStream.format("parquet").option("path", f"{work}/{name}")
-                        .option("checkpointLocation", f"{work}/{state}").outputMode("append")
-                        .trigger(processingTime=interval).start()
-                        for rows, name, state in ((scored, "out", "checkpoint"),
-                                                  (refused, "quarantine", "quarantine_checkpoint"))]
+        with state_partitions(spark):
+            self.queries = [rows.writeStream.format("parquet").option("path", f"{work}/{name}")
+                            .option("checkpointLocation", f"{work}/{state}").outputMode("append")
+                            .trigger(processingTime=interval).start()
+                            for rows, name, state in ((scored, "out", "checkpoint"),
+                                                      (refused, "quarantine", "quarantine_checkpoint"))]
 
     def wait_for_batch(self) -> None:
         """Return once one more batch of new messages has been served and committed."""

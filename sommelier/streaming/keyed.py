@@ -36,6 +36,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions import batch, graph, pmml
 from ..operators import admission
+from ..session import state_partitions
 from ..tables import FEATURES
 
 MODEL, RECORD = 0, 1
@@ -243,7 +244,8 @@ def run_to_end(scored: DataFrame, sink: str, checkpoint: str, query_name: str |
               .trigger(availableNow=True))
     if query_name:
         writer = writer.queryName(query_name)
-    q = writer.start()
+    with state_partitions(scored.sparkSession):
+        q = writer.start()
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()

@@ -105,3 +105,20 @@ def test_numbers_have_no_gaps(spark):
     rows = spark.range(1000, numPartitions=7).withColumn("x", F.col("id") * 37 % 1000)
     found = sinks.numbered(rows, (F.col("x"),)).collect()
     assert all(r.number == r.x for r in found) and len(found) == 1000
+
+
+def test_a_stream_keeps_few_state_partitions(spark, topics):
+    """However many partitions the session's shuffles have, as every batch opens and commits each of them."""
+    work = scratch_path(spark, "partitions")
+    for name, topic in zip("rm", topics):
+        topic.write.parquet(f"{work}/messages/{name}")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        job = live.ServingJob(spark, f"{work}/messages/*", {"alcohol": "alcohol"}, work, "0 seconds")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+    job.finish()
+    partitions = spark.read.format("state-metadata").load(f"{work}/checkpoint").first()["numPartitions"]
+    assert partitions == 3 * spark.sparkContext.defaultParallelism
+    assert sorted((r.kafka_offset, r.model_offset) for r in job.served().collect()) == served(topics)[0]
