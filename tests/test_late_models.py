@@ -74,6 +74,21 @@ def test_scores_do_not_depend_on_the_size_of_the_models(spark, odd_records, monk
     assert rows() == small and len(small[0]) == 12
 
 
+def test_rows_for_large_models_are_made_once(spark, odd_records, monkeypatch):
+    made = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            made.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(scoring, "BROADCAST_MODEL_BYTES", 0)
+    rows = odd_records.selectExpr("*", "1L as version").mapInArrow(counted, f"record_id long, data_type string, "
+                                                                   f"ts timestamp, {FIELDS}, version long")
+    scored = scoring.score_versions(rows, log(spark, [(1, 1)]), {"alcohol": "alcohol"})
+    assert len(scored.collect()) == made.value == 12
+
+
 def test_every_record_has_all_class_probabilities(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     rows = on_tables.class_probabilities(spark, folder)
