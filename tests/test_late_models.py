@@ -89,6 +89,15 @@ def test_rows_for_large_models_are_made_once(spark, odd_records, monkeypatch):
     assert len(scored.collect()) == made.value == 12
 
 
+def test_record_lines_stay_in_place_however_many_models_there_are(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "BROADCAST_MODEL_BYTES", len(linear(9)))
+    monkeypatch.setattr(scoring, "_score_cogroup", None)
+    models = spark.createDataFrame([(v, "wine", at(v), "", "", 2, linear(v), None) for v in range(1, 10)], LOG)
+    lines = spark.createDataFrame([("f", i, ";".join(["1.5"] * 12)) for i in range(5)], "path string, line_no long, line string")
+    scored = serving.score_csv_records(lines, models, {"alcohol": "alcohol"}).collect()
+    assert [(r.version, r.prediction) for r in scored] == [(9, 9.0)] * 5
+
+
 def test_every_record_has_all_class_probabilities(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     rows = on_tables.class_probabilities(spark, folder)
