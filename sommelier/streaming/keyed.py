@@ -123,42 +123,65 @@ def _scorer(version: int, model_type: int, content: bytes):
     return "graph", graph.DenseGraph(graph.check(content))
 
 
+def _micros(times: pd.Series) -> np.ndarray:
+    return pd.DatetimeIndex(times).as_unit("us").asi8
+
+
+def _sorted_rows(frames) -> tuple[dict[str, np.ndarray], list[tuple]]:
+    """A group's records as sorted arrays, and its seeds and model updates in their order.
+
+    Frames are taken one at a time and only what a record needs is kept of it, so a
+    large group costs little more than its features.
+    """
+    parts, updates = [], []
+    for frame in frames:
+        kind, ts = frame["kind"].to_numpy(), _micros(frame["ts"])
+        is_record = kind == RECORD
+        if is_record.any():
+            parts.append({"ts": ts[is_record], **{c: frame[c].to_numpy()[is_record] for c in ("seq", "id_a", "id_b")},
+                          "x": frame[list(FEATURES)].to_numpy(dtype=float)[is_record]})
+        for at in np.flatnonzero(~is_record):
+            row = frame.iloc[at]
+            if kind[at] == SEED or bool(row["valid"]):
+                updates.append((kind[at] != SEED, ts[at], row["seq"], row))
+    if not parts:
+        return {}, sorted(updates, key=lambda u: u[:3])
+    records = {}
+    for name in list(parts[0]):
+        records[name] = np.concatenate([p.pop(name) for p in parts])
+    order = np.lexsort((records["seq"], records["ts"]))
+    for name in records:
+        records[name] = records[name][order]
+    return records, sorted(updates, key=lambda u: u[:3])
+
+
 def make_processor(field_map: dict[str, str]):
     """The per-key stateful function, closed over the model-field map."""
 
-    def score(version, model_type, content, frame):
+    def score(version, model_type, content, features):
         kind, scorer = _scorer(int(version), int(model_type), bytes(content))
+        n = len(features)
         started = time.perf_counter()
         if kind == "graph":
-            out = scorer(frame[list(FEATURES)].to_numpy(dtype=np.float32))
-            pred = (np.full(len(frame), np.nan) if out is None
-                    else batch.argmax_index(list(out)))
+            out = scorer(features.astype(np.float32))
+            pred = np.full(n, np.nan) if out is None else batch.argmax_index(list(out))
             null = np.isnan(pred)
         else:
-            s = batch.score(scorer, frame.reset_index(drop=True), field_map)
+            s = batch.score(scorer, pd.DataFrame(features, columns=list(FEATURES)), field_map)
             pred, null = s.prediction, s.null
         elapsed = (time.perf_counter() - started) * 1000.0
-        return pred, null, np.full(len(frame), elapsed / max(len(frame), 1))
+        return np.asarray(pred, dtype=float), np.asarray(null, dtype=bool), np.full(n, elapsed / max(n, 1))
 
     def process(key, frames, state):
-        rows = pd.concat(list(frames), ignore_index=True)
-        if state.exists:
-            st = dict(zip(STATE.names, state.get))
-        else:
-            st = {n: None for n in STATE.names}
-        # Seeds first; then by time, models before records at equal times, then sequence.
-        order = np.lexsort((rows["seq"].to_numpy(), rows["kind"].to_numpy(),
-                            pd.DatetimeIndex(rows["ts"]).asi8,
-                            (rows["kind"].to_numpy() != SEED)))
-        rows = rows.iloc[order].reset_index(drop=True)
-        kinds = rows["kind"].to_numpy()
-        out = []
-        start = 0
-        n = len(rows)
+        records, updates = _sorted_rows(frames)
+        if not updates and not state.exists:
+            return  # a key without a model serves nothing and needs no state
+        st = dict(zip(STATE.names, state.get)) if state.exists else {n: None for n in STATE.names}
+        n = len(records["ts"]) if records else 0
+        scored = []
 
         def flush(lo, hi):
-            if hi <= lo:
-                return
+            """Serve the records from ``lo`` to ``hi``, the first of which promotes the pending model."""
             if st["pend_version"] is not None:
                 for part in ("version", "type", "content", "since_us"):
                     st[f"cur_{part}"] = st[f"pend_{part}"]
@@ -166,51 +189,59 @@ def make_processor(field_map: dict[str, str]):
                 st.update(usage=0, total_ms=0.0, min_ms=None, max_ms=None)
             if st["cur_version"] is None:
                 return
-            seg = rows.iloc[lo:hi]
-            pred, null, dur = score(st["cur_version"], st["cur_type"], st["cur_content"], seg)
-            st["usage"] = int(st["usage"] or 0) + len(seg)
-            st["total_ms"] = float(st["total_ms"] or 0.0) + float(dur.sum())
-            lo_ms, hi_ms = float(dur.min()), float(dur.max())
-            st["min_ms"] = lo_ms if st["min_ms"] is None else min(st["min_ms"], lo_ms)
-            st["max_ms"] = hi_ms if st["max_ms"] is None else max(st["max_ms"], hi_ms)
-            out.append(pd.DataFrame({
-                "id_a": seg["id_a"].to_numpy(), "id_b": seg["id_b"].to_numpy(),
-                "data_type": seg["data_type"].to_numpy(), "ts": seg["ts"].reset_index(drop=True),
-                "version": np.full(len(seg), st["cur_version"], dtype=np.int64),
-                "prediction": pd.arrays.FloatingArray(np.asarray(pred, dtype=float), np.asarray(null, dtype=bool)),
-                "duration_ms": dur}))
-
-        i = 0
-        while i < n:
-            if kinds[i] == RECORD:
-                j = i
-                while j < n and kinds[j] == RECORD:
-                    j += 1
-                flush(i, j)
-                i = j
-                continue
-            r = rows.iloc[i]
-            if kinds[i] == SEED:
+            for at in range(lo, hi, SEGMENT_ROWS):
+                to = min(at + SEGMENT_ROWS, hi)
+                pred, null, dur = score(st["cur_version"], st["cur_type"], st["cur_content"], records["x"][at:to])
+                st["usage"] = int(st["usage"] or 0) + to - at
+                st["total_ms"] = float(st["total_ms"] or 0.0) + float(dur.sum())
+                lo_ms, hi_ms = float(dur.min()), float(dur.max())
+                st["min_ms"] = lo_ms if st["min_ms"] is None else min(st["min_ms"], lo_ms)
+                st["max_ms"] = hi_ms if st["max_ms"] is None else max(st["max_ms"], hi_ms)
+                scored.append((at, to, np.full(to - at, st["cur_version"], dtype=np.int64), pred, null, dur))
+
+        def rows():
+            """The rows scored so far; segments without a gap follow each other in one frame."""
+            lo, hi = scored[0][0], scored[-1][1]
+            version, pred, null, dur = (np.concatenate(c) for c in list(zip(*scored))[2:])
+            scored.clear()
+            return pd.DataFrame({
+                "id_a": records["id_a"][lo:hi], "id_b": records["id_b"][lo:hi], "data_type": key[0],
+                "ts": records["ts"][lo:hi].view("datetime64[us]"), "version": version,
+                "prediction": pd.arrays.FloatingArray(pred, null), "duration_ms": dur})
+
+        # A model update stands before the records of its time.
+        served = 0
+        for is_model, ts, _, r in updates:
+            upto = int(np.searchsorted(records["ts"], ts)) if n and is_model else 0
+            if upto > served:
+                flush(served, upto)
+                served = upto
+                if scored and scored[-1][1] - scored[0][0] >= SEGMENT_ROWS:
+                    yield rows()
+            if not is_model:
                 if r["content"] is not None and not pd.isna(r["id_a"]):
                     st.update(cur_version=int(r["id_a"]), cur_type=int(r["model_type"]),
                               cur_content=bytes(r["content"]),
                               cur_since_us=None if pd.isna(r["id_b"]) else int(r["id_b"]),
                               usage=int(r["seed_usage"] or 0), total_ms=0.0)
-            elif bool(r["valid"]):
-                v, since_us = int(r["id_a"]), pd.Timestamp(r["ts"]).value // 1000
-                held = [(st[f"{part}_since_us"] or 0, st[f"{part}_version"]) for part in ("cur", "pend")
-                        if st[f"{part}_version"] is not None]
-                if all((since_us, v) > other for other in held):
-                    st.update(pend_version=v, pend_type=int(r["model_type"]),
-                              pend_content=bytes(r["content"]), pend_since_us=since_us)
-            i += 1
+                continue
+            v, since_us = int(r["id_a"]), int(ts)
+            held = [(st[f"{part}_since_us"] or 0, st[f"{part}_version"]) for part in ("cur", "pend")
+                    if st[f"{part}_version"] is not None]
+            if all((since_us, v) > other for other in held):
+                st.update(pend_version=v, pend_type=int(r["model_type"]),
+                          pend_content=bytes(r["content"]), pend_since_us=since_us)
+        if n > served:
+            flush(served, n)
         state.update(tuple(st[n_] for n_ in STATE.names))
-        if out:
-            yield pd.concat(out, ignore_index=True)
+        if scored:
+            yield rows()
 
     return process
 
 
+# Records scored and handed on at once.
+SEGMENT_ROWS = 20_000
 # Records of one key are spread over this many groups, so a hot key is served by many tasks.
 SALTS = 8
 
