@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators import admission, asof, catalog, scoring, stats
 from ..session import scratch_path
@@ -145,24 +149,45 @@ def input_influence(records: DataFrame, model_log: DataFrame, field_map: dict[st
     scored_by = admitted.filter(F.col("model_type") == 2)
     path = scratch_path(spark, "input-influence")
     served = asof.join_intervals(records.select("data_type", "ts", *FEATURES), asof.intervals(admitted))
-    (scoring.score_versions(served.join(scored_by.select("version"), "version", "left_semi"), model_log, field_map, scored_by)
-     .select("version", *FEATURES, F.col("prediction").alias("before")).write.parquet(path))
+    served.join(scored_by.select("version"), "version", "left_semi").select("version", *FEATURES).write.parquet(path)
     served = spark.read.parquet(path)
 
     columns = spark.createDataFrame(list(field_map.items()), "field string, feature string")
     inputs = (catalog.model_inputs(scored_by).select("version", "field").distinct().join(columns, "field", "left")
               .join(usual_values(served), ["version", "feature"], "left")
-              .select("version", "field", F.when(F.col("feature").isNull(), 0.0).otherwise(F.col("usual")).alias("usual")))
-    slots = {name: f"_input{i}" for i, name in enumerate(field_map)}
-    changed = served.join(inputs, "version").select(
-        "version", "field", "usual", "before",
-        *[F.when(F.col("field") == name, F.col("usual")).otherwise(F.col(field_map[name])).alias(slot)
-          for name, slot in slots.items()])
+              .select("version", "field", F.when(F.col("feature").isNull(), 0.0).otherwise(F.col("usual")).alias("usual"))
+              .groupBy("version").agg(F.sort_array(F.collect_list(F.struct("field", "usual"))).alias("settings")))
+    inputs.write.parquet(f"{path}-usual")
+    inputs = spark.read.parquet(f"{path}-usual")
+    # The inputs travel with the model, so that a record meets all of its changes in one place.
+    models = scored_by.join(inputs, "version").select(
+        "version", "model_type", F.struct("content", "settings").alias("content"))
+
+    def score_group(rows: pd.DataFrame, versions: np.ndarray, table: dict) -> list[pa.Array]:
+        version = int(versions[0])
+        model_type, model = table[version]
+        own = pd.DataFrame({name: rows[feature] for name, feature in field_map.items()})
+        same = {name: name for name in own.columns}
+
+        def predictions(frame: pd.DataFrame) -> np.ndarray:
+            return scoring.predict(frame, version, model_type, model["content"], same)
+
+        before = predictions(own)
+        changed = [predictions(own.assign(**{i["field"]: np.nan if i["usual"] is None else i["usual"]}))
+                   if i["field"] in same else before for i in model["settings"]]
+        ends = np.arange(len(rows) + 1, dtype=np.int32) * len(changed)
+        flat = np.stack(changed, axis=1).ravel() if changed else np.zeros(0)
+        return [pa.array(before), pa.ListArray.from_arrays(ends, flat)]
+
+    extra = [T.StructField("before", T.DoubleType()), T.StructField("changed", T.ArrayType(T.DoubleType()))]
     both = _finite("before") & _finite("prediction")
-    return (scoring.score_versions(changed, model_log, slots, scored_by).groupBy("version", "field", "usual")
+    return (scoring.cogroup_by_version(served, models, extra, score_group, stored=True)
+            .select("version", "before", F.posexplode("changed").alias("at", "prediction")).groupBy("version", "at")
             .agg(F.count_if(both).alias("compared"),
                  F.avg(F.when(both, F.abs(F.col("prediction") - F.col("before")))).alias("mean_change"),
-                 F.avg(F.when(both, (_rounded("prediction") != _rounded("before")).cast("double"))).alias("moved")))
+                 F.avg(F.when(both, (_rounded("prediction") != _rounded("before")).cast("double"))).alias("moved"))
+            .join(inputs.select("version", F.posexplode("settings").alias("at", "input")), ["version", "at"])
+            .select("version", "input.field", "input.usual", "compared", "mean_change", "moved"))
 
 
 def prediction_errors(labelled: DataFrame, versions: list[int], models: DataFrame, field_map: dict[str, str]) -> DataFrame:

@@ -124,3 +124,14 @@ def test_influence_equals_scoring_with_one_changed_input(spark, inputs):
         assert r.compared == len(pairs)
         assert same(r.mean_change, float(np.mean([abs(a - b) for a, b in pairs])) if pairs else None)
         assert same(r.moved, float(np.mean(moved)) if pairs else None)
+
+
+def test_influence_reads_each_record_once_for_all_inputs(spark, data_dir, monkeypatch):
+    folder, grouped = f"{data_dir}/sf0.001", []
+    group = review.scoring.cogroup_by_version
+    monkeypatch.setattr(review.scoring, "BROADCAST_MODEL_BYTES", 0)
+    monkeypatch.setattr(review.scoring, "cogroup_by_version",
+                        lambda served, *a, **b: grouped.append(served.count()) or group(served, *a, **b))
+    records = tables.table(spark, folder, "wine_records")
+    review.input_influence(records, tables.table(spark, folder, "model_log"), tables.field_map(spark, folder))
+    assert len(grouped) == 1 and 0 < grouped[0] <= records.count()
