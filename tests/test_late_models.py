@@ -7,7 +7,7 @@ import pytest
 
 from sommelier import tables
 from sommelier.operators import scoring
-from sommelier.plans import on_tables, serving
+from sommelier.plans import jobs, on_tables, serving
 from sommelier.sources import csv_lines
 from sommelier.streaming import keyed
 from sommelier.session import scratch_path
@@ -112,3 +112,12 @@ def test_cells_that_end_in_a_line_separator_are_set_aside(spark):
     table = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "path string, line_no long, line string")
     kept, bad = csv_lines.scan_records_csv(table)
     assert [r.line_no for r in kept.collect()] == [0] and bad.count() == 2
+
+
+def test_keys_without_a_model_keep_no_state(spark, odd_records):
+    work = scratch_path(spark, "no-state")
+    odd_records.write.parquet(f"{work}/records")
+    log(spark, [(1, 1)]).write.parquet(f"{work}/models")
+    served = jobs.serve_keyed(spark, f"{work}/records", f"{work}/models", {"alcohol": "alcohol"}, work)
+    kept = spark.read.format("statestore").load(f"{work}/checkpoint").select("key.data_type").distinct().collect()
+    assert [r.data_type for r in kept] == ["a"] and served.count() == 8
