@@ -1,6 +1,7 @@
 """Token files: round trip, order and access to single documents, against the tokenizers library."""
 
 import os
+import random
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -53,3 +54,31 @@ def test_documents_table(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert check(spark, docs)[1] == []
+
+
+def test_words_before_punctuation_are_encoded_once():
+    with open(VOCABULARY, encoding="utf-8") as f:
+        writer = token_files.IdWriter(f.read())
+    library, searched = writer.tokenizer, []
+
+    class Spy:
+        def encode_batch_fast(self, texts, **options):
+            searched.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    writer.tokenizer = Spy()
+    # Made-up words: letters, alone and before punctuation or another line.
+    text = "a stone, Stone. stöne!\nstone; stone"
+    assert writer.ids([text, text]) == [writer._serialized(library.encode(text).ids + [0])] * 2
+    assert sorted(searched) == sorted(["a", ",", ".", "!\nstone;"])
+
+
+def test_mixed_white_space_letters_and_marks_match_the_library():
+    with open(VOCABULARY, encoding="utf-8") as f:
+        writer = token_files.IdWriter(f.read())
+    # Random made-up texts.
+    parts = [*"ab  \n\t.,'s1²½éßÀ×÷ɐдא中́　\x1c\x85_", "I'm", "'re", "\n\n", "\r\n", "<|endoftext|>"]
+    draw = random.Random(1)
+    texts = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(5000)]
+    expected = writer.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert writer.ids(texts) == [writer._serialized(e.ids + [0]) for e in expected]
