@@ -82,3 +82,12 @@ def test_mixed_white_space_letters_and_marks_match_the_library():
     texts = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(5000)]
     expected = writer.tokenizer.encode_batch(texts, add_special_tokens=False)
     assert writer.ids(texts) == [writer._serialized(e.ids + [0]) for e in expected]
+
+
+def test_the_driver_needs_no_tokenizer(spark, monkeypatch):
+    made = []
+    monkeypatch.setattr(token_files.IdWriter, "_serialized", lambda self, ids: made.append(ids))
+    docs = spark.createDataFrame([(1, "a stone")], "doc_id long, text string")
+    path = scratch_path(spark, "test-tokens")
+    token_files.write_tokens(docs, path, VOCABULARY)
+    assert not made and token_files.read_tokens(spark, path).first().n_tokens == 3
