@@ -127,32 +127,64 @@ def _micros(times: pd.Series) -> np.ndarray:
     return pd.DatetimeIndex(times).as_unit("us").asi8
 
 
-def _sorted_rows(frames) -> tuple[dict[str, np.ndarray], list[tuple]]:
+class Features:
+    """The features of a group's records, held once in blocks and read in any order."""
+
+    def __init__(self):
+        self.blocks, self.fresh, self.fresh_rows = [], [], 0
+
+    def add(self, rows: np.ndarray) -> None:
+        self.fresh.append(rows)
+        self.fresh_rows += len(rows)
+        if self.fresh_rows >= BLOCK_ROWS:
+            self._close()
+
+    def _close(self) -> None:
+        self.blocks.append(np.concatenate(self.fresh))
+        self.fresh, self.fresh_rows = [], 0
+
+    def take(self, at: np.ndarray) -> np.ndarray:
+        """The rows at these places, counted in the order in which they were added."""
+        if self.fresh:
+            self._close()
+        rows, start, lo = np.empty((len(at), len(FEATURES))), 0, 0
+        by_place = np.argsort(at)
+        places = at[by_place]
+        for block in self.blocks:
+            hi = int(np.searchsorted(places, start + len(block)))
+            rows[by_place[lo:hi]] = block[places[lo:hi] - start]
+            start, lo = start + len(block), hi
+        return rows
+
+
+def _sorted_rows(frames) -> tuple[dict, list[tuple]]:
     """A group's records as sorted arrays, and its seeds and model updates in their order.
 
-    Frames are taken one at a time and only what a record needs is kept of it, so a
-    large group costs little more than its features.
+    Frames are taken one at a time and only what a record needs is kept of it. The
+    features, most of a large group, stay where they are: ``order`` tells the place of
+    each sorted record in ``x``.
     """
-    parts, updates = [], []
+    parts, features, updates = [], Features(), []
     for frame in frames:
         kind, ts = frame["kind"].to_numpy(), _micros(frame["ts"])
         is_record = kind == RECORD
         if is_record.any():
-            parts.append({"ts": ts[is_record], **{c: frame[c].to_numpy()[is_record] for c in ("seq", "id_a", "id_b")},
-                          "x": frame[list(FEATURES)].to_numpy(dtype=float)[is_record]})
+            parts.append({"ts": ts[is_record], **{c: frame[c].to_numpy()[is_record] for c in ("seq", "id_a", "id_b")}})
+            features.add(frame[list(FEATURES)].to_numpy(dtype=float)[is_record])
         for at in np.flatnonzero(~is_record):
             row = frame.iloc[at]
             if kind[at] == SEED or bool(row["valid"]):
                 updates.append((kind[at] != SEED, ts[at], row["seq"], row))
+    updates.sort(key=lambda u: u[:3])
     if not parts:
-        return {}, sorted(updates, key=lambda u: u[:3])
+        return {}, updates
     records = {}
     for name in list(parts[0]):
         records[name] = np.concatenate([p.pop(name) for p in parts])
-    order = np.lexsort((records["seq"], records["ts"]))
+    order = np.lexsort((records.pop("seq"), records["ts"]))
     for name in records:
         records[name] = records[name][order]
-    return records, sorted(updates, key=lambda u: u[:3])
+    return {**records, "order": order, "x": features}, updates
 
 
 def make_processor(field_map: dict[str, str]):
@@ -181,7 +213,10 @@ def make_processor(field_map: dict[str, str]):
         scored = []
 
         def flush(lo, hi):
-            """Serve the records from ``lo`` to ``hi``, the first of which promotes the pending model."""
+            """Serve the records from ``lo`` to ``hi``, the first of which promotes the pending model.
+
+            Yields the scored rows as soon as there are enough to hand on.
+            """
             if st["pend_version"] is not None:
                 for part in ("version", "type", "content", "since_us"):
                     st[f"cur_{part}"] = st[f"pend_{part}"]
@@ -191,13 +226,16 @@ def make_processor(field_map: dict[str, str]):
                 return
             for at in range(lo, hi, SEGMENT_ROWS):
                 to = min(at + SEGMENT_ROWS, hi)
-                pred, null, dur = score(st["cur_version"], st["cur_type"], st["cur_content"], records["x"][at:to])
+                pred, null, dur = score(st["cur_version"], st["cur_type"], st["cur_content"],
+                                       records["x"].take(records["order"][at:to]))
                 st["usage"] = int(st["usage"] or 0) + to - at
                 st["total_ms"] = float(st["total_ms"] or 0.0) + float(dur.sum())
                 lo_ms, hi_ms = float(dur.min()), float(dur.max())
                 st["min_ms"] = lo_ms if st["min_ms"] is None else min(st["min_ms"], lo_ms)
                 st["max_ms"] = hi_ms if st["max_ms"] is None else max(st["max_ms"], hi_ms)
                 scored.append((at, to, np.full(to - at, st["cur_version"], dtype=np.int64), pred, null, dur))
+                if to - scored[0][0] >= SEGMENT_ROWS:
+                    yield rows()
 
         def rows():
             """The rows scored so far; segments without a gap follow each other in one frame."""
@@ -214,10 +252,8 @@ def make_processor(field_map: dict[str, str]):
         for is_model, ts, _, r in updates:
             upto = int(np.searchsorted(records["ts"], ts)) if n and is_model else 0
             if upto > served:
-                flush(served, upto)
+                yield from flush(served, upto)
                 served = upto
-                if scored and scored[-1][1] - scored[0][0] >= SEGMENT_ROWS:
-                    yield rows()
             if not is_model:
                 if r["content"] is not None and not pd.isna(r["id_a"]):
                     st.update(cur_version=int(r["id_a"]), cur_type=int(r["model_type"]),
@@ -232,7 +268,7 @@ def make_processor(field_map: dict[str, str]):
                 st.update(pend_version=v, pend_type=int(r["model_type"]),
                           pend_content=bytes(r["content"]), pend_since_us=since_us)
         if n > served:
-            flush(served, n)
+            yield from flush(served, n)
         state.update(tuple(st[n_] for n_ in STATE.names))
         if scored:
             yield rows()
@@ -242,6 +278,8 @@ def make_processor(field_map: dict[str, str]):
 
 # Records scored and handed on at once.
 SEGMENT_ROWS = 20_000
+# Records whose features are held in one array.
+BLOCK_ROWS = 250_000
 # Records of one key are spread over this many groups, so a hot key is served by many tasks.
 SALTS = 8
 
