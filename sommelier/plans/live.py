@@ -71,8 +71,13 @@ class ServingJob:
         self.stop()
 
     def stop(self) -> None:
-        """Stop at once, also within a batch."""
+        """Stop at once, also within a batch, but not before a query has noted what its batch reads.
+
+        A first note cut off half-way would keep the job from starting again.
+        """
         for query in self.queries:
+            while query.isActive and query.status["message"].startswith(("Initializing", "Getting offsets")):
+                time.sleep(0.02)
             query.stop()
 
     def served(self) -> DataFrame:
