@@ -17,9 +17,13 @@ with the same models, statistics and source positions. Statistics of the last
 committed batch can be read from outside with the ``statestore`` reader
 (``live_stats``) without touching the running query.
 
-A key's records are spread over several salts (``SALTS``), each with its own
-state and the key's full model sequence, so a key holding a large share of
-the records is served by many tasks; the salts' statistics merge exactly.
+Before the shuffle, the records of a key that were read together are packed into
+one row (``make_packer``). Handing a group to Python costs time for each column, so
+with many small keys a few columns matter more than anything done inside them.
+
+A key that holds many of the records is spread over several salts (``SALTS``), each
+with its own state and the key's full model sequence, so it is served by many tasks;
+the salts' statistics merge exactly.
 """
 
 from __future__ import annotations
@@ -29,6 +33,8 @@ import time
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -116,6 +122,98 @@ def seed_rows(snapshot: DataFrame, model_log: DataFrame, cutoff) -> DataFrame:
     return seeds.unionByName(tag_models(pend))
 
 
+# A packed row: these whole numbers and the features of each record, or the whole numbers of one update.
+RECORD_NUMBERS = ("ts", "seq", "id_a", "id_b")
+UPDATE_NUMBERS = (*RECORD_NUMBERS, "kind", "model_type", "seed_usage")
+PACKED = T.StructType([
+    T.StructField("data_type", T.StringType()), T.StructField("_salt", T.IntegerType()),
+    T.StructField("packed", T.BinaryType()), T.StructField("content", T.BinaryType()),
+])
+# Stands for null in packed whole numbers.
+NULL = np.iinfo(np.int64).min
+
+
+def _numbers(rows: pa.Table, names) -> list[np.ndarray]:
+    return [pc.fill_null(rows[name].cast(pa.int64()), NULL).to_numpy() for name in names]
+
+
+def _binary(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The rows of a matrix of 8-byte values as binary values, each up to the next of ``starts``."""
+    ends = np.append(starts, len(values)) * values.shape[1] * 8
+    return pa.Array.from_buffers(pa.large_binary(), len(starts), [
+        None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(values))]).cast(pa.binary())
+
+
+def _packed_records(rows: pa.Table, salts: int) -> list:
+    """One row for each key and salt; a key's records stay together up to ``TOGETHER``, then more salts take part."""
+    keys = rows["data_type"].combine_chunks().dictionary_encode(null_encoding="encode")
+    code = keys.indices.to_numpy()
+    order = np.argsort(code, kind="stable")
+    code, count = code[order], np.bincount(code)
+    nth = np.arange(len(code)) - (np.cumsum(count) - count)[code]
+    share = np.maximum(TOGETHER, -(-count // salts))[code]
+    starts = np.flatnonzero(nth % share == 0)
+    values = np.empty((len(code), len(RECORD_NUMBERS) + len(FEATURES)), dtype=np.int64)
+    for i, column in enumerate(_numbers(rows, RECORD_NUMBERS)):
+        values[:, i] = column
+    for i, name in enumerate(FEATURES, start=len(RECORD_NUMBERS)):
+        values[:, i] = pc.fill_null(rows[name], np.nan).to_numpy().view(np.int64)
+    return [keys.dictionary.take(pa.array(code[starts])), pa.array((nth // share)[starts], pa.int32()),
+            _binary(values[order], starts), pa.nulls(len(starts), pa.binary())]
+
+
+def _packed_updates(rows: pa.Table, salts: int) -> list:
+    """Each seed and model update once for every salt; a seed's usage counts in the first one only."""
+    n = len(rows)
+    values = np.repeat(np.stack(_numbers(rows, UPDATE_NUMBERS), axis=1), salts, axis=0)
+    salt = np.tile(np.arange(salts), n)
+    values[salt > 0, UPDATE_NUMBERS.index("seed_usage")] = 0
+    every = pa.array(np.repeat(np.arange(n), salts))
+    data_type, content = (rows[name].combine_chunks().take(every) for name in ("data_type", "content"))
+    return [data_type, pa.array(salt, pa.int32()), _binary(values, np.arange(n * salts)), content]
+
+
+def make_packer(salts: int):
+    """The function that packs union rows before they are grouped; rejected models are left out."""
+    def packed(batches: list) -> list[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches)
+        is_record = pc.equal(rows["kind"], RECORD)
+        updates = pc.and_(pc.invert(is_record), pc.fill_null(rows["valid"], False))
+        return [pa.RecordBatch.from_arrays(pack(part, salts), names=PACKED.names)
+                for pack, part in ((_packed_records, rows.filter(is_record)), (_packed_updates, rows.filter(updates)))
+                if len(part)]
+
+    def run(batches):
+        held, n = [], 0
+        for batch in batches:
+            held.append(batch)
+            n += batch.num_rows
+            if n >= PACK_ROWS:
+                yield from packed(held)
+                held, n = [], 0
+        if n:
+            yield from packed(held)
+
+    return run
+
+
+def unpacked(frames):
+    """The columns of packed rows: those of the records of a frame, then those of its updates."""
+    for frame in frames:
+        sizes = frame["packed"].str.len().to_numpy()
+        is_update = sizes == len(UPDATE_NUMBERS) * 8
+        if not is_update.all():
+            values = np.frombuffer(b"".join(frame["packed"].to_numpy()[~is_update]), dtype=np.int64).reshape(
+                -1, len(RECORD_NUMBERS) + len(FEATURES))
+            yield {"kind": np.full(len(values), RECORD), **dict(zip(RECORD_NUMBERS, values.T)),
+                   **dict(zip(FEATURES, values[:, len(RECORD_NUMBERS):].view(np.float64).T))}
+        if is_update.any():
+            values = np.frombuffer(b"".join(frame["packed"].to_numpy()[is_update]), dtype=np.int64).reshape(
+                -1, len(UPDATE_NUMBERS))
+            yield {**dict(zip(UPDATE_NUMBERS, values.T)), "content": frame["content"].to_numpy()[is_update],
+                   "valid": np.ones(len(values), dtype=bool)}
+
+
 @functools.lru_cache(maxsize=128)
 def _scorer(version: int, model_type: int, content: bytes):
     if model_type == 2:
@@ -123,8 +221,13 @@ def _scorer(version: int, model_type: int, content: bytes):
     return "graph", graph.DenseGraph(graph.check(content))
 
 
-def _micros(times: pd.Series) -> np.ndarray:
-    return pd.DatetimeIndex(times).as_unit("us").asi8
+def _whole(column) -> np.ndarray:
+    """Whole numbers, or times in microseconds, with ``NULL`` for missing ones."""
+    if isinstance(column, np.ndarray):
+        return column
+    if pd.api.types.is_datetime64_any_dtype(column.dtype):
+        return pd.DatetimeIndex(column).as_unit("us").asi8
+    return column.astype("Int64").to_numpy(dtype=np.int64, na_value=NULL)
 
 
 class Features:
@@ -160,21 +263,24 @@ class Features:
 def _sorted_rows(frames) -> tuple[dict, list[tuple]]:
     """A group's records as sorted arrays, and its seeds and model updates in their order.
 
-    Frames are taken one at a time and only what a record needs is kept of it. The
+    A frame maps names to columns. Frames are taken one at a time and only what a record needs is kept of it. The
     features, most of a large group, stay where they are: ``order`` tells the place of
     each sorted record in ``x``.
     """
     parts, features, updates = [], Features(), []
     for frame in frames:
-        kind, ts = frame["kind"].to_numpy(), _micros(frame["ts"])
+        kind = np.asarray(frame["kind"])
         is_record = kind == RECORD
         if is_record.any():
-            parts.append({"ts": ts[is_record], **{c: frame[c].to_numpy()[is_record] for c in ("seq", "id_a", "id_b")}})
-            features.add(frame[list(FEATURES)].to_numpy(dtype=float)[is_record])
-        for at in np.flatnonzero(~is_record):
-            row = frame.iloc[at]
-            if kind[at] == SEED or bool(row["valid"]):
-                updates.append((kind[at] != SEED, ts[at], row["seq"], row))
+            parts.append({c: _whole(frame[c])[is_record] for c in RECORD_NUMBERS})
+            features.add(np.stack([np.asarray(frame[f], dtype=float)[is_record] for f in FEATURES], axis=1))
+        if not is_record.all():
+            numbers = {c: _whole(frame[c]) for c in UPDATE_NUMBERS if c in frame}
+            content, valid = np.asarray(frame["content"]), np.asarray(frame["valid"])
+            for at in np.flatnonzero(~is_record):
+                if kind[at] == SEED or bool(valid[at]):
+                    row = {c: None if v[at] == NULL else int(v[at]) for c, v in numbers.items()}
+                    updates.append((kind[at] != SEED, numbers["ts"][at], numbers["seq"][at], {**row, "content": content[at]}))
     updates.sort(key=lambda u: u[:3])
     if not parts:
         return {}, updates
@@ -242,8 +348,9 @@ def make_processor(field_map: dict[str, str]):
             lo, hi = scored[0][0], scored[-1][1]
             version, pred, null, dur = (np.concatenate(c) for c in list(zip(*scored))[2:])
             scored.clear()
+            ids = {c: pd.arrays.IntegerArray(records[c][lo:hi], records[c][lo:hi] == NULL) for c in ("id_a", "id_b")}
             return pd.DataFrame({
-                "id_a": records["id_a"][lo:hi], "id_b": records["id_b"][lo:hi], "data_type": key[0],
+                **ids, "data_type": key[0],
                 "ts": records["ts"][lo:hi].view("datetime64[us]"), "version": version,
                 "prediction": pd.arrays.FloatingArray(pred, null), "duration_ms": dur})
 
@@ -255,17 +362,15 @@ def make_processor(field_map: dict[str, str]):
                 yield from flush(served, upto)
                 served = upto
             if not is_model:
-                if r["content"] is not None and not pd.isna(r["id_a"]):
-                    st.update(cur_version=int(r["id_a"]), cur_type=int(r["model_type"]),
-                              cur_content=bytes(r["content"]),
-                              cur_since_us=None if pd.isna(r["id_b"]) else int(r["id_b"]),
-                              usage=int(r["seed_usage"] or 0), total_ms=0.0)
+                if r["content"] is not None and r["id_a"] is not None:
+                    st.update(cur_version=r["id_a"], cur_type=r["model_type"], cur_content=bytes(r["content"]),
+                              cur_since_us=r["id_b"], usage=r["seed_usage"] or 0, total_ms=0.0)
                 continue
-            v, since_us = int(r["id_a"]), int(ts)
+            v, since_us = r["id_a"], int(ts)
             held = [(st[f"{part}_since_us"] or 0, st[f"{part}_version"]) for part in ("cur", "pend")
                     if st[f"{part}_version"] is not None]
             if all((since_us, v) > other for other in held):
-                st.update(pend_version=v, pend_type=int(r["model_type"]),
+                st.update(pend_version=v, pend_type=r["model_type"],
                           pend_content=bytes(r["content"]), pend_since_us=since_us)
         if n > served:
             yield from flush(served, n)
@@ -280,30 +385,28 @@ def make_processor(field_map: dict[str, str]):
 SEGMENT_ROWS = 20_000
 # Records whose features are held in one array.
 BLOCK_ROWS = 250_000
-# Records of one key are spread over this many groups, so a hot key is served by many tasks.
+# The records of a hot key are spread over this many groups, so it is served by many tasks.
 SALTS = 8
+# Union rows packed at once, and how many records of one key among them go to the same group.
+PACK_ROWS = 20_000
+TOGETHER = 200
 
 
 def serve_stream(union: DataFrame, field_map: dict[str, str], salts: int = SALTS) -> DataFrame:
     """Scored rows of a tagged union stream: id_a, id_b, data_type, ts, version, prediction, duration_ms.
 
-    State is kept per (key, salt). Records go to one salt by a hash of their
-    identity; model updates and seed rows are copied to every salt (a seed's
-    usage only to salt 0), so every salt sees the key's whole model sequence in
-    the same order and serves its records with the same versions. Statistics
-    are counts, sums, minima and maxima, so the salts' figures merge exactly
-    (``live_stats``).
+    State is kept per (key, salt). Model updates and seed rows are copied to every
+    salt (a seed's usage only to salt 0), so every salt sees the key's whole model
+    sequence in the same order and serves any of its records with the same versions.
+    Records may thus go to any salt: all to the first one, unless the key has many of
+    those read together. Statistics are counts, sums, minima and maxima, so the salts'
+    figures merge exactly (``live_stats``).
     """
+    process = make_processor(field_map)
     # One pass over the rows, so that a streaming source is read once and its batches stay whole.
-    is_record = F.col("kind") == F.lit(RECORD)
-    spread = F.pmod(F.xxhash64("id_a", "id_b", "seq"), F.lit(salts)).cast("int")
-    every = F.sequence(F.lit(0), F.lit(salts - 1))
-    placed = (union.withColumn("_salt", F.explode(F.when(is_record, F.array(spread)).otherwise(every)))
-              .withColumn("seed_usage", F.when(F.col("_salt") == 0, F.col("seed_usage"))
-                          .otherwise(F.when(F.col("seed_usage").isNotNull(), F.lit(0).cast("long")))))
-    return (placed.groupBy("data_type", "_salt")
-            .applyInPandasWithState(make_processor(field_map), OUTPUT, STATE, "append",
-                                    GroupStateTimeout.NoTimeout))
+    return (union.mapInArrow(make_packer(salts), PACKED).groupBy("data_type", "_salt")
+            .applyInPandasWithState(lambda key, frames, state: process(key, unpacked(frames), state), OUTPUT, STATE,
+                                    "append", GroupStateTimeout.NoTimeout))
 
 
 def run_to_end(scored: DataFrame, sink: str, checkpoint: str, query_name: str | None = None):
