@@ -4,6 +4,7 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from sommelier import tables
 from sommelier.operators import scoring
@@ -89,6 +90,14 @@ def test_rows_for_large_models_are_made_once(spark, odd_records, monkeypatch):
     assert len(scored.collect()) == made.value == 12
 
 
+def test_few_rows_for_many_large_models_are_scored_by_several_tasks(spark, odd_records, monkeypatch):
+    monkeypatch.setattr(scoring, "BROADCAST_MODEL_BYTES", 0)
+    rows = odd_records.selectExpr("*", "explode(sequence(1L, 30L)) as version")
+    scored = scoring.score_versions(rows, log(spark, [(v, v) for v in range(1, 31)]), {"alcohol": "alcohol"})
+    found = scored.select("version", F.spark_partition_id().alias("task")).collect()
+    assert len(found) == 360 and len({r.task for r in found}) > 2
+
+
 def test_record_lines_stay_in_place_however_many_models_there_are(spark, monkeypatch):
     monkeypatch.setattr(scoring, "BROADCAST_MODEL_BYTES", len(linear(9)))
     monkeypatch.setattr(scoring, "_score_cogroup", None)
