@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import messages, stats
+from ..session import small_batches
 from ..sources import sinks, topics
 from ..streaming import broadcast, keyed, waiting
 
@@ -92,10 +93,11 @@ def seeded_serving(spark: SparkSession, records_path: str, model_log_path: str,
     """
     records = spark.read.parquet(records_path)
     model_log = spark.read.parquet(model_log_path)
-    snapshot = stats.state_snapshot(records, model_log, cutoff)
-    snapshot.write.mode("errorifexists").parquet(f"{work}/snapshot")
-    seeds = keyed.seed_rows(spark.read.parquet(f"{work}/snapshot"), model_log, cutoff)
-    seeds.write.mode("errorifexists").parquet(f"{work}/seeds")
+    with small_batches(spark):
+        snapshot = stats.state_snapshot(records, model_log, cutoff)
+        snapshot.write.mode("errorifexists").parquet(f"{work}/snapshot")
+        seeds = keyed.seed_rows(spark.read.parquet(f"{work}/snapshot"), model_log, cutoff)
+        seeds.write.mode("errorifexists").parquet(f"{work}/seeds")
     seed_stream = spark.readStream.schema(seeds.schema).parquet(f"{work}/seeds")
     union = (_records_union(spark, records_path, after=cutoff)
              .unionByName(_models_union(spark, model_log_path, after=cutoff))

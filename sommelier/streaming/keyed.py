@@ -29,6 +29,7 @@ the salts' statistics merge exactly.
 from __future__ import annotations
 
 import functools
+import tempfile
 import time
 
 import numpy as np
@@ -175,24 +176,31 @@ def _packed_updates(rows: pa.Table, salts: int) -> list:
 
 def make_packer(salts: int):
     """The function that packs union rows before they are grouped; rejected models are left out."""
-    def packed(batches: list) -> list[pa.RecordBatch]:
+    def packed(batches: list):
         rows = pa.Table.from_batches(batches)
         is_record = pc.equal(rows["kind"], RECORD)
-        updates = pc.and_(pc.invert(is_record), pc.fill_null(rows["valid"], False))
-        return [pa.RecordBatch.from_arrays(pack(part, salts), names=PACKED.names)
-                for pack, part in ((_packed_records, rows.filter(is_record)), (_packed_updates, rows.filter(updates)))
-                if len(part)]
+        records = rows.filter(is_record)
+        if len(records):
+            yield pa.RecordBatch.from_arrays(_packed_records(records, salts), names=PACKED.names)
+        updates = rows.filter(pc.and_(pc.invert(is_record), pc.fill_null(rows["valid"], False)))
+        # Each update is copied for every salt with its model, so only a few are copied at once.
+        for at in range(0, len(updates), PACK_UPDATES):
+            yield pa.RecordBatch.from_arrays(_packed_updates(updates.slice(at, PACK_UPDATES), salts), names=PACKED.names)
 
     def run(batches):
-        held, n = [], 0
+        held, n, size = [], 0, 0
         for batch in batches:
             held.append(batch)
             n += batch.num_rows
-            if n >= PACK_ROWS:
+            size += batch.nbytes
+            if n >= PACK_ROWS or size >= PACK_BYTES:
                 yield from packed(held)
-                held, n = [], 0
+                held, n, size = [], 0, 0
         if n:
             yield from packed(held)
+            held.clear()
+        # The worker stays for later tasks and would keep what these rows took.
+        pa.default_memory_pool().release_unused()
 
     return run
 
@@ -231,7 +239,10 @@ def _whole(column) -> np.ndarray:
 
 
 class Features:
-    """The features of a group's records, held once in blocks and read in any order."""
+    """The features of a group's records, held once in blocks and read in any order.
+
+    Full blocks lie in temporary files, so a key's records need not fit in memory with their features.
+    """
 
     def __init__(self):
         self.blocks, self.fresh, self.fresh_rows = [], [], 0
@@ -240,16 +251,21 @@ class Features:
         self.fresh.append(rows)
         self.fresh_rows += len(rows)
         if self.fresh_rows >= BLOCK_ROWS:
-            self._close()
-
-    def _close(self) -> None:
-        self.blocks.append(np.concatenate(self.fresh))
+            with tempfile.TemporaryFile() as file:
+                for part in self.fresh:
+                    file.write(np.ascontiguousarray(part))
+                file.flush()
+                # The mapping outlives the file's name and is given back with the group.
+                self._close(np.memmap(file, dtype=float, mode="r", shape=(self.fresh_rows, len(FEATURES))))
+
+    def _close(self, block: np.ndarray) -> None:
+        self.blocks.append(block)
         self.fresh, self.fresh_rows = [], 0
 
     def take(self, at: np.ndarray) -> np.ndarray:
         """The rows at these places, counted in the order in which they were added."""
         if self.fresh:
-            self._close()
+            self._close(np.concatenate(self.fresh))
         rows, start, lo = np.empty((len(at), len(FEATURES))), 0, 0
         by_place = np.argsort(at)
         places = at[by_place]
@@ -382,14 +398,17 @@ def make_processor(field_map: dict[str, str]):
 
 
 # Records scored and handed on at once.
-SEGMENT_ROWS = 20_000
-# Records whose features are held in one array.
-BLOCK_ROWS = 250_000
+SEGMENT_ROWS = 10_000
+# Records whose features are held in memory; more go to a file, so many at a time.
+BLOCK_ROWS = 50_000
 # The records of a hot key are spread over this many groups, so it is served by many tasks.
 SALTS = 8
 # Union rows packed at once, and how many records of one key among them go to the same group.
 PACK_ROWS = 20_000
 TOGETHER = 200
+# Models make rows large: what is held before packing ends at this size too, and so many updates are copied at once.
+PACK_BYTES = 4 << 20
+PACK_UPDATES = 10
 
 
 def serve_stream(union: DataFrame, field_map: dict[str, str], salts: int = SALTS) -> DataFrame:

@@ -39,6 +39,19 @@ def test_features_of_a_large_group_are_held_once():
     assert peak < 1.9 * n * 8 * len(FEATURES)
 
 
+def test_features_of_a_large_group_need_not_fit_in_memory():
+    n = 1_000_000
+    tracemalloc.start()
+    records, _ = keyed._sorted_rows(frames(n))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    sent = pd.concat(frames(n))
+    at = np.arange(0, n, 997)
+    found = records["x"].take(records["order"][at])
+    assert (found == sent[list(FEATURES)].to_numpy()[records["id_a"][at]]).all()
+    assert peak < 0.9 * n * 8 * len(FEATURES)
+
+
 def test_scored_rows_are_handed_on_in_parts_and_belong_to_their_records():
     n = 3 * keyed.SEGMENT_ROWS + 10_000
     model = pd.DataFrame({"kind": [keyed.MODEL], "ts": pd.to_datetime([0], unit="us"), "seq": [1], "id_a": [1],

@@ -55,3 +55,11 @@ def test_admitted_models_reach_every_group_and_their_usage_one():
     assert sorted(zip(packed["data_type"], packed["_salt"])) == [(k, s) for k in "ac" for s in range(3)]
     usage = [int(frame["seed_usage"].sum()) for _, rows in packed.groupby("_salt") for frame in keyed.unpacked([rows])]
     assert usage == [14, 0, 0] and set(packed["content"]) == {b"model"}
+
+
+def test_large_models_are_copied_for_every_group_a_few_at_a_time():
+    rows = union_rows(["a", "b"] * 100, kind=keyed.MODEL)
+    content = pa.array([b"x" * 50_000] * rows.num_rows, pa.binary())
+    rows = rows.set_column(rows.schema.get_field_index("content"), "content", content)
+    packed = list(keyed.make_packer(8)([rows]))
+    assert sum(b.num_rows for b in packed) == 800 and max(b.nbytes for b in packed) < 5_000_000
