@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import asof, scoring
+from ..session import small_batches
 from ..tables import FEATURES
 from .keyed import MODEL, RECORD
 
@@ -53,7 +54,8 @@ def run_broadcast(spark: SparkSession, union: DataFrame, field_map: dict[str, st
               .option("checkpointLocation", checkpoint).trigger(availableNow=True))
     if query_name:
         writer = writer.queryName(query_name)
-    q = writer.start()
+    with small_batches(spark):
+        q = writer.start()
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
